@@ -7,6 +7,8 @@ table; it needs no metastore, so any job on any cluster can open it by path.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,15 +32,33 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _new_id() -> str:
+    return uuid.uuid4().hex[:12]
+
+
 class Warehouse:
-    """A folder of Parquet tables, addressed by table name."""
+    """A folder of Parquet tables, addressed by table name.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Tables live in a generation folder below ``root``.  Nothing is ever
+    deleted: ``reset`` starts a new, empty generation, ``drop`` forgets a
+    table, and ``replace`` writes a new folder and then points the table at it,
+    so readers see either the old or the new table, never a half-written one.
+    Old folders stay for the operator's retention policy to clear.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, generation: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.generation = generation or f"gen-{_new_id()}"
+        self._paths: dict[str, str] = {}
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return self._paths.get(name, f"{self.root}/{self.generation}/{name}")
+
+    def reset(self) -> None:
+        """Start an empty generation; every table is gone from this warehouse's view."""
+        self.generation = f"gen-{_new_id()}"
+        self._paths = {}
 
     def exists(self, name: str) -> bool:
         try:
@@ -55,13 +75,18 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
-    def create(self, spec: TableSpec, replace: bool = True) -> None:
-        """Create ``spec`` as an empty table; an existing one is replaced by Spark's overwrite."""
-        empty = self.spark.createDataFrame([], spec.schema)
-        empty.write.mode("overwrite" if replace else "errorifexists").parquet(self.path(spec.name))
+    def create(self, spec: TableSpec) -> None:
+        """Create ``spec`` as an empty table in a fresh folder."""
+        self._paths[spec.name] = f"{self.root}/{self.generation}/{spec.name}-{_new_id()}"
+        self.spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(
+            self.path(spec.name))
+
+    def drop(self, name: str) -> None:
+        """Forget a table (its files stay); a later ``create_as`` may reuse the name."""
+        self._paths[name] = f"{self.root}/{self.generation}/{name}-dropped-{_new_id()}"
 
     def create_as(self, df: DataFrame, name: str) -> None:
-        """Save a query result as a new table; fail if the table already holds data."""
+        """Save a query result as a new table; fail if the table exists."""
         if self.exists(name):
             raise RuntimeError(f"table {name} already exists")
         df.write.mode("errorifexists").parquet(self.path(name))
@@ -69,8 +94,11 @@ class Warehouse:
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
 
-    def overwrite(self, df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").parquet(self.path(name))
+    def replace(self, df: DataFrame, name: str) -> None:
+        """Write ``df`` as the new content of ``name``, switching over only once written."""
+        target = f"{self.root}/{self.generation}/{name}-{_new_id()}"
+        df.write.mode("errorifexists").parquet(target)
+        self._paths[name] = target
 
     def count(self, name: str) -> int:
         return self.read(name).count()
