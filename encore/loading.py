@@ -52,24 +52,44 @@ def _spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def _stage(warehouse: Warehouse, parsed: DataFrame, spec: TableSpec, text_col: str,
-           max_errors: int | None, line_col: str | None) -> LoadResult:
-    spark = warehouse.spark
-    stored = scratch_folder(spark, f"parse-{spec.name}")
+def parse_once(spark: SparkSession, parsed: DataFrame, name: str, text_col: str) -> DataFrame:
+    """Store a parse result in the shared scratch folder and read it back with reasons.
+
+    Everything downstream (counts, staging append, quarantine) reads the stored
+    result, so the JSON is parsed once and an executor loss costs no re-parse.
+    """
+    stored = scratch_folder(spark, f"parse-{name}")
     parsed.write.parquet(stored)
-    result = raw_json.with_reasons(spark.read.parquet(stored), text_col)
+    return raw_json.with_reasons(spark.read.parquet(stored), text_col)
+
+
+def quarantine_rows(warehouse: Warehouse, result: DataFrame, table: str, text_col: str,
+                    line_col: str | None) -> None:
+    """Append the bad inputs of a stored parse to the quarantine table, text included."""
+    line_no = F.col(line_col) if line_col else F.lit(None).cast("int")
+    warehouse.append(raw_json.bad_rows(result).select(
+        F.lit(table).alias("table_name"), "path", line_no.alias("line_no"),
+        F.col("outcome").alias("reason"), F.col(text_col).alias("text")), QUARANTINE)
+
+
+def outcome_counts(result: DataFrame) -> tuple[int, int]:
+    """(good inputs, bad inputs) of a stored parse; empty inputs count in neither."""
     counts = {r["outcome"]: r["count"] for r in result.groupBy("outcome").count().collect()}
     good = counts.get(raw_json.GOOD, 0)
     bad = sum(n for k, n in counts.items() if k not in (raw_json.GOOD, raw_json.EMPTY))
+    return good, bad
+
+
+def _stage(warehouse: Warehouse, parsed: DataFrame, spec: TableSpec, text_col: str,
+           max_errors: int | None, line_col: str | None) -> LoadResult:
+    result = parse_once(warehouse.spark, parsed, spec.name, text_col)
+    good, bad = outcome_counts(result)
     if max_errors is not None and bad > max_errors:
         sample = raw_json.bad_rows(result).select("path", "outcome").limit(5).collect()
         raise LoadError(f"{spec.name}: {bad} bad inputs exceed tolerance {max_errors}, "
                         f"for example {[tuple(r) for r in sample]}; staging unchanged")
     warehouse.append(raw_json.good_rows(result, spec.schema), spec.name)
-    line_no = F.col(line_col) if line_col else F.lit(None).cast("int")
-    warehouse.append(raw_json.bad_rows(result).select(
-        F.lit(spec.name).alias("table_name"), "path", line_no.alias("line_no"),
-        F.col("outcome").alias("reason"), F.col(text_col).alias("text")), QUARANTINE)
+    quarantine_rows(warehouse, result, spec.name, text_col, line_col)
     return LoadResult(spec.name, good, bad)
 
 
@@ -187,6 +207,45 @@ def full_refresh(warehouse: Warehouse, lines: DataFrame, json_paths: Sequence[st
     return [(name, "ok", int(counts[name])) for name in names]
 
 
+SOURCE_FILE = "_source_file"
+
+
+def ingest_new_files(warehouse: Warehouse, lines: DataFrame, json_paths: Sequence[str],
+                     ledger: str, already: Sequence[str] = ()) -> DataFrame:
+    """Stage only the log files not ingested before, and record them in ``ledger``.
+
+    A file counts as ingested when the ledger lists it, when ``already`` names
+    it, or when staged rows carry its path (hidden ``_source_file`` column,
+    which staging readers do not select).  Rows are appended before the ledger,
+    so a stop between the two is repaired by the next run from the staged
+    rows: each file is staged exactly once.  Returns (path, lines_staged,
+    lines_bad) per newly ingested file.
+    """
+    spark = warehouse.spark
+    stg = schemas.STAGING_EVENTS.name
+    done = spark.createDataFrame([(p,) for p in already], "path string")
+    if warehouse.exists(ledger):
+        done = done.unionByName(warehouse.read(ledger).select("path"))
+    staged = warehouse.read(stg)
+    if SOURCE_FILE in staged.columns:
+        done = done.unionByName(staged.select(F.col(SOURCE_FILE).alias("path")))
+    new_lines = lines.join(done.distinct(), "path", "left_anti")
+    paths = raw_json.check_path_list(json_paths)
+    result = parse_once(spark, raw_json.parse_event_lines(_spread(new_lines), paths), stg, "text")
+    good = result.where(F.col("outcome") == raw_json.GOOD).select(
+        *schemas.STG_EVENTS.names, F.col("path").alias(SOURCE_FILE))
+    warehouse.append(good, stg)
+    quarantine_rows(warehouse, result, stg, "text", "line_no")
+    report = result.where(F.col("outcome") != raw_json.EMPTY).groupBy("path").agg(
+        F.count_if(F.col("outcome") == raw_json.GOOD).alias("lines_staged"),
+        F.count_if(F.col("outcome") != raw_json.GOOD).alias("lines_bad"))
+    everything = new_lines.select("path").distinct().join(report, "path", "left").select(
+        "path", F.coalesce("lines_staged", F.lit(0)).cast("bigint").alias("lines_staged"),
+        F.coalesce("lines_bad", F.lit(0)).cast("bigint").alias("lines_bad"))
+    warehouse.append(everything, ledger)
+    return warehouse.read(ledger).join(everything.select("path"), "path", "left_semi")
+
+
 def table_counts(warehouse: Warehouse, names: Sequence[str] | None = None) -> DataFrame:
     """Row count of every warehouse table, reading each whole; a missing table fails the job."""
     spark = warehouse.spark
