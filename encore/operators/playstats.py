@@ -6,6 +6,8 @@ the generated key, so the numbering shuffles are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,29 +49,41 @@ def plays_by_level_per_day(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
 
 
+def pairs_within_groups(df: DataFrame, group: str, item: str, extra: Sequence[str] = (),
+                        cell: int = 2000) -> DataFrame:
+    """Every (item_a, item_b) pair with item_a < item_b that share a group.
+
+    ``df`` holds distinct (group, item) rows.  A group with many items is cut
+    into s hash buckets (s grows with the square root of its size over
+    ``cell``), and each pair of buckets is its own join key, so a huge group
+    spreads its pairs over s*s tasks instead of one.  ``extra`` columns are
+    carried as ``<col>_a`` and ``<col>_b``.
+    """
+    width = df.groupBy(group).agg(F.count(F.lit(1)).alias("_k")).select(
+        group, F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("_k") / F.lit(float(cell)))))
+        .cast("int").alias("_s"))
+    cells = df.join(width, group).withColumn(
+        "_b", F.pmod(F.xxhash64(item), F.col("_s")).cast("int"))
+    fan = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
+    left = cells.select(group, F.col(item).alias("item_a"),
+                        *[F.col(c).alias(f"{c}_a") for c in extra],
+                        F.col("_b").alias("_ba"), fan.alias("_bb"))
+    right = cells.select(group, F.col(item).alias("item_b"),
+                         *[F.col(c).alias(f"{c}_b") for c in extra],
+                         F.col("_b").alias("_bb"), fan.alias("_ba"))
+    return (left.join(right, [group, "_ba", "_bb"]).where(F.col("item_a") < F.col("item_b"))
+            .drop("_ba", "_bb"))
+
+
 def co_listened_artists(fact: DataFrame, min_sessions: int = 2) -> DataFrame:
     """Sessions in which both artists of a pair were played, for pairs with enough sessions.
 
-    Sessions are reduced to their distinct artists first.  Pairs are formed per
-    session inside (session, bucket a, bucket b) cells: a session with many
-    artists is cut into ``s`` hash buckets (s grows with its artist count), and
-    each pair of buckets is its own join key, so a huge session spreads its
-    pairs over s*s tasks instead of one.
+    Sessions are reduced to their distinct artists first; pairs come from
+    ``pairs_within_groups``, so one very long session cannot stall a task.
     """
     per_session = (fact.where(F.col("session_id").isNotNull() & F.col("artist_id").isNotNull())
                    .select("session_id", "artist_id").distinct())
-    width = per_session.groupBy("session_id").agg(F.count(F.lit(1)).alias("_k")).select(
-        "session_id", F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("_k") / F.lit(2000.0))))
-        .cast("int").alias("_s"))
-    cells = per_session.join(width, "session_id").withColumn(
-        "_b", F.pmod(F.xxhash64("artist_id"), F.col("_s")).cast("int"))
-    left = cells.select("session_id", F.col("artist_id").alias("artist_a"),
-                        F.col("_b").alias("_ba"),
-                        F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_bb"))
-    right = cells.select("session_id", F.col("artist_id").alias("artist_b"),
-                         F.col("_b").alias("_bb"),
-                         F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_ba"))
-    pairs = (left.join(right, ["session_id", "_ba", "_bb"])
-             .where(F.col("artist_a") < F.col("artist_b")))
-    return (pairs.groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("sessions"))
+    pairs = pairs_within_groups(per_session, "session_id", "artist_id")
+    return (pairs.groupBy(F.col("item_a").alias("artist_a"), F.col("item_b").alias("artist_b"))
+            .agg(F.count(F.lit(1)).alias("sessions"))
             .where(F.col("sessions") >= min_sessions))
