@@ -52,44 +52,48 @@ def _spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def parse_once(spark: SparkSession, parsed: DataFrame, name: str, text_col: str) -> DataFrame:
-    """Store a parse result in the shared scratch folder and read it back with reasons.
+def parse_once(spark: SparkSession, parsed: DataFrame, name: str) -> DataFrame:
+    """Store a parse result in the shared scratch folder and read it back.
 
     Everything downstream (counts, staging append, quarantine) reads the stored
     result, so the JSON is parsed once and an executor loss costs no re-parse.
     """
     stored = scratch_folder(spark, f"parse-{name}")
     parsed.write.parquet(stored)
-    return raw_json.with_reasons(spark.read.parquet(stored), text_col)
+    return spark.read.parquet(stored)
 
 
-def quarantine_rows(warehouse: Warehouse, result: DataFrame, table: str, text_col: str,
+def quarantine_rows(warehouse: Warehouse, stored: DataFrame, table: str, text_col: str,
                     line_col: str | None) -> None:
-    """Append the bad inputs of a stored parse to the quarantine table, text included."""
+    """Append the bad inputs of a stored parse to the quarantine table, text included.
+
+    Reasons of unparsable inputs are resolved here, for the bad rows only.
+    """
     line_no = F.col(line_col) if line_col else F.lit(None).cast("int")
-    warehouse.append(raw_json.bad_rows(result).select(
+    bad = raw_json.with_reasons(raw_json.bad_rows(stored), text_col)
+    warehouse.append(bad.select(
         F.lit(table).alias("table_name"), "path", line_no.alias("line_no"),
         F.col("outcome").alias("reason"), F.col(text_col).alias("text")), QUARANTINE)
 
 
-def outcome_counts(result: DataFrame) -> tuple[int, int]:
+def outcome_counts(stored: DataFrame) -> tuple[int, int]:
     """(good inputs, bad inputs) of a stored parse; empty inputs count in neither."""
-    counts = {r["outcome"]: r["count"] for r in result.groupBy("outcome").count().collect()}
-    good = counts.get(raw_json.GOOD, 0)
-    bad = sum(n for k, n in counts.items() if k not in (raw_json.GOOD, raw_json.EMPTY))
-    return good, bad
+    row = stored.agg(F.count_if(F.col("outcome") == raw_json.GOOD).alias("good"),
+                     F.count_if(~F.col("outcome").isin(raw_json.GOOD, raw_json.EMPTY))
+                     .alias("bad")).first()
+    return int(row["good"]), int(row["bad"])
 
 
 def _stage(warehouse: Warehouse, parsed: DataFrame, spec: TableSpec, text_col: str,
            max_errors: int | None, line_col: str | None) -> LoadResult:
-    result = parse_once(warehouse.spark, parsed, spec.name, text_col)
-    good, bad = outcome_counts(result)
+    stored = parse_once(warehouse.spark, parsed, spec.name)
+    good, bad = outcome_counts(stored)
     if max_errors is not None and bad > max_errors:
-        sample = raw_json.bad_rows(result).select("path", "outcome").limit(5).collect()
+        sample = raw_json.bad_rows(stored).select("path").limit(5).collect()
         raise LoadError(f"{spec.name}: {bad} bad inputs exceed tolerance {max_errors}, "
-                        f"for example {[tuple(r) for r in sample]}; staging unchanged")
-    warehouse.append(raw_json.good_rows(result, spec.schema), spec.name)
-    quarantine_rows(warehouse, result, spec.name, text_col, line_col)
+                        f"for example in {[r[0] for r in sample]}; staging unchanged")
+    warehouse.append(raw_json.good_rows(stored, spec.schema), spec.name)
+    quarantine_rows(warehouse, stored, spec.name, text_col, line_col)
     return LoadResult(spec.name, good, bad)
 
 
@@ -231,7 +235,7 @@ def ingest_new_files(warehouse: Warehouse, lines: DataFrame, json_paths: Sequenc
         done = done.unionByName(staged.select(F.col(SOURCE_FILE).alias("path")))
     new_lines = lines.join(done.distinct(), "path", "left_anti")
     paths = raw_json.check_path_list(json_paths)
-    result = parse_once(spark, raw_json.parse_event_lines(_spread(new_lines), paths), stg, "text")
+    result = parse_once(spark, raw_json.parse_event_lines(_spread(new_lines), paths), stg)
     good = result.where(F.col("outcome") == raw_json.GOOD).select(
         *schemas.STG_EVENTS.names, F.col("path").alias(SOURCE_FILE))
     warehouse.append(good, stg)

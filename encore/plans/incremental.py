@@ -84,7 +84,7 @@ def upsert_songs_from_files(spark: SparkSession, folder: str) -> DataFrame:
     catalog = read_table(spark, folder, "song_catalog")
     raw = read_table(spark, folder, "song_json_files")
     result = loading.parse_once(spark, raw_json.parse_song_files(raw.select("path", "body")),
-                                "song_files", "body")
+                                "song_files")
     loading.quarantine_rows(warehouse, result, SONGS_LATEST, "body", None)
     good = result.where(F.col("outcome") == raw_json.GOOD).select("path", *schemas.STG_SONGS.names)
     files = good.join(raw.select("path", F.col("modified_at").cast("timestamp")), "path")

@@ -189,4 +189,5 @@ def good_rows(parsed: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def bad_rows(parsed: DataFrame) -> DataFrame:
+    """Inputs that are neither good nor empty (reasons of unparsable ones still unresolved)."""
     return parsed.where(~F.col("outcome").isin(GOOD, EMPTY))

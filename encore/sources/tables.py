@@ -51,6 +51,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.generation = generation or f"gen-{_new_id()}"
         self._paths: dict[str, str] = {}
+        self._empty: dict[str, T.StructType] = {}
 
     def path(self, name: str) -> str:
         return self._paths.get(name, f"{self.root}/{self.generation}/{name}")
@@ -59,8 +60,11 @@ class Warehouse:
         """Start an empty generation; every table is gone from this warehouse's view."""
         self.generation = f"gen-{_new_id()}"
         self._paths = {}
+        self._empty = {}
 
     def exists(self, name: str) -> bool:
+        if name in self._empty:
+            return True
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
@@ -70,20 +74,26 @@ class Warehouse:
             raise
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        if name in self._empty:
+            return self.spark.createDataFrame([], schema or self._empty[name])
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
     def create(self, spec: TableSpec) -> None:
-        """Create ``spec`` as an empty table in a fresh folder."""
+        """Create ``spec`` as an empty table in a fresh folder.
+
+        The folder is written with the first rows; until then the table reads
+        as empty with its declared schema, so creating tables costs no job.
+        """
         self._paths[spec.name] = f"{self.root}/{self.generation}/{spec.name}-{_new_id()}"
-        self.spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(
-            self.path(spec.name))
+        self._empty[spec.name] = spec.schema
 
     def drop(self, name: str) -> None:
         """Forget a table (its files stay); a later ``create_as`` may reuse the name."""
         self._paths[name] = f"{self.root}/{self.generation}/{name}-dropped-{_new_id()}"
+        self._empty.pop(name, None)
 
     def create_as(self, df: DataFrame, name: str) -> None:
         """Save a query result as a new table; fail if the table exists."""
@@ -93,12 +103,14 @@ class Warehouse:
 
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
+        self._empty.pop(name, None)
 
     def replace(self, df: DataFrame, name: str) -> None:
         """Write ``df`` as the new content of ``name``, switching over only once written."""
         target = f"{self.root}/{self.generation}/{name}-{_new_id()}"
         df.write.mode("errorifexists").parquet(target)
         self._paths[name] = target
+        self._empty.pop(name, None)
 
     def count(self, name: str) -> int:
         return self.read(name).count()
