@@ -6,9 +6,9 @@ ids are a function of the row multiset only, so a rerun over the same input
 stores the same ``(id, row)`` pairs:
 
 1. identical rows collapse into ``(row, copies)`` with a map-side aggregate;
-2. distinct rows are hashed into ``buckets``; the bucket sizes (a table of at
-   most ``buckets`` rows, so its broadcast is bounded) give each bucket an
-   offset through a running sum;
+2. distinct rows are hashed into a fixed number of buckets; the bucket sizes
+   (a table of at most that many rows, so its broadcast is bounded) give each
+   bucket an offset through a running sum;
 3. within a bucket a running sum of ``copies`` in row order gives each
    distinct row its first id;
 4. rows expand back to their copies.  A row with more than ``chunk`` copies is
@@ -22,16 +22,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def default_buckets(df: DataFrame) -> int:
-    """Bucket count for numbering: the session's shuffle partition count."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+# Hash buckets used for numbering.  Ids depend only on the row multiset and this
+# count, never on session settings, so reruns anywhere give the same ids.  It
+# bounds the offset table (broadcast) and leaves room for tens of thousands of
+# numbering tasks.
+BUCKETS = 1 << 16
 
 
 def with_dense_id(df: DataFrame, id_col: str, start: int = 1, buckets: int | None = None,
                   chunk: int = 100_000) -> DataFrame:
     """Prepend ``id_col``: ids ``start .. start + count - 1``, each used once."""
     cols = df.columns
-    buckets = buckets or default_buckets(df)
+    buckets = buckets or BUCKETS
     grouped = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
                .withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets))))
 
