@@ -144,6 +144,8 @@ def _store(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, quarantine: b
     """
     stored = conform(rows, spec.schema)
     if quarantine:
+        # Materialised once: both the accepted and the quarantined rows read it.
+        stored = stored.checkpoint()
         ok, rejected = checks.split_violations(stored, spec)
         warehouse.append(rejected.select(
             F.lit(spec.name).alias("table_name"), F.lit(None).cast("string").alias("path"),

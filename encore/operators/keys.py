@@ -31,25 +31,35 @@ BUCKETS = 1 << 16
 
 def with_dense_id(df: DataFrame, id_col: str, start: int = 1, buckets: int | None = None,
                   chunk: int = 100_000) -> DataFrame:
-    """Prepend ``id_col``: ids ``start .. start + count - 1``, each used once."""
+    """Prepend ``id_col``: ids ``start .. start + count - 1``, each used once.
+
+    The collapsed rows are checkpointed (written once to the shared checkpoint
+    folder), so the input plan runs once however many branches read it.
+    """
     cols = df.columns
     buckets = buckets or BUCKETS
     grouped = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-               .withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets))))
+               .withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets)))).checkpoint()
 
     sizes = grouped.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
-    )
+        "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
 
     in_bucket = (Window.partitionBy("_bucket").orderBy(*cols)
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     numbered = (grouped.withColumn("_upto", F.sum("_copies").over(in_bucket))
                 .join(F.broadcast(offsets), "_bucket")
-                .withColumn("_first", F.lit(start) + F.col("_offset") + F.col("_upto")
-                            - F.col("_copies")))
+                .select(*cols, "_copies", (F.lit(start) + F.col("_offset") + F.col("_upto")
+                                           - F.col("_copies")).alias("_first")))
+
+    most = grouped.agg(F.max("_copies")).first()[0] or 0
+    if most <= chunk:
+        expanded = numbered.select(*cols, F.explode(F.sequence(
+            F.col("_first"), F.col("_first") + F.col("_copies") - 1)).alias(id_col))
+        return expanded.select(id_col, *cols)
 
+    numbered = numbered.checkpoint()
     small = numbered.where(F.col("_copies") <= chunk).select(
         *cols, "_first", F.col("_copies").alias("_n"))
     big = (numbered.where(F.col("_copies") > chunk)
