@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 _DIGITS = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# Text of a parsed JSON number that is integral: "12", "-3", or "1000.0" for 1e3.
+_INTEGRAL_NUMBER = r"^-?[0-9]+([.]0+)?$"
 
 
 def variant_at(v: Column, path: str) -> Column:
@@ -40,7 +42,9 @@ def coerce(sub: Column, data_type: T.DataType, kind: Column | None = None,
     """``(value, bad)`` for one JSON value and its declared column type.
 
     ``kind`` and ``as_text`` may be passed in as already computed columns so
-    that the caller evaluates them once per value.
+    that the caller evaluates them once per value.  Numbers are converted from
+    the value's normalised text (a parsed ``1.0`` reads ``1``), which costs a
+    string cast instead of a variant cast.
     """
     kind = kind_of(sub) if kind is None else kind
     as_text = F.try_variant_get(sub, "$", "string") if as_text is None else as_text
@@ -49,14 +53,15 @@ def coerce(sub: Column, data_type: T.DataType, kind: Column | None = None,
         return F.when(~bad, as_text), F.coalesce(bad, F.lit(False))
     if isinstance(data_type, (T.IntegerType, T.LongType)):
         name = "int" if isinstance(data_type, T.IntegerType) else "bigint"
-        exact = F.try_variant_get(sub, "$", "decimal(38,18)")
-        from_number = F.when(exact == F.floor(exact), F.try_variant_get(sub, "$", name))
+        integral = F.regexp_replace(as_text, r"\.0+$", "")
+        from_number = F.when(as_text.rlike(_INTEGRAL_NUMBER), integral.try_cast(name))
         from_text = F.when(as_text.rlike(_DIGITS), as_text.try_cast(name))
         value = (F.when(_numeric(kind), from_number)
                  .when(kind == "STRING", from_text))
     elif isinstance(data_type, T.DoubleType):
-        from_text = F.when(F.trim(as_text).rlike(_NUMBER), F.trim(as_text).try_cast("double"))
-        value = (F.when(_numeric(kind), F.try_variant_get(sub, "$", "double"))
+        trimmed = F.trim(as_text)
+        from_text = F.when(trimmed.rlike(_NUMBER), trimmed.try_cast("double"))
+        value = (F.when(_numeric(kind), as_text.try_cast("double"))
                  .when(kind == "STRING", from_text))
     else:
         raise TypeError(f"no JSON coercion for {data_type}")
@@ -73,7 +78,7 @@ def number_text(source: Column, key: str, sub: Column, kind: Column | None = Non
     as is.
     """
     token = F.regexp_extract(source, '"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    parsed = F.try_variant_get(sub, "$", "double")
+    parsed = F.try_variant_get(sub, "$", "string").try_cast("double")
     kind = kind_of(sub) if kind is None else kind
     return (F.when(kind == "STRING", F.try_variant_get(sub, "$", "string"))
             .when(_numeric(kind) & (token.try_cast("double") == parsed), token)
