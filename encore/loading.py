@@ -14,6 +14,7 @@ and the quarantine all read that stored result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,9 +72,10 @@ def quarantine_rows(warehouse: Warehouse, stored: DataFrame, table: str, text_co
     """
     line_no = F.col(line_col) if line_col else F.lit(None).cast("int")
     bad = raw_json.with_reasons(raw_json.bad_rows(stored), text_col)
-    warehouse.append(bad.select(
+    warehouse.append_partition(bad.select(
         F.lit(table).alias("table_name"), "path", line_no.alias("line_no"),
-        F.col("outcome").alias("reason"), F.col(text_col).alias("text")), QUARANTINE)
+        F.col("outcome").alias("reason"), F.col(text_col).alias("text")),
+        QUARANTINE, "table_name", table)
 
 
 def outcome_counts(stored: DataFrame) -> tuple[int, int]:
@@ -147,11 +149,11 @@ def _store(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, quarantine: b
         # Materialised once: both the accepted and the quarantined rows read it.
         stored = stored.checkpoint()
         ok, rejected = checks.split_violations(stored, spec)
-        warehouse.append(rejected.select(
+        warehouse.append_partition(rejected.select(
             F.lit(spec.name).alias("table_name"), F.lit(None).cast("string").alias("path"),
             F.lit(None).cast("int").alias("line_no"), "reason",
             F.to_json(F.struct(*[F.col(c) for c in spec.schema.names])).alias("text")),
-            QUARANTINE)
+            QUARANTINE, "table_name", spec.name)
     else:
         ok = checks.enforce(stored, spec)
     try:
@@ -186,8 +188,13 @@ def build_star(warehouse: Warehouse, quarantine: bool = True,
         (schemas.SONGPLAYS_TABLE, star.songplays(events, catalog)
          .withColumn("start_time", tf.timestamp_text("start_time"))),
     ]
-    for spec, rows in builds:
-        report.append((spec.name, _store(warehouse, spec, rows, quarantine, files)))
+    # The five tables read only staging, never each other, so their jobs are
+    # submitted together and share the cluster; failures surface in table order.
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        futures = [(spec.name, pool.submit(_store, warehouse, spec, rows, quarantine, files))
+                   for spec, rows in builds]
+        for name, future in futures:
+            report.append((name, future.result()))
     return report
 
 

@@ -8,6 +8,7 @@ table; it needs no metastore, so any job on any cluster can open it by path.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,8 +102,20 @@ class Warehouse:
             raise RuntimeError(f"table {name} already exists")
         df.write.mode("errorifexists").parquet(self.path(name))
 
-    def append(self, df: DataFrame, name: str) -> None:
-        df.write.mode("append").parquet(self.path(name))
+    def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(name))
+        self._empty.pop(name, None)
+
+    def append_partition(self, df: DataFrame, name: str, column: str, value: str) -> None:
+        """Append ``df`` into the ``column=value`` partition folder of table ``name``.
+
+        Each partition is its own output folder, so jobs appending different
+        partitions at the same time never share a commit directory.
+        """
+        df.drop(column).write.mode("append").parquet(f"{self.path(name)}/{column}={value}")
         self._empty.pop(name, None)
 
     def replace(self, df: DataFrame, name: str) -> None:
