@@ -24,7 +24,7 @@ from encore import schemas
 from encore.functions import time as tf
 from encore.operators import checks, layout, star
 from encore.schemas import TableSpec
-from encore.session import scratch_folder
+from encore.session import materialize, scratch_folder
 from encore.sources import raw_json
 from encore.sources.tables import Warehouse, conform
 
@@ -147,7 +147,7 @@ def _store(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, quarantine: b
     stored = conform(rows, spec.schema)
     if quarantine:
         # Materialised once: both the accepted and the quarantined rows read it.
-        stored = stored.checkpoint()
+        stored = materialize(stored)
         ok, rejected = checks.split_violations(stored, spec)
         warehouse.append_partition(rejected.select(
             F.lit(spec.name).alias("table_name"), F.lit(None).cast("string").alias("path"),

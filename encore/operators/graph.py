@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.session import materialize
+
 CHECKPOINT_EVERY = 5
 
 
@@ -35,8 +37,9 @@ def weighted_pagerank(edges: DataFrame, a: str, b: str, weight: str, damping: fl
     directed = undirected(edges, a, b, weight)
     totals = directed.groupBy("src").agg(F.sum("w").alias("_total"))
     share = (directed.join(totals, "src")
-             .select("src", "dst", (F.col("w") / F.col("_total")).alias("p"))).checkpoint()
-    vertices = vertices_of(directed).checkpoint()
+             .select("src", "dst", (F.col("w") / F.col("_total")).alias("p")))
+    share = materialize(share)
+    vertices = materialize(vertices_of(directed))
     n = vertices.count()
     ranks = vertices.select("id", F.lit(1.0 / n).alias("score"))
     for i in range(1, max_iter + 1):
@@ -47,7 +50,7 @@ def weighted_pagerank(edges: DataFrame, a: str, b: str, weight: str, damping: fl
             "id", (F.lit((1 - damping) / n) + damping * F.coalesce("_in", F.lit(0.0)))
             .alias("score"))
         if i % CHECKPOINT_EVERY == 0:
-            new = new.checkpoint()
+            new = materialize(new)
             change = (new.join(ranks.withColumnRenamed("score", "_old"), "id")
                       .agg(F.max(F.abs(F.col("score") - F.col("_old")))).first()[0])
             ranks = new
@@ -64,14 +67,13 @@ def connected_components(edges: DataFrame, a: str, b: str, max_iter: int = 1000)
     Minimum-label propagation: every round a vertex takes the least label among
     itself and its neighbours, until no label changes.
     """
-    directed = undirected(edges, a, b).checkpoint()
-    labels = vertices_of(directed).select("id", F.col("id").alias("component")).checkpoint()
+    directed = materialize(undirected(edges, a, b))
+    labels = materialize(vertices_of(directed).select("id", F.col("id").alias("component")))
     for i in range(1, max_iter + 1):
         offered = (directed.join(labels.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("_offer")))
-        new = (labels.join(offered, "id", "left")
-               .select("id", F.least("component", F.coalesce("_offer", "component"))
-                       .alias("component"))).checkpoint()
+        new = materialize(labels.join(offered, "id", "left").select(
+            "id", F.least("component", F.coalesce("_offer", "component")).alias("component")))
         changed = (new.join(labels.withColumnRenamed("component", "_old"), "id")
                    .where(F.col("component") != F.col("_old")).limit(1).count())
         labels = new

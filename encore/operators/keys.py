@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.session import materialize
+
 
 # Hash buckets used for numbering.  Ids depend only on the row multiset and this
 # count, never on session settings, so reruns anywhere give the same ids.  It
@@ -38,8 +40,8 @@ def with_dense_id(df: DataFrame, id_col: str, start: int = 1, buckets: int | Non
     """
     cols = df.columns
     buckets = buckets or BUCKETS
-    grouped = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-               .withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets)))).checkpoint()
+    grouped = materialize(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+                          .withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets))))
 
     sizes = grouped.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -59,7 +61,7 @@ def with_dense_id(df: DataFrame, id_col: str, start: int = 1, buckets: int | Non
             F.col("_first"), F.col("_first") + F.col("_copies") - 1)).alias(id_col))
         return expanded.select(id_col, *cols)
 
-    numbered = numbered.checkpoint()
+    numbered = materialize(numbered)
     small = numbered.where(F.col("_copies") <= chunk).select(
         *cols, "_first", F.col("_copies").alias("_n"))
     big = (numbered.where(F.col("_copies") > chunk)

@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.operators.layout import replicated
+
 PLAY_PAGE = "NextSong"
 
 # Catalogue columns each event is matched on, as (event column, catalogue column).
@@ -100,14 +102,17 @@ def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, Sequence[tup
 
     ``dims`` lists ``(dimension, key, [(column, output name), ...])``.  Each
     dimension is first reduced to one row per key, so a repeated key can never
-    multiply fact rows, then left-joined on the key.  Spark decides per join
-    whether the dimension is small enough to broadcast.
+    multiply fact rows, then left-joined on the key.  With ``broadcast_rows``
+    a dimension of at most that many rows (counted first) is replicated to
+    every worker; otherwise Spark decides from measured sizes.
     """
     out = fact
     for dim, key, attrs in dims:
         one = one_row_per_key(dim, key).select(
             F.col(key).alias(f"_k_{key}"), *[F.col(a).alias(alias) for a, alias in attrs]
         )
+        if broadcast_rows is not None:
+            one = replicated(one, broadcast_rows)
         out = out.join(one, out[key] == one[f"_k_{key}"], "left").drop(f"_k_{key}")
     return out
 

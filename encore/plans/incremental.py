@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from encore import loading, schemas
 from encore.functions import time as tf
 from encore.operators import activity, layout, merge, star
+from encore.plans.warehouse import UNLIMITED, new_warehouse, raw_inputs
 from encore.session import scratch_folder
-from encore.plans.warehouse import UNLIMITED, new_warehouse, raw_inputs, staged_from_tables
 from encore.sources import raw_json
 from encore.sources.tables import Warehouse, read_table
 
