@@ -232,3 +232,17 @@ def users_latest_tier(events: DataFrame) -> DataFrame:
     latest = relational.latest_per_key(rows, "user_id", ["ts", "sessionId", "iteminSession"])
     return latest.select("user_id", "first_name", "last_name", "gender", "level",
                          tf.epoch_ms_to_timestamp("ts").alias("last_seen"))
+
+
+def client_of(user_agent: str = "userAgent") -> F.Column:
+    """The client application: the user agent's leading name before its first '/'."""
+    return F.regexp_extract(F.col(user_agent), r"^([^/]+)/", 1)
+
+
+def plays_by_client(events: DataFrame) -> DataFrame:
+    """Plays, listeners and sessions per client application (NULL user agent its own value)."""
+    plays = relational.filter_plays(events)
+    return plays.groupBy(client_of().alias("client")).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.countDistinct(listener_or_null()).alias("listeners"),
+        F.countDistinct("sessionId").alias("sessions"))

@@ -87,3 +87,17 @@ def co_listened_artists(fact: DataFrame, min_sessions: int = 2) -> DataFrame:
     return (pairs.groupBy(F.col("item_a").alias("artist_a"), F.col("item_b").alias("artist_b"))
             .agg(F.count(F.lit(1)).alias("sessions"))
             .where(F.col("sessions") >= min_sessions))
+
+
+def plays_by_weekday_hour(fact: DataFrame) -> DataFrame:
+    """Fact rows per (weekday, hour) of start_time: the weekly listening rhythm."""
+    rows = fact.where(F.col("start_time").isNotNull())
+    return rows.groupBy((F.dayofweek("start_time") - 1).alias("weekday"),
+                        F.hour("start_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("plays"))
+
+
+def unplayed_songs(songs: DataFrame, fact: DataFrame) -> DataFrame:
+    """Song-dimension rows whose song_id no fact row carries (catalogue never played)."""
+    played = fact.where(F.col("song_id").isNotNull()).select("song_id").distinct()
+    return songs.join(played, "song_id", "left_anti")

@@ -361,3 +361,38 @@ WITH s AS (SELECT DISTINCT session_id, artist_id FROM ({_FACT_SQL})
 SELECT a.artist_id AS artist_a, b.artist_id AS artist_b, count(*) AS sessions
 FROM s a JOIN s b ON a.session_id = b.session_id AND a.artist_id < b.artist_id
 GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+
+def plays_by_client(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays, listeners and sessions per client application named in the user agent."""
+    return activity.plays_by_client(_events(spark, folder))
+
+
+PLAYS_BY_CLIENT_SQL = f"""
+SELECT regexp_extract(userAgent, '^([^/]+)/', 1) AS client, count(*) AS plays,
+       count(DISTINCT CASE WHEN {_KNOWN} THEN userId END) AS listeners,
+       count(DISTINCT sessionId) AS sessions
+FROM listen_events WHERE page = 'NextSong' GROUP BY 1"""
+
+
+def plays_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Song plays of the fact per weekday (Sunday 0) and hour: the weekly rhythm."""
+    return playstats.plays_by_weekday_hour(_fact_rows(spark, folder))
+
+
+PLAYS_BY_WEEKDAY_HOUR_SQL = f"""
+SELECT CAST(dayofweek(start_time) AS INT) AS weekday, CAST(hour(start_time) AS INT) AS hour,
+       count(*) AS plays
+FROM ({_FACT_SQL}) WHERE start_time IS NOT NULL GROUP BY 1, 2"""
+
+
+def unplayed_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Song-dimension rows of songs that no play ever matched."""
+    catalog = read_table(spark, folder, "song_catalog")
+    return playstats.unplayed_songs(star.songs_dimension(catalog), _fact_rows(spark, folder))
+
+
+UNPLAYED_SONGS_SQL = f"""
+SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog
+WHERE song_id IS NOT NULL
+  AND song_id NOT IN (SELECT song_id FROM ({_FACT_SQL}) WHERE song_id IS NOT NULL)"""
