@@ -18,6 +18,12 @@ ADVERT_PAGE = "Roll Advert"
 FEEDBACK_PAGES = {"Thumbs Up": "thumbs_up", "Thumbs Down": "thumbs_down"}
 
 
+def exact_sum(c: str) -> F.Column:
+    """Sum of a double column computed exactly (as a decimal) and then rounded once,
+    so the result does not depend on row order or partitioning."""
+    return F.sum(F.col(c).cast("decimal(38,10)")).cast("double")
+
+
 def known_listener() -> F.Column:
     """A listener id that is neither NULL nor empty."""
     return F.col("userId").isNotNull() & (F.col("userId") != "")
@@ -104,7 +110,7 @@ def listening_time_per_user_day(events: DataFrame) -> DataFrame:
     rows = events.where(_is_play() & F.col("ts").isNotNull() & known_listener())
     return rows.groupBy(F.col("userId").alias("user_id"), tf.utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("plays"),
-        F.coalesce(F.sum("length"), F.lit(0.0)).alias("seconds"),
+        F.coalesce(exact_sum("length"), F.lit(0.0)).alias("seconds"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import time as tf
 from encore.operators import ordered, relational, star
-from encore.operators.activity import listener_or_null
+from encore.operators.activity import exact_sum, listener_or_null
 
 LATE_AFTER_MS = 3_600_000
 
@@ -90,4 +90,4 @@ def songs_per_decade(catalog: DataFrame) -> DataFrame:
     decade = F.when(F.col("year") > 0, F.col("year") - F.col("year") % 10)
     return songs.groupBy(decade.alias("decade")).agg(
         F.countDistinct("song_id").alias("songs"), F.count(F.lit(1)).alias("rows"),
-        F.avg("duration").alias("mean_duration"))
+        (exact_sum("duration") / F.count("duration")).alias("mean_duration"))

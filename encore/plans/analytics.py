@@ -116,7 +116,7 @@ def listening_time_per_user_day(spark: SparkSession, folder: str) -> DataFrame:
 
 LISTENING_TIME_PER_USER_DAY_SQL = f"""
 SELECT userId AS user_id, CAST(make_timestamp(ts * 1000) AS DATE) AS day, count(*) AS plays,
-       coalesce(sum(length), 0.0) AS seconds
+       coalesce(CAST(sum(CAST(length AS DECIMAL(38,10))) AS DOUBLE), 0.0) AS seconds
 FROM listen_events WHERE page = 'NextSong' AND ts IS NOT NULL AND {_KNOWN} GROUP BY 1, 2"""
 
 

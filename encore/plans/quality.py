@@ -112,7 +112,8 @@ def songs_per_decade(spark: SparkSession, folder: str) -> DataFrame:
 
 SONGS_PER_DECADE_SQL = """
 SELECT CASE WHEN year > 0 THEN year - year % 10 END AS decade, count(DISTINCT song_id) AS songs,
-       count(*) AS rows, avg(duration) AS mean_duration
+       count(*) AS rows,
+       CAST(sum(CAST(duration AS DECIMAL(38,10))) AS DOUBLE) / count(duration) AS mean_duration
 FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog
       WHERE song_id IS NOT NULL)
 GROUP BY 1"""
