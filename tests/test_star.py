@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore import loading, schemas
+from encore.functions import time as tf
 from encore.operators import keys, star
 from encore.plans import star as star_jobs
 from encore.plans import warehouse as jobs
@@ -127,3 +128,20 @@ def test_full_refresh_is_repeatable(spark, small):
     second = {(r[0], r[2]) for r in jobs.full_refresh(spark, small).collect()}
     assert first == second
     assert {name for name, _ in first} == {s.name for s in schemas.WAREHOUSE_TABLES}
+
+
+def test_empty_inputs_give_empty_tables(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    lines = spark.createDataFrame([], "path string, line_no int, text string")
+    files = spark.createDataFrame([], "path string, body string")
+    report = loading.full_refresh(warehouse, lines, PATHS, files, max_errors=0)
+    assert {(name, n) for name, _, n in report} == {
+        (spec.name, 0) for spec in schemas.WAREHOUSE_TABLES}
+    assert warehouse.read("songplays").schema == schemas.SONGPLAYS_STORED
+
+
+def test_negative_epoch_milliseconds_truncate_toward_zero(spark):
+    row = spark.createDataFrame([(-1500,), (1999,)], "ts long").select(
+        tf.epoch_ms_to_second("ts").alias("t")).collect()
+    assert [r["t"] for r in row] == [dt.datetime(1969, 12, 31, 23, 59, 59),
+                                     dt.datetime(1970, 1, 1, 0, 0, 1)]
