@@ -14,7 +14,7 @@ from encore.operators import activity, layout, merge, star
 from encore.plans import incremental
 from encore.plans import warehouse as jobs
 from encore.sources.tables import Warehouse, read_table
-from tests import json_reference as ref
+from tests import json_rules as ref
 from tests.compare import assert_same_rows, rows_of
 
 

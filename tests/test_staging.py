@@ -12,7 +12,7 @@ from encore.plans import warehouse as jobs
 from encore.schemas import STG_EVENTS
 from encore.sources import files, raw_json
 from encore.sources.tables import Warehouse, read_table
-from tests import json_reference as ref
+from tests import json_rules as ref
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -42,7 +42,7 @@ def _expected_songs(folder):
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_event_lines_stage_like_reference(spark, request, which):
+def test_event_lines_stage_like_python_rules(spark, request, which):
     folder = request.getfixturevalue(which)
     good, bad = _expected_events(folder)
     assert_same_rows(rows_of(jobs.stage_events_json(spark, folder)), good, "staged events")
@@ -50,7 +50,7 @@ def test_event_lines_stage_like_reference(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_song_files_stage_like_reference(spark, request, which):
+def test_song_files_stage_like_python_rules(spark, request, which):
     folder = request.getfixturevalue(which)
     good, bad = _expected_songs(folder)
     assert_same_rows(rows_of(jobs.stage_songs_json(spark, folder)), good, "staged songs")
