@@ -7,7 +7,7 @@ values.  Days and months are UTC calendar units of the epoch-millisecond ts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import time as tf
@@ -89,15 +89,13 @@ def page_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def page_transitions(events: DataFrame) -> DataFrame:
+def page_transitions(events: DataFrame, chunk: int = 1000) -> DataFrame:
     """Pairs of pages where the second has the next greater position in the session."""
     rows = (relational.distinct_rows(events)
             .where(F.col("sessionId").isNotNull() & F.col("iteminSession").isNotNull())
             .select("sessionId", "iteminSession", "page"))
     positions = rows.select("sessionId", "iteminSession").distinct()
-    nxt = positions.withColumn(
-        "next_item",
-        F.lead("iteminSession").over(Window.partitionBy("sessionId").orderBy("iteminSession")))
+    nxt = ordered.next_position(positions, "sessionId", "iteminSession", "next_item", chunk)
     src = rows.join(nxt.where(F.col("next_item").isNotNull()), ["sessionId", "iteminSession"])
     dst = rows.select("sessionId", F.col("iteminSession").alias("next_item"),
                       F.col("page").alias("to_page"))
@@ -207,14 +205,14 @@ def tier_changes_by_month(events: DataFrame) -> DataFrame:
         F.countDistinct("user_id").alias("listeners"))
 
 
-def feedback_by_song(events: DataFrame) -> DataFrame:
+def feedback_by_song(events: DataFrame, chunk: int = 1000) -> DataFrame:
     """Thumbs up/down attributed to the last play before them in the session."""
-    rows = relational.distinct_rows(events).where(F.col("sessionId").isNotNull())
-    before = (Window.partitionBy("sessionId").orderBy("iteminSession")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    last_play = F.last(F.when(F.col("page") == relational.PLAY_PAGE,
-                              F.struct("artist", "song")), ignorenulls=True).over(before)
-    fb = rows.withColumn("_play", last_play).where(F.col("page").isin(*FEEDBACK_PAGES) & F.col("_play").isNotNull())
+    rows = (relational.distinct_rows(events)
+            .where(F.col("sessionId").isNotNull() & F.col("iteminSession").isNotNull())
+            .select("sessionId", "iteminSession", "page", "artist", "song"))
+    play = F.when(F.col("page") == relational.PLAY_PAGE, F.struct("artist", "song"))
+    attributed = ordered.previous_value(rows, "sessionId", "iteminSession", play, "_play", chunk)
+    fb = attributed.where(F.col("page").isin(*FEEDBACK_PAGES) & F.col("_play").isNotNull())
     return fb.groupBy(F.col("_play.artist").alias("artist"), F.col("_play.song").alias("song")).agg(
         *[F.count_if(F.col("page") == page).alias(name) for page, name in FEEDBACK_PAGES.items()])
 

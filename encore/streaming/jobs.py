@@ -115,32 +115,27 @@ def dedupe_events(events: DataFrame, sink: str, checkpoint: str, **kw) -> Stream
 
 _SESSION_OUT = ("sessionId int, user_id string, events bigint, plays bigint, started_ms bigint, "
                 "ended_ms bigint")
-_SESSION_STATE = ("user_id string, rows array<bigint>, play_rows array<bigint>, "
-                  "first_ms bigint, last_ms bigint")
+_SESSION_STATE = "user_id string, events bigint, plays bigint, first_ms bigint, last_ms bigint"
 
 
 def _session_update(key: tuple, frames: Iterator[pd.DataFrame],
                     state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a session's new rows into its state; emit the summary once it times out."""
+    """Fold a session's new rows into its counters; emit the summary once it times out."""
     (session,) = key
     if state.hasTimedOut:
-        user, rows, play_rows, first, last = state.get
+        user, events, plays, first, last = state.get
         state.remove()
-        yield pd.DataFrame([{"sessionId": session, "user_id": user, "events": len(rows),
-                             "plays": len(play_rows), "started_ms": first, "ended_ms": last}])
+        yield pd.DataFrame([{"sessionId": session, "user_id": user, "events": events,
+                             "plays": plays, "started_ms": first, "ended_ms": last}])
         return
     watermark = state.getCurrentWatermarkMs()
-    if state.exists:
-        user, rows, play_rows, first, last = state.get
-        rows, play_rows = set(rows), set(play_rows)
-    else:
-        user, rows, play_rows, first, last = None, set(), set(), None, None
+    user, events, plays, first, last = state.get if state.exists else (None, 0, 0, None, None)
     for frame in frames:
         frame = frame[frame["ts"] >= watermark]
         if frame.empty:
             continue
-        rows.update(frame["_row"].tolist())
-        play_rows.update(frame.loc[frame["page"] == relational.PLAY_PAGE, "_row"].tolist())
+        events += len(frame)
+        plays += int((frame["page"] == relational.PLAY_PAGE).sum())
         ids = [u for u in frame["userId"].tolist() if isinstance(u, str)]
         if ids:
             user = max([u for u in (user, *ids) if u is not None])
@@ -149,21 +144,22 @@ def _session_update(key: tuple, frames: Iterator[pd.DataFrame],
         last = hi if last is None else max(last, hi)
     if last is None:
         return
-    state.update((user, sorted(rows), sorted(play_rows), first, last))
+    state.update((user, events, plays, first, last))
     state.setTimeoutTimestamp(last + SESSION_GAP_MS)
 
 
 def session_summaries(events: DataFrame, sink: str, checkpoint: str, **kw) -> StreamingQuery:
     """Per-session summaries, emitted once the watermark passes 30 idle minutes.
 
-    A custom stateful operator: per session the state holds the hashes of its
-    distinct rows (repeated deliveries count once), the greatest listener id
-    and the first and last event time.
+    Repeated deliveries are dropped first by a deduplication keyed on the whole
+    row and bounded by the watermark; the custom stateful operator then keeps
+    only counters per session (listener, events, plays, first and last time),
+    so state does not grow with a session's length.
     """
     rows = (events.where(F.col("ts").isNotNull() & F.col("sessionId").isNotNull())
-            .withColumn("_row", F.xxhash64(*schemas.STG_EVENTS.names))
             .withColumn("_et", event_time()).withWatermark("_et", LATENESS)
-            .select("sessionId", "userId", "page", "ts", "_row", "_et"))
+            .dropDuplicatesWithinWatermark(list(schemas.STG_EVENTS.names))
+            .select("sessionId", "userId", "page", "ts", "_et"))
     summaries = rows.groupBy("sessionId").applyInPandasWithState(
         _session_update, _SESSION_OUT, _SESSION_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)

@@ -9,7 +9,7 @@ import random
 
 import pyarrow.parquet as pq
 
-from encore.operators import layout, ordered, playstats
+from encore.operators import activity, layout, ordered, playstats
 from encore.schemas import STG_EVENTS
 from encore.sources import files, raw_json
 from encore.streaming import jobs, sinks
@@ -85,3 +85,11 @@ def test_json_folder_stream_stages_each_file_once(spark, small, scratch):
     table_lines = spark.read.parquet(os.path.join(small, "event_json_lines.parquet"))
     expected = raw_json.good_rows(raw_json.parse_event_lines(table_lines, paths), STG_EVENTS)
     assert_same_rows(rows_of(staged), rows_of(expected), "staged from folder")
+
+
+def test_session_scans_in_small_buckets_match_whole_sessions(spark, small):
+    events = spark.read.parquet(os.path.join(small, "listen_events.parquet"))
+    assert_same_rows(rows_of(activity.feedback_by_song(events, chunk=3)),
+                     rows_of(activity.feedback_by_song(events)), "feedback")
+    assert_same_rows(rows_of(activity.page_transitions(events, chunk=3)),
+                     rows_of(activity.page_transitions(events)), "transitions")
