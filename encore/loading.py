@@ -198,26 +198,44 @@ def build_star(warehouse: Warehouse, quarantine: bool = True,
     return report
 
 
+REFRESH_STATUS = "refresh_status"
+
+
 def full_refresh(warehouse: Warehouse, lines: DataFrame, json_paths: Sequence[str],
                  files: DataFrame, max_errors: int | None = 0) -> list[tuple[str, str, int]]:
     """Reset, stage both raw inputs and build the star; (table, status, rows) per table.
 
     Repeatable: a rerun, also after a failure, starts from an empty warehouse
-    and numbers the fact identically.  The first failure is raised naming the
-    step, after marking the tables not yet built as failed.
+    and numbers the fact identically.  The outcome is also stored in the
+    ``refresh_status`` table: on failure the tables not built are marked
+    ``failed`` there, and the error names the step and the table.
     """
     names = [spec.name for spec in schemas.WAREHOUSE_TABLES]
+    completed: list[str] = []
     step = "reset"
     try:
         reset_warehouse(warehouse)
-        step = "staging"
-        stage_sources(warehouse, lines, json_paths, files, max_errors)
+        step = schemas.STAGING_EVENTS.name
+        load_events(warehouse, lines, json_paths, max_errors)
+        completed.append(step)
+        step = schemas.STAGING_SONGS.name
+        load_songs(warehouse, files, max_errors)
+        completed.append(step)
         step = "star"
-        build_star(warehouse)
+        completed += [name for name, _ in build_star(warehouse)]
     except Exception as err:
-        raise RuntimeError(f"full refresh failed during {step}: {err}") from err
+        _record_status(warehouse, [(n, "ok" if n in completed else "failed", 0) for n in names])
+        raise RuntimeError(f"full refresh failed at {step}: {err}") from err
     counts = {r["table_name"]: r["row_count"] for r in table_counts(warehouse, names).collect()}
-    return [(name, "ok", int(counts[name])) for name in names]
+    status = [(name, "ok", int(counts[name])) for name in names]
+    _record_status(warehouse, status)
+    return status
+
+
+def _record_status(warehouse: Warehouse, status: Sequence[tuple[str, str, int]]) -> None:
+    frame = warehouse.spark.createDataFrame(
+        list(status), "table_name string, status string, row_count bigint")
+    warehouse.replace(frame, REFRESH_STATUS)
 
 
 SOURCE_FILE = "_source_file"

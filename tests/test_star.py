@@ -145,3 +145,15 @@ def test_negative_epoch_milliseconds_truncate_toward_zero(spark):
         tf.epoch_ms_to_second("ts").alias("t")).collect()
     assert [r["t"] for r in row] == [dt.datetime(1969, 12, 31, 23, 59, 59),
                                      dt.datetime(1970, 1, 1, 0, 0, 1)]
+
+
+def test_failed_refresh_leaves_failed_status(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    # A made-up truncated log line.
+    lines = spark.createDataFrame([("log/a.json", 1, '{"ts": ')],
+                                  "path string, line_no int, text string")
+    files = spark.createDataFrame([], "path string, body string")
+    with pytest.raises(RuntimeError, match="stg_events"):
+        loading.full_refresh(warehouse, lines, PATHS, files, max_errors=0)
+    status = {r["table_name"]: r["status"] for r in warehouse.read("refresh_status").collect()}
+    assert status["stg_events"] == "failed" and status["songplays"] == "failed"
