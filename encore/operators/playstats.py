@@ -53,14 +53,15 @@ def pairs_within_groups(df: DataFrame, group: str, item: str, extra: Sequence[st
                         cell: int = 2000) -> DataFrame:
     """Every (item_a, item_b) pair with item_a < item_b that share a group.
 
-    ``df`` holds distinct (group, item) rows.  A group with many items is cut
-    into s hash buckets (s grows with the square root of its size over
-    ``cell``), and each pair of buckets is its own join key, so a huge group
-    spreads its pairs over s*s tasks instead of one.  ``extra`` columns are
-    carried as ``<col>_a`` and ``<col>_b``.
+    ``df`` holds distinct (group, item) rows.  A group of k items is cut into
+    s = ceil(k / ``cell``) hash buckets and each pair of buckets is its own
+    join key, so every cell pairs about ``cell`` items with ``cell`` items and
+    a huge group spreads its pairs over s*s tasks instead of one.  Each row is
+    copied s times, far fewer rows than the pairs themselves.  ``extra``
+    columns are carried as ``<col>_a`` and ``<col>_b``.
     """
     width = df.groupBy(group).agg(F.count(F.lit(1)).alias("_k")).select(
-        group, F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("_k") / F.lit(float(cell)))))
+        group, F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(float(cell))))
         .cast("int").alias("_s"))
     cells = df.join(width, group).withColumn(
         "_b", F.pmod(F.xxhash64(item), F.col("_s")).cast("int"))
