@@ -40,7 +40,7 @@ def test_level_runs_across_days_match_a_sequential_scan(spark):
     for n in range(400):
         if rng.random() < 0.05:
             level = "paid" if level == "free" else "free"
-        rows.append(("u1", n * 7_200_000 + rng.randrange(1000), 1, n, level))
+        rows.append(("u1", n * 1_800_000 + rng.randrange(1000), 1, n, level))
     rows += [("u2", 5, 1, 0, "paid"), ("u2", 10, 1, 1, "paid")]
     df = spark.createDataFrame(rows, "userId string, ts long, sessionId int, iteminSession int, "
                                      "level string")
