@@ -120,14 +120,26 @@ def load_songs(warehouse: Warehouse, files: DataFrame, max_errors: int | None =
     return _stage(warehouse, parsed, schemas.STAGING_SONGS, "body", max_errors, None)
 
 
+def create_tables(warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
+    """Create each table empty with its declared schema (staging, dimensions, then fact)."""
+    for spec in specs:
+        warehouse.create(spec)
+
+
+def drop_tables(warehouse: Warehouse, names: Sequence[str]) -> None:
+    """Drop the named tables from the warehouse (fact first); missing ones are ignored."""
+    for name in names:
+        warehouse.drop(name)
+
+
 def reset_warehouse(warehouse: Warehouse) -> None:
     """Drop every table and recreate them empty; event_times is only dropped, since
     the build creates it from its query."""
+    drop_tables(warehouse, [spec.name for spec in reversed(schemas.WAREHOUSE_TABLES)])
     warehouse.reset()
-    for spec in schemas.WAREHOUSE_TABLES:
-        if spec.name != schemas.EVENT_TIMES_TABLE.name:
-            warehouse.create(spec)
-    warehouse.create(schemas.TableSpec(QUARANTINE, schemas.QUARANTINE))
+    create_tables(warehouse, [spec for spec in schemas.WAREHOUSE_TABLES
+                              if spec.name != schemas.EVENT_TIMES_TABLE.name]
+                  + [schemas.TableSpec(QUARANTINE, schemas.QUARANTINE)])
 
 
 def stage_sources(warehouse: Warehouse, lines: DataFrame, json_paths: Sequence[str],
