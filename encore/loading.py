@@ -25,6 +25,7 @@ from encore.functions import time as tf
 from encore.operators import checks, layout, star
 from encore.schemas import TableSpec
 from encore.session import materialize, scratch_folder
+from encore.sources import files as raw_files
 from encore.sources import raw_json
 from encore.sources.tables import Warehouse, conform
 
@@ -132,6 +133,23 @@ def drop_tables(warehouse: Warehouse, names: Sequence[str]) -> None:
         warehouse.drop(name)
 
 
+def load_events_from_folder(warehouse: Warehouse, prefix: str, json_paths: Sequence[str] | str,
+                            max_errors: int | None = 0) -> LoadResult:
+    """``load_events`` over every file below ``prefix``; ``json_paths`` is the list
+    itself or the path of a jsonpaths file."""
+    if isinstance(json_paths, str):
+        json_paths = raw_json.read_path_file(warehouse.spark, json_paths)
+    lines = raw_files.event_lines_from_folder(warehouse.spark, prefix)
+    return load_events(warehouse, lines, json_paths, max_errors)
+
+
+def load_songs_from_folder(warehouse: Warehouse, prefix: str,
+                           max_errors: int | None = 0) -> LoadResult:
+    """``load_songs`` over every file below ``prefix``, each file one JSON document."""
+    songs = raw_files.song_files_from_folder(warehouse.spark, prefix)
+    return load_songs(warehouse, songs.select("path", "body"), max_errors)
+
+
 def reset_warehouse(warehouse: Warehouse) -> None:
     """Drop every table and recreate them empty; event_times is only dropped, since
     the build creates it from its query."""

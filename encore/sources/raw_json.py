@@ -135,6 +135,20 @@ def read_path_list(paths_table: DataFrame, schema: T.StructType = STG_EVENTS) ->
     return check_path_list([r[0] for r in rows], schema)
 
 
+def read_path_file(spark, path: str, schema: T.StructType = STG_EVENTS) -> list[str]:
+    """The JSON path list from a file holding ``{"jsonpaths": ["$['artist']", ...]}``.
+
+    The file is a small configuration document; its list is checked against the
+    column count before any data is read.
+    """
+    doc = spark.read.text(path, wholetext=True)
+    parsed = doc.select(F.from_json(F.col("value"), "struct<jsonpaths: array<string>>")
+                        .alias("d")).select("d.jsonpaths").limit(2).collect()
+    if len(parsed) != 1 or parsed[0][0] is None:
+        raise ValueError(f"{path} holds no jsonpaths list")
+    return check_path_list(parsed[0][0], schema)
+
+
 def parse_event_lines(lines: DataFrame, json_paths: Sequence[str],
                       schema: T.StructType = STG_EVENTS,
                       max_bytes: dict[str, int] | None = None) -> DataFrame:

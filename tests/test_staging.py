@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -136,3 +137,33 @@ def test_song_files_round_trip_through_a_folder(spark, small, scratch):
     staged = raw_json.good_rows(raw_json.parse_song_files(read.select("path", "body")),
                                 read_table(spark, small, "song_catalog").schema)
     assert staged.count() == len(_expected_songs(small)[0])
+
+
+def test_loads_from_folders_with_a_path_file(spark, small, scratch):
+    lines = pq.read_table(os.path.join(small, "event_json_lines.parquet")).to_pylist()
+    for path in {line["path"] for line in lines}:
+        rows = sorted((r for r in lines if r["path"] == path), key=lambda r: r["line_no"])
+        target = os.path.join(scratch, "logs", path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8") as out:
+            out.write("\n".join(r["text"] for r in rows) + "\n")
+    for f in pq.read_table(os.path.join(small, "song_json_files.parquet")).to_pylist():
+        target = os.path.join(scratch, "songs", f["path"])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8") as out:
+            out.write(f["body"])
+    paths = pq.read_table(os.path.join(small, "event_json_paths.parquet")).to_pylist()
+    path_file = os.path.join(scratch, "paths.json")
+    with open(path_file, "w", encoding="utf-8") as out:
+        json.dump({"jsonpaths": [r["path"] for r in sorted(paths, key=lambda r: r["pos"])]}, out)
+    warehouse = Warehouse(spark, os.path.join(scratch, "w"))
+    loading.reset_warehouse(warehouse)
+    events = loading.load_events_from_folder(warehouse, os.path.join(scratch, "logs"), path_file,
+                                             max_errors=None)
+    songs = loading.load_songs_from_folder(warehouse, os.path.join(scratch, "songs"),
+                                           max_errors=None)
+    good_events, bad_events = _expected_events(small)
+    good_songs, bad_songs = _expected_songs(small)
+    assert (events.rows_loaded, events.bad_inputs) == (len(good_events), len(bad_events))
+    assert (songs.rows_loaded, songs.bad_inputs) == (len(good_songs), len(bad_songs))
+    assert_same_rows(rows_of(warehouse.read("stg_events")), good_events, "events from folder")
