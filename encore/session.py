@@ -59,9 +59,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and cut its lineage.
 
     Later branches and retries then read the stored rows instead of
-    recomputing the plan.  Without a checkpoint folder the plan is returned
-    as is (still correct, recomputed per use).
+    recomputing the plan.  Without a checkpoint folder the rows are persisted
+    in the session instead (memory, spilling to local disk).
     """
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint()
-    return df
+    return df.persist()

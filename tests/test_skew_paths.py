@@ -8,6 +8,7 @@ import os
 import random
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from encore.operators import activity, layout, ordered, playstats
 from encore.schemas import STG_EVENTS
@@ -93,3 +94,13 @@ def test_session_scans_in_small_buckets_match_whole_sessions(spark, small):
                      rows_of(activity.feedback_by_song(events)), "feedback")
     assert_same_rows(rows_of(activity.page_transitions(events, chunk=3)),
                      rows_of(activity.page_transitions(events)), "transitions")
+
+
+def test_global_rank_is_the_sorted_position(spark):
+    rng = random.Random(9)
+    values = [(f"k{n:04d}", rng.randrange(50)) for n in range(3000)]
+    df = spark.createDataFrame(values, "k string, v int").repartition(7)
+    got = {r["k"]: r["rank"] for r in ordered.global_rank(
+        df, [F.col("v").desc(), F.col("k")]).collect()}
+    expected = sorted(values, key=lambda kv: (-kv[1], kv[0]))
+    assert got == {k: i + 1 for i, (k, _) in enumerate(expected)}
