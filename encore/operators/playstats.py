@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators import ordered
+from encore.session import materialize
 
 
 def plays_per_hour(fact: DataFrame) -> DataFrame:
@@ -60,6 +61,7 @@ def pairs_within_groups(df: DataFrame, group: str, item: str, extra: Sequence[st
     copied s times, far fewer rows than the pairs themselves.  ``extra``
     columns are carried as ``<col>_a`` and ``<col>_b``.
     """
+    df = materialize(df)
     width = df.groupBy(group).agg(F.count(F.lit(1)).alias("_k")).select(
         group, F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(float(cell))))
         .cast("int").alias("_s"))
