@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import time as tf
 from encore.operators import ordered, relational
+from encore.session import materialize
 
 CANCELLED_PAGE = "Cancellation Confirmation"
 ADVERT_PAGE = "Roll Advert"
@@ -91,9 +92,9 @@ def page_counts(events: DataFrame) -> DataFrame:
 
 def page_transitions(events: DataFrame, chunk: int = 1000) -> DataFrame:
     """Pairs of pages where the second has the next greater position in the session."""
-    rows = (relational.distinct_rows(events)
-            .where(F.col("sessionId").isNotNull() & F.col("iteminSession").isNotNull())
-            .select("sessionId", "iteminSession", "page"))
+    rows = materialize(relational.distinct_rows(events)
+                       .where(F.col("sessionId").isNotNull() & F.col("iteminSession").isNotNull())
+                       .select("sessionId", "iteminSession", "page"))
     positions = rows.select("sessionId", "iteminSession").distinct()
     nxt = ordered.next_position(positions, "sessionId", "iteminSession", "next_item", chunk)
     src = rows.join(nxt.where(F.col("next_item").isNotNull()), ["sessionId", "iteminSession"])
@@ -172,7 +173,8 @@ def churn_rate_by_month(events: DataFrame) -> DataFrame:
 def retention_cohorts(events: DataFrame) -> DataFrame:
     rows = events.where(F.col("ts").isNotNull() & known_listener())
     month = F.trunc(tf.utc_date("ts"), "month")
-    active = rows.select(F.col("userId").alias("user_id"), month.alias("active_month")).distinct()
+    active = materialize(rows.select(F.col("userId").alias("user_id"),
+                                     month.alias("active_month")).distinct())
     cohorts = active.groupBy("user_id").agg(F.min("active_month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     return (active.join(cohorts, "user_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from encore import loading, schemas
 from encore.operators import checks, star
-from encore.session import scratch_folder
+from encore.session import materialize, scratch_folder
 from encore.sources import raw_json
 from encore.sources.tables import Warehouse, conform, read_table
 
@@ -186,7 +186,7 @@ FROM (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude,
 def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Song-play key values with no row in the matching dimension."""
     events, catalog, _ = _star_candidates(spark, folder)
-    fact = star.songplay_rows(events, catalog)
+    fact = materialize(star.songplay_rows(events, catalog))
     return checks.audit_foreign_keys(fact, [
         ("start_time", star.time_dimension(events), "start_time"),
         ("user_id", star.users_dimension(events), "user_id"),
