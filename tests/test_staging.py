@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from encore import loading
+from encore.__main__ import main
 from encore.plans import warehouse as jobs
 from encore.schemas import STG_EVENTS
 from encore.sources import files, raw_json
@@ -167,3 +168,28 @@ def test_loads_from_folders_with_a_path_file(spark, small, scratch):
     assert (events.rows_loaded, events.bad_inputs) == (len(good_events), len(bad_events))
     assert (songs.rows_loaded, songs.bad_inputs) == (len(good_songs), len(bad_songs))
     assert_same_rows(rows_of(warehouse.read("stg_events")), good_events, "events from folder")
+
+
+def test_command_line_refresh(spark, small, scratch, capsys):
+    lines = pq.read_table(os.path.join(small, "event_json_lines.parquet")).to_pylist()
+    for path in {line["path"] for line in lines}:
+        rows = sorted((r for r in lines if r["path"] == path), key=lambda r: r["line_no"])
+        target = os.path.join(scratch, "logs", path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8") as out:
+            out.write("\n".join(r["text"] for r in rows) + "\n")
+    for f in pq.read_table(os.path.join(small, "song_json_files.parquet")).to_pylist():
+        target = os.path.join(scratch, "songs", f["path"])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8") as out:
+            out.write(f["body"])
+    paths = pq.read_table(os.path.join(small, "event_json_paths.parquet")).to_pylist()
+    with open(os.path.join(scratch, "paths.json"), "w", encoding="utf-8") as out:
+        json.dump({"jsonpaths": [r["path"] for r in sorted(paths, key=lambda r: r["pos"])]}, out)
+    assert main(["refresh", "--logs", os.path.join(scratch, "logs"),
+                 "--songs", os.path.join(scratch, "songs"),
+                 "--paths", os.path.join(scratch, "paths.json"),
+                 "--warehouse", os.path.join(scratch, "w")]) == 0
+    printed = dict(line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()
+                   if "\t" in line)
+    assert set(printed.values()) == {"ok"} and "songplays" in printed
