@@ -150,14 +150,21 @@ def load_songs_from_folder(warehouse: Warehouse, prefix: str,
     return load_songs(warehouse, songs.select("path", "body"), max_errors)
 
 
+def schemas_in_reset() -> list[str]:
+    """Names of the tables a reset creates (event_times is created by the build)."""
+    return [spec.name for spec in schemas.WAREHOUSE_TABLES
+            if spec.name != schemas.EVENT_TIMES_TABLE.name]
+
+
 def reset_warehouse(warehouse: Warehouse) -> None:
     """Drop every table and recreate them empty; event_times is only dropped, since
     the build creates it from its query."""
-    drop_tables(warehouse, [spec.name for spec in reversed(schemas.WAREHOUSE_TABLES)])
-    warehouse.reset()
-    create_tables(warehouse, [spec for spec in schemas.WAREHOUSE_TABLES
-                              if spec.name != schemas.EVENT_TIMES_TABLE.name]
-                  + [schemas.TableSpec(QUARANTINE, schemas.QUARANTINE)])
+    with warehouse.batch():
+        drop_tables(warehouse, [spec.name for spec in reversed(schemas.WAREHOUSE_TABLES)])
+        warehouse.reset()
+        create_tables(warehouse, [spec for spec in schemas.WAREHOUSE_TABLES
+                                  if spec.name != schemas.EVENT_TIMES_TABLE.name]
+                      + [schemas.TableSpec(QUARANTINE, schemas.QUARANTINE)])
 
 
 def stage_sources(warehouse: Warehouse, lines: DataFrame, json_paths: Sequence[str],

@@ -186,10 +186,18 @@ def test_command_line_refresh(spark, small, scratch, capsys):
     paths = pq.read_table(os.path.join(small, "event_json_paths.parquet")).to_pylist()
     with open(os.path.join(scratch, "paths.json"), "w", encoding="utf-8") as out:
         json.dump({"jsonpaths": [r["path"] for r in sorted(paths, key=lambda r: r["pos"])]}, out)
-    assert main(["refresh", "--logs", os.path.join(scratch, "logs"),
-                 "--songs", os.path.join(scratch, "songs"),
-                 "--paths", os.path.join(scratch, "paths.json"),
-                 "--warehouse", os.path.join(scratch, "w")]) == 0
-    printed = dict(line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()
-                   if "\t" in line)
-    assert set(printed.values()) == {"ok"} and "songplays" in printed
+    inputs = ["--logs", os.path.join(scratch, "logs"), "--songs", os.path.join(scratch, "songs"),
+              "--paths", os.path.join(scratch, "paths.json")]
+    assert main(["refresh", *inputs, "--warehouse", os.path.join(scratch, "w")]) == 0
+    refreshed = {line.split("\t")[0]: line.split("\t")[2]
+                 for line in capsys.readouterr().out.splitlines() if "\t" in line}
+    assert "songplays" in refreshed
+    # The same warehouse built by two separate commands, as two scheduled jobs would.
+    assert main(["reset", "--warehouse", os.path.join(scratch, "w2")]) == 0
+    capsys.readouterr()
+    assert main(["load", *inputs, "--warehouse", os.path.join(scratch, "w2")]) == 0
+    loaded = {line.split("\t")[0]: line.split("\t")[2]
+              for line in capsys.readouterr().out.splitlines() if "\t" in line}
+    assert loaded == refreshed
+    with pytest.raises(RuntimeError, match="event_times"):
+        main(["load", *inputs, "--warehouse", os.path.join(scratch, "w2")])

@@ -157,3 +157,14 @@ def test_failed_refresh_leaves_failed_status(spark, scratch):
         loading.full_refresh(warehouse, lines, PATHS, files, max_errors=0)
     status = {r["table_name"]: r["status"] for r in warehouse.read("refresh_status").collect()}
     assert status["stg_events"] == "failed" and status["songplays"] == "failed"
+
+
+def test_warehouse_reopens_in_a_later_job(spark, fixture_warehouse):
+    loading.build_star(fixture_warehouse)
+    again = Warehouse.open(spark, fixture_warehouse.root)
+    assert again.generation == fixture_warehouse.generation
+    for spec in schemas.WAREHOUSE_TABLES:
+        assert again.read(spec.name).count() == fixture_warehouse.read(spec.name).count()
+    loading.reset_warehouse(again)
+    fresh = Warehouse.open(spark, fixture_warehouse.root)
+    assert fresh.generation == again.generation and fresh.read("stg_events").count() == 0
