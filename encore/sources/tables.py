@@ -59,7 +59,9 @@ class Warehouse:
 
     Every change of a table's folder is appended to a small manifest table
     (``root/_manifest``), so ``Warehouse.open`` in a later job finds the
-    current generation and its tables.
+    current generation and its tables.  One job changes a warehouse's tables
+    at a time, as in a scheduled load; concurrent writers would need a table
+    format with transactions.
     """
 
     def __init__(self, spark: SparkSession, root: str, generation: str | None = None):
