@@ -243,9 +243,9 @@ def full_refresh(warehouse: Warehouse, lines: DataFrame, json_paths: Sequence[st
     """Reset, stage both raw inputs and build the star; (table, status, rows) per table.
 
     Repeatable: a rerun, also after a failure, starts from an empty warehouse
-    and numbers the fact identically.  The outcome is also stored in the
-    ``refresh_status`` table: on failure the tables not built are marked
-    ``failed`` there, and the error names the step and the table.
+    and numbers the fact identically.  On failure the ``refresh_status`` table
+    records each table as ``ok`` or ``failed`` and the error names the step
+    and the table.
     """
     names = [spec.name for spec in schemas.WAREHOUSE_TABLES]
     completed: list[str] = []
@@ -264,9 +264,7 @@ def full_refresh(warehouse: Warehouse, lines: DataFrame, json_paths: Sequence[st
         _record_status(warehouse, [(n, "ok" if n in completed else "failed", 0) for n in names])
         raise RuntimeError(f"full refresh failed at {step}: {err}") from err
     counts = {r["table_name"]: r["row_count"] for r in table_counts(warehouse, names).collect()}
-    status = [(name, "ok", int(counts[name])) for name in names]
-    _record_status(warehouse, status)
-    return status
+    return [(name, "ok", int(counts[name])) for name in names]
 
 
 def _record_status(warehouse: Warehouse, status: Sequence[tuple[str, str, int]]) -> None:

@@ -174,7 +174,8 @@ class Warehouse:
         if self.exists(name):
             raise RuntimeError(f"table {name} already exists")
         df.write.mode("errorifexists").parquet(self.path(name))
-        self._record(name, self.path(name))
+        if self.path(name) != f"{self.root}/{self.generation}/{name}":
+            self._record(name, self.path(name))
 
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         writer = df.write.mode("append")
