@@ -252,3 +252,32 @@ def plays_by_client(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("plays"),
         F.countDistinct(listener_or_null()).alias("listeners"),
         F.countDistinct("sessionId").alias("sessions"))
+
+
+SESSION_GAP_MS = 30 * 60 * 1000
+_HOUR_MS = 3_600_000
+
+
+def idle_gap_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions rebuilt from each listener's event times, split at ``gap_ms`` idle time.
+
+    Over distinct rows of known listeners with a ts, a listener's first event
+    and every event more than ``gap_ms`` after the previous one open a new
+    session.  One row per rebuilt session: its number per listener, start and
+    end, distinct events and how many logged session ids it spans (more than
+    one, or a logged id split over several rebuilt sessions, hints at session
+    ids the app reuses or cuts).
+    """
+    rows = materialize(relational.distinct_rows(events)
+                       .where(F.col("ts").isNotNull() & known_listener())
+                       .select(F.col("userId").alias("user_id"), "ts", "sessionId"))
+    times = rows.select("user_id", "ts").distinct()
+    times = ordered.previous_value(times, "user_id", "ts", F.col("ts"), "_prev", _HOUR_MS)
+    opens = F.col("_prev").isNull() | (F.col("ts") - F.col("_prev") > gap_ms)
+    numbered = ordered.running_count(times, "user_id", "ts", opens, "session_no", _HOUR_MS)
+    return (rows.join(numbered.select("user_id", "ts", "session_no"), ["user_id", "ts"])
+            .groupBy("user_id", "session_no").agg(
+                tf.epoch_ms_to_timestamp(F.min("ts")).alias("started"),
+                tf.epoch_ms_to_timestamp(F.max("ts")).alias("ended"),
+                F.count(F.lit(1)).alias("events"),
+                F.countDistinct("sessionId").alias("logged_sessions")))

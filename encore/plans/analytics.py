@@ -396,3 +396,21 @@ UNPLAYED_SONGS_SQL = f"""
 SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog
 WHERE song_id IS NOT NULL
   AND song_id NOT IN (SELECT song_id FROM ({_FACT_SQL}) WHERE song_id IS NOT NULL)"""
+
+
+def idle_gap_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions rebuilt from listener event times split at 30 idle minutes."""
+    return activity.idle_gap_sessions(_events(spark, folder))
+
+
+IDLE_GAP_SESSIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM listen_events WHERE ts IS NOT NULL AND {_KNOWN}),
+     t AS (SELECT DISTINCT userId, ts FROM r),
+     p AS (SELECT userId, ts, lag(ts) OVER (PARTITION BY userId ORDER BY ts) AS prev FROM t),
+     n AS (SELECT userId, ts,
+                  sum(CASE WHEN prev IS NULL OR ts - prev > 1800000 THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY userId ORDER BY ts) AS session_no FROM p)
+SELECT r.userId AS user_id, CAST(n.session_no AS BIGINT) AS session_no,
+       make_timestamp(min(r.ts) * 1000) AS started, make_timestamp(max(r.ts) * 1000) AS ended,
+       count(*) AS events, count(DISTINCT r.sessionId) AS logged_sessions
+FROM r JOIN n ON n.userId = r.userId AND n.ts = r.ts GROUP BY 1, 2"""

@@ -104,3 +104,13 @@ def test_global_rank_is_the_sorted_position(spark):
         df, [F.col("v").desc(), F.col("k")]).collect()}
     expected = sorted(values, key=lambda kv: (-kv[1], kv[0]))
     assert got == {k: i + 1 for i, (k, _) in enumerate(expected)}
+
+
+def test_running_count_across_buckets(spark):
+    rng = random.Random(13)
+    # Made-up positions with repeats, flags set at random.
+    rows = [("g", rng.randrange(200), rng.random() < 0.3) for _ in range(300)]
+    df = spark.createDataFrame(rows, "g string, p long, f boolean")
+    got = ordered.running_count(df, "g", "p", F.col("f"), "n", chunk=7).collect()
+    for r in got:
+        assert r["n"] == sum(1 for _, p, f in rows if f and p <= r["p"])
