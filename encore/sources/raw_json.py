@@ -31,25 +31,34 @@ GOOD = "good"
 EMPTY = "empty"
 
 
-@F.pandas_udf(T.StringType())
-def unparsable_reason(texts: pd.Series) -> pd.Series:
+def _reason_udf():
+    """Build the reason helper as a self-contained function: it is shipped to the
+    Python workers by value, so they need only pandas and json, not this package."""
+
+    def unparsable_reason(texts: pd.Series) -> pd.Series:
+        decoder = json.JSONDecoder()
+
+        def reason(text: str) -> str:
+            pos, values, end = 0, 0, len(text)
+            while True:
+                while pos < end and text[pos].isspace():
+                    pos += 1
+                if pos == end:
+                    return "multiple_values" if values >= 2 else "not_json"
+                try:
+                    _, pos = decoder.raw_decode(text, pos)
+                except ValueError:
+                    return "not_json"
+                values += 1
+
+        return texts.map(reason)
+
+    return F.pandas_udf(unparsable_reason, T.StringType())
+
+
+def unparsable_reason(text):
     """``multiple_values`` when the text is two or more complete JSON values, else ``not_json``."""
-    decoder = json.JSONDecoder()
-
-    def reason(text: str) -> str:
-        pos, values, end = 0, 0, len(text)
-        while True:
-            while pos < end and text[pos].isspace():
-                pos += 1
-            if pos == end:
-                return "multiple_values" if values >= 2 else "not_json"
-            try:
-                _, pos = decoder.raw_decode(text, pos)
-            except ValueError:
-                return "not_json"
-            values += 1
-
-    return texts.map(reason)
+    return _reason_udf()(text)
 
 
 UNPARSED = "unparsed"

@@ -6,13 +6,12 @@ scheduled catch-up run and, with another trigger, a continuous job.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from encore import schemas
 from encore.functions import time as tf
@@ -118,34 +117,40 @@ _SESSION_OUT = ("sessionId int, user_id string, events bigint, plays bigint, sta
 _SESSION_STATE = "user_id string, events bigint, plays bigint, first_ms bigint, last_ms bigint"
 
 
-def _session_update(key: tuple, frames: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a session's new rows into its counters; emit the summary once it times out."""
-    (session,) = key
-    if state.hasTimedOut:
-        user, events, plays, first, last = state.get
-        state.remove()
-        yield pd.DataFrame([{"sessionId": session, "user_id": user, "events": events,
-                             "plays": plays, "started_ms": first, "ended_ms": last}])
-        return
-    watermark = state.getCurrentWatermarkMs()
-    user, events, plays, first, last = state.get if state.exists else (None, 0, 0, None, None)
-    for frame in frames:
-        frame = frame[frame["ts"] >= watermark]
-        if frame.empty:
-            continue
-        events += len(frame)
-        plays += int((frame["page"] == relational.PLAY_PAGE).sum())
-        ids = [u for u in frame["userId"].tolist() if isinstance(u, str)]
-        if ids:
-            user = max([u for u in (user, *ids) if u is not None])
-        lo, hi = int(frame["ts"].min()), int(frame["ts"].max())
-        first = lo if first is None else min(first, lo)
-        last = hi if last is None else max(last, hi)
-    if last is None:
-        return
-    state.update((user, events, plays, first, last))
-    state.setTimeoutTimestamp(last + SESSION_GAP_MS)
+def _session_updater(play_page: str = relational.PLAY_PAGE, gap_ms: int = SESSION_GAP_MS):
+    """The per-session state function, self-contained so the Python workers can
+    run it without importing this package."""
+
+    def update(key, frames, state):
+        import pandas
+
+        (session,) = key
+        if state.hasTimedOut:
+            user, events, plays, first, last = state.get
+            state.remove()
+            yield pandas.DataFrame([{"sessionId": session, "user_id": user, "events": events,
+                                     "plays": plays, "started_ms": first, "ended_ms": last}])
+            return
+        watermark = state.getCurrentWatermarkMs()
+        user, events, plays, first, last = state.get if state.exists else (None, 0, 0, None, None)
+        for frame in frames:
+            frame = frame[frame["ts"] >= watermark]
+            if frame.empty:
+                continue
+            events += len(frame)
+            plays += int((frame["page"] == play_page).sum())
+            ids = [u for u in frame["userId"].tolist() if isinstance(u, str)]
+            if ids:
+                user = max([u for u in (user, *ids) if u is not None])
+            lo, hi = int(frame["ts"].min()), int(frame["ts"].max())
+            first = lo if first is None else min(first, lo)
+            last = hi if last is None else max(last, hi)
+        if last is None:
+            return
+        state.update((user, events, plays, first, last))
+        state.setTimeoutTimestamp(last + gap_ms)
+
+    return update
 
 
 def session_summaries(events: DataFrame, sink: str, checkpoint: str, **kw) -> StreamingQuery:
@@ -161,7 +166,7 @@ def session_summaries(events: DataFrame, sink: str, checkpoint: str, **kw) -> St
             .dropDuplicatesWithinWatermark(list(schemas.STG_EVENTS.names))
             .select("sessionId", "userId", "page", "ts", "_et"))
     summaries = rows.groupBy("sessionId").applyInPandasWithState(
-        _session_update, _SESSION_OUT, _SESSION_STATE, "append",
+        _session_updater(), _SESSION_OUT, _SESSION_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     shaped = summaries.select(
         "sessionId", "user_id", "events", "plays",
