@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.llm import bpe, secret_scan, token_counts
+from encore.llm import bpe, packing, secret_scan, token_counts, toxicity, warc
 from encore.sources.tables import read_table
 
 
@@ -21,3 +21,19 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets found in every document."""
     return secret_scan.secret_report(read_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.toxicity_scores(read_table(spark, folder, "documents"),
+                                    read_table(spark, folder, "labels"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives, normalised and read back."""
+    return warc.archive_round_trip(read_table(spark, folder, "pages"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 1024 tokens."""
+    return packing.pack_documents(read_table(spark, folder, "documents"))
