@@ -41,30 +41,31 @@ def patterns(capacity: int, parts: int = 3) -> np.ndarray:
     return np.stack([a[keep], b[keep], c[keep]], axis=1)
 
 
-def fit_repeats(histogram: np.ndarray, shapes: np.ndarray, steps: int = 1_500) -> np.ndarray:
+def fit_repeats(histogram: np.ndarray, shapes: np.ndarray, steps: int = 600) -> np.ndarray:
     """Repeats of each pattern, at least 0, whose lengths come closest to the histogram.
 
     Non-negative least squares by coordinate descent: each step changes the one pattern that
     lowers the error most, by exactly the best amount.  Few patterns end up in use, which is
-    what rounding needs.  ``histogram[0]`` stands for no document and is ignored.
+    what rounding needs.  Errors count by the fourth power of the length, because a long
+    document left over is hard to place and a short one fits anywhere.
     """
-    used = shapes > 0
-    # |column|^2: 1 for each length alone, more where a length repeats within the pattern.
-    same = ((shapes[:, 0] == shapes[:, 1]) & used[:, 1]).astype(int) + (
-        (shapes[:, 1] == shapes[:, 2]) & used[:, 2])
-    norms = used.sum(axis=1) + np.choose(same, [0, 2, 6])
+    capacity = len(histogram) - 1
+    weight = (np.arange(capacity + 1) / capacity) ** 4
+    a, b, c = shapes.T
+    # Squared size of each pattern's column; a length that repeats counts by its square.
+    norms = (weight[a] * (1 + 2 * (a == b) + 2 * (a == c)) + weight[b] * (1 + 2 * (b == c))
+             + weight[c])
     left, repeats = histogram.astype(float), np.zeros(len(shapes))
-    left[0] = 0
     for _ in range(steps):
-        slope = left[shapes].sum(axis=1)
+        error = weight * left
+        slope = error[a] + error[b] + error[c]
         change = np.maximum(slope / norms, -repeats)
         gain = change * (2 * slope - change * norms)
         best = int(np.argmax(gain))
-        if gain[best] < 0.5:
+        if gain[best] < 0.05:
             break
         repeats[best] += change[best]
         np.subtract.at(left, shapes[best], change[best])
-        left[0] = 0
     return repeats
 
 

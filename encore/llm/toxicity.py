@@ -61,12 +61,13 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray,
                      rounds: int = 20) -> np.ndarray:
     """Probability of label 1 for each row, given binary votes (rows by voters).
 
-    The label is one more vote, and the first guess.  Each round estimates from the current
-    posteriors how often every voter fires in either class, and the correlations between
-    voters that the classes don't explain.  A voter's evidence counts less the more others
-    repeat it, so ten copies of one rule weigh as much as the rule.
+    The label is a vote for either class, and the first guess.  Each round estimates from the
+    current posteriors how often every voter fires in either class, and the correlations
+    between voters that the classes don't explain.  A voter's evidence counts less the more
+    others repeat it, so ten copies of one rule weigh as much as the rule; a voter that
+    doesn't fire abstains.
     """
-    votes = np.column_stack([votes, labels]).astype(float)
+    votes = np.column_stack([votes, labels == 1, labels == 0]).astype(float)
     posterior = np.clip(labels, 0.02, 0.98).astype(float)
     for _ in range(rounds):
         toxic, clean = weights * posterior, weights * (1 - posterior)
@@ -75,9 +76,9 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray,
         cover = (rest * weights[:, None]).T @ rest
         scale = np.sqrt(np.diag(cover)) + 1e-9
         echoes = np.clip(cover / np.outer(scale, scale), 0, 1)
-        share = 1 / echoes.sum(axis=0)
-        evidence = (votes @ (share * np.log(fires[0] / fires[1]))
-                    + (1 - votes) @ (share * np.log((1 - fires[0]) / (1 - fires[1]))))
+        echoes[-2:, :] = echoes[:, -2:] = 0  # people don't echo the rules
+        share = 1 / np.maximum(1, echoes.sum(axis=0))
+        evidence = votes @ (share * np.log(fires[0] / fires[1]))
         prior = math.log((toxic.sum() + 0.1) / (clean.sum() + 0.1))
         updated = 1 / (1 + np.exp(-np.clip(evidence + prior, -30, 30)))
         if np.abs(updated - posterior).max(initial=0) < 1e-4:
