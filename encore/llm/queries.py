@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.llm import bpe, packing, secret_scan, token_counts, toxicity, warc
+from encore.llm import bpe, exact_dedup, packing, secret_scan, token_counts, toxicity, warc
 from encore.sources.tables import read_table
 
 
@@ -37,3 +37,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the one that stays of those with the same text."""
+    return exact_dedup.copy_report(read_table(spark, folder, "documents"))
