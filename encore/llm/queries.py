@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.llm import bpe, exact_dedup, packing, secret_scan, token_counts, toxicity, warc
+from encore.llm import bpe, exact_dedup, language_model, neighbours, packing, secret_scan, token_counts, toxicity, warc
 from encore.sources.tables import read_table
 
 
@@ -42,3 +42,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the one that stays of those with the same text."""
     return exact_dedup.copy_report(read_table(spark, folder, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest neighbours of every twentieth embedding."""
+    return neighbours.embedding_neighbours(read_table(spark, folder, "embeddings"))
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability by language models of the training part."""
+    return language_model.language_scores(read_table(spark, folder, "documents"))

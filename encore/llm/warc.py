@@ -22,23 +22,16 @@ from io import BufferedReader
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.texts import storage
 from encore.session import scratch_folder
 
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "archive string, offset bigint, size bigint, record string"
 
 
-def storage(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri[5:].lstrip("/")
-    return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
-
-
 def _name(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
