@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.llm import bpe, exact_dedup, language_model, neighbours, packing, secret_scan, token_counts, toxicity, warc
+from encore.llm import (bpe, exact_dedup, language_model, near_duplicates, neighbours, packing,
+                        secret_scan, token_counts, toxicity, warc)
 from encore.sources.tables import read_table
 
 
@@ -52,3 +53,9 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability by language models of the training part."""
     return language_model.language_scores(read_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"),
+                                                 width=4, percent=85)
