@@ -49,6 +49,8 @@ def digest_state(arrivals: DataFrame, folder: str, state: str) -> DataFrame:
     for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
         session.conf.set(key, spark.conf.get(key))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Many small stores: without this each reserves megabytes of disk that it never fills.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     groups = (session.readStream.schema(arrivals.schema).parquet(folder).groupBy("digest")
               .agg(F.max(F.struct("n_chars", "minus_id", "_file", "_row")).alias("best"),
                    F.count(F.lit(1)).alias("group_size")))
