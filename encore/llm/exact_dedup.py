@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.texts import text_of
+from encore.llm.texts import broadcast_if_small, text_of
 from encore.session import scratch_folder
-from encore.sources.tables import with_stored_order
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BLANKS = (" ", "\t", "\n", "\x0b", "\x0c", "\r")
@@ -33,9 +33,17 @@ def without_blanks(text: Column) -> Column:
     return text
 
 
-def located(docs: DataFrame) -> DataFrame:
-    """``docs`` with the locator of each row: ``_file`` (a hash of its path) and ``_row``."""
-    return with_stored_order(docs).withColumn("_file", F.xxhash64("_file"))
+def located(docs: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """``docs`` as read from files, and columns that locate each row: a hash of the path of its
+    file, and its position in the file.  Rows that come from elsewhere are stored first."""
+    try:
+        place = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        path = scratch_folder(docs.sparkSession, "documents")
+        docs.write.parquet(path)
+        docs = docs.sparkSession.read.parquet(path)
+        place = docs.metadataColumn("_metadata")
+    return docs, F.xxhash64(place["file_path"]).alias("_file"), place["row_index"].alias("_row")
 
 
 def digest_state(arrivals: DataFrame, folder: str, state: str) -> DataFrame:
@@ -72,15 +80,17 @@ def best_of(rows: DataFrame, *keys: str) -> DataFrame:
 
 def group_copies(docs: DataFrame, digest: Callable[[Column], Column] = lambda t: F.sha2(t, 256)
                  ) -> DataFrame:
-    """For each row of ``docs`` (read from files) the row of its group of equal texts that stays.
+    """For each row of ``docs`` the row of its group of equal texts that stays.
 
     Returns _file, _row, doc_id, digest, keep_id, group_size and kept, one row for each input
     row.  The longest text stays, in code points and with its blanks; then the smallest doc_id,
-    NULL last; then, of rows that repeat an id, one.  NULL counts as the empty text.
+    NULL last; then, of rows that repeat an id, one.  NULL counts as the empty text.  Only the
+    columns doc_id and text are read.
     """
     spark = docs.sparkSession
     work = scratch_folder(spark, "copies")
-    texts = located(docs).select("doc_id", text_of(docs).alias("text"), "_file", "_row")
+    docs, file, row = located(docs)
+    texts = docs.select(docs["doc_id"], text_of(docs).alias("text"), file, row)
     (texts.select("doc_id", (-F.col("doc_id")).alias("minus_id"), "_file", "_row",
                   F.char_length("text").alias("n_chars"),
                   digest(without_blanks(F.col("text"))).alias("digest"))
@@ -93,9 +103,8 @@ def group_copies(docs: DataFrame, digest: Callable[[Column], Column] = lambda t:
     # Full texts are compared only where a digest repeats.
     hits = groups.where(F.col("group_size") > 1)
     places = hits.select("_file", "_row", "digest", "best", "n_chars", "minus_id", "doc_id")
-    if hits.count() <= BROADCAST_ROWS:
-        places = F.broadcast(places)
-    contents = (texts.select("_file", "_row", "text").join(places, ["_file", "_row"])
+    contents = (texts.select("_file", "_row", "text")
+                .join(broadcast_if_small(places, BROADCAST_ROWS), ["_file", "_row"])
                 .withColumn("text", without_blanks(F.col("text"))))
     stays = (F.col("_file") == F.col("best._file")) & (F.col("_row") == F.col("best._row"))
     first = contents.where(stays).select("digest", F.col("text").alias("first_text"))
@@ -115,9 +124,13 @@ def group_copies(docs: DataFrame, digest: Callable[[Column], Column] = lambda t:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (read from files) that stay, with their columns unchanged."""
-    dropped = group_copies(docs).where(~F.col("kept")).select("_file", "_row")
-    return located(docs).join(dropped, ["_file", "_row"], "left_anti").select(docs.columns)
+    """The rows of ``docs`` that stay, with their columns unchanged."""
+    docs, file, row = located(docs)
+    path = scratch_folder(docs.sparkSession, "dropped-copies")
+    group_copies(docs).where(~F.col("kept")).select("_file", "_row").write.parquet(path)
+    dropped = broadcast_if_small(docs.sparkSession.read.parquet(path), BROADCAST_ROWS)
+    return (docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"), file, row)
+            .join(dropped, ["_file", "_row"], "left_anti").select("document.*"))
 
 
 def copy_report(docs: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.texts import WordHasher, mix, slices, text_of
+from encore.llm.texts import WordHasher, broadcast_if_small, mix, slices, text_of
 from encore.operators.graph import connected_components
 from encore.session import scratch_folder
 
@@ -182,9 +182,8 @@ def profiles(rows: DataFrame, common: np.ndarray, small: int, width: int,
 
 def exactly_similar(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of ids whose texts really are similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = broadcast_if_small(
+        pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), BROADCAST_IDS)
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
@@ -296,3 +295,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.coalesce("component", "id")).otherwise(F.col("id"))
         .alias("component_id"))
+
+
+def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with only the document of least doc_id from each group of similar ones, columns
+    unchanged.  Rows without an id all stay."""
+    path = scratch_folder(docs.sparkSession, "dropped-similar")
+    (near_duplicate_groups(docs, width, percent)
+     .where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+     .write.parquet(path))
+    dropped = broadcast_if_small(docs.sparkSession.read.parquet(path), BROADCAST_IDS)
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")

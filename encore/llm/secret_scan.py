@@ -128,38 +128,47 @@ def is_signed_token(text: str) -> bool:
     return isinstance(head, dict) and isinstance(head.get("alg"), str) and isinstance(claims, dict)
 
 
-def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 redact: str | None = None) -> DataFrame:
-    """One row (id, spans[, redacted]) for each row of ``docs``.
-
-    ``spans`` lists kind, start and end (exclusive) in code points by start.  With ``redact``
-    the column ``redacted`` holds the text with every span, overlapping ones as one, replaced
-    by that string.  NULL and empty texts have no spans; a NULL text stays NULL when redacted.
-    Rows with equal or NULL ids stay separate; other columns are not read.
+def find_secrets(docs: DataFrame, id_column: str = "doc_id",
+                 text_column: str = "text") -> DataFrame:
+    """One row (id, spans) for each row of ``docs``.
+
+    ``spans`` lists kind, start and end (exclusive) in code points by start.  NULL and empty
+    texts have none.  Rows with equal or NULL ids stay separate; other columns are not read.
     """
-    rows = docs.select(docs[id_column].alias("id"), text_of(docs, text_column).alias("text"),
-                       docs[text_column].isNull().alias("missing"))
+    rows = docs.select(docs[id_column].alias("id"), text_of(docs, text_column).alias("text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = SecretFinder()
         kinds = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
         for batch in batches:
             for part, texts in slices(batch):
-                spans = [find(t) for t in texts]
-                columns = [part.column(0), pa.array(
-                    [[dict(zip(("kind", "start", "end"), s)) for s in x] for x in spans],
-                    pa.list_(kinds))]
-                if redact is not None:
-                    columns.append(pa.array(
-                        [None if missing else replaced(t, s, redact) for t, s, missing
-                         in zip(texts, spans, part.column(2).to_pylist())], pa.string()))
+                spans = [[dict(zip(("kind", "start", "end"), s)) for s in find(t)] for t in texts]
                 yield pa.RecordBatch.from_arrays(
-                    columns, ["id", "spans", "redacted"][:len(columns)])
+                    [part.column(0), pa.array(spans, pa.list_(kinds))], ["id", "spans"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    extra = ", redacted string" if redact is not None else ""
-    return (rows.mapInArrow(scan, f"id {kind}, spans {SPANS}{extra}")
-            .withColumnRenamed("id", id_column))
+    return rows.mapInArrow(scan, f"id {kind}, spans {SPANS}").withColumnRenamed("id", id_column)
+
+
+def redact_secrets(docs: DataFrame, by: str = "[REDACTED]") -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced, and ``n_chars``, where there is such a
+    column, set anew; other columns and NULL texts stay as they are."""
+    column = docs.columns.index("text")
+
+    def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = SecretFinder()
+        for batch in batches:
+            texts = [None if t is None else replaced(t, find(t), by)
+                     for t in batch.column(column).to_pylist()]
+            yield batch.set_column(column, batch.schema.field(column),
+                                   pa.array(texts, batch.schema.field(column).type))
+
+    redacted = docs.mapInArrow(redact, docs.schema)
+    if "n_chars" not in docs.columns:
+        return redacted
+    kind = docs.schema["n_chars"].dataType
+    return redacted.withColumn("n_chars", F.coalesce(
+        F.char_length("text").cast(kind), F.col("n_chars")))
 
 
 def replaced(text: str, spans: list[tuple[str, int, int]], by: str) -> str:

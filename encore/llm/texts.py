@@ -22,6 +22,12 @@ def text_of(df: DataFrame, column: str = "text") -> Column:
     return F.coalesce(df[column].cast("string"), F.lit(""))
 
 
+def broadcast_if_small(stored: DataFrame, most_rows: int) -> DataFrame:
+    """A stored table, marked for broadcast if it has at most ``most_rows`` rows; a larger one
+    is left to a shuffled join."""
+    return F.broadcast(stored) if stored.limit(most_rows + 1).count() <= most_rows else stored
+
+
 def storage(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path within it."""
     if uri.startswith("file:"):

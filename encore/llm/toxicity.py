@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,8 @@ PATTERNS = {
 SAMPLE_PER_CLASS = 6_000
 MARKERS = 60
 FEATURES = 4_096
+# Least log-likelihood ratio of a feature: chance alone reaches it for about one in 2,000.
+EVIDENCE = 7.5
 
 _WORDS = re.compile(r"[^\W\d_]{3,}")
 
@@ -127,9 +130,15 @@ def marked_features(sample: DataFrame, totals: dict[int, int]) -> list[str]:
     share = {y: F.sum(F.when(F.col("label") == y, F.col("n")).otherwise(0)) for y in (0, 1)}
     counted = (sample.mapInArrow(count, "feature string, label int, n bigint")
                .groupBy("feature").agg(share[0].alias("clean"), share[1].alias("toxic")))
-    ratio = (F.col("toxic") / totals[1]) / ((F.col("clean") + 0.5) / totals[0])
-    return [r["feature"] for r in counted.where((F.col("toxic") >= 2) & (ratio > 2))
-            .orderBy(F.desc(F.col("toxic") * F.log(ratio)), "feature").limit(FEATURES).collect()]
+    # Likelihood ratio of the feature's own share of toxic texts against the share overall.
+    toxic, clean = F.col("toxic"), F.col("clean")
+    share = totals[1] / (totals[0] + totals[1])
+    evidence = (toxic * F.log(toxic / (toxic + clean) / share)
+                + F.when(clean > 0, clean * F.log(clean / (toxic + clean) / (1 - share)))
+                .otherwise(0))
+    return [r["feature"] for r in counted.where(
+        (toxic > 0) & (toxic / (toxic + clean) > share) & (evidence > EVIDENCE))
+            .orderBy(F.desc(evidence), "feature").limit(FEATURES).collect()]
 
 
 def train(texts: DataFrame, labels: DataFrame, label_column: str = "toxic") -> dict[str, float]:
@@ -181,6 +190,13 @@ def train(texts: DataFrame, labels: DataFrame, label_column: str = "toxic") -> d
     return dict(zip([*marked, ""], coefficients.tolist()))
 
 
+def scores(texts: list[str], model: dict[str, float]) -> np.ndarray:
+    """Probability that each text is toxic."""
+    sums = [model[""] + math.fsum(map(model.__getitem__, features(t) & model.keys()))
+            for t in texts]
+    return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+
+
 def score_texts(docs: DataFrame, model: dict[str, float], id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """One row (id, score from 0 to 1) for each row of ``docs``.
@@ -191,20 +207,30 @@ def score_texts(docs: DataFrame, model: dict[str, float], id_column: str = "doc_
     rows = docs.select(docs[id_column].alias("id"), text_of(docs, text_column).alias("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        constant, known = model[""], model.keys()
         for batch in batches:
             for part, texts in slices(batch):
-                sums = [constant + math.fsum(map(model.__getitem__, features(t) & known))
-                        for t in texts]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))],
-                    ["id", "score"])
+                    [part.column(0), pa.array(scores(texts, model))], ["id", "score"])
 
     kind = rows.schema["id"].dataType.simpleString()
     return (rows.mapInArrow(score, f"id {kind}, score double")
             .withColumnRenamed("id", id_column))
 
 
+def drop_toxic(docs: DataFrame, model: dict[str, float], threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with their columns unchanged."""
+    column = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.compute.fill_null(batch.column(column), "")
+            whole = pa.RecordBatch.from_arrays([texts], ["text"])
+            clean = [score < threshold for _, part in slices(whole) for score in scores(part, model)]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def is_held_out(doc_id: str = "doc_id", folds: int = 4, fold: int = 2) -> F.Column:
     """Whether a document is kept from training, by the checksum of its id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
