@@ -33,11 +33,12 @@ from encore.session import scratch_folder
 # Shingles whose frequency the order respects: the most frequent ones, 2 MB as a table.  Any
 # common order finds all pairs; this one keeps the lists short.
 COMMON = 1 << 18
-_TALLIED = 4_000_000
+_TALLIED = 2_000_000
 # Scanning a member of a list, in units of shuffling a row.
 SCAN_COST = 0.02
 # Most texts picked by a broadcast of their ids; more are picked by a shuffled join.
 BROADCAST_IDS = 1_000_000
+# Least length of a sketch in 64-bit words; larger sets have about a bit for two shingles.
 SKETCH_WORDS = 16
 
 
@@ -146,9 +147,11 @@ class Profiler:
 
     @staticmethod
     def sketch(shingles: np.ndarray) -> np.ndarray:
-        """One bit for each of 1024 classes of shingles: whether the set has an odd number."""
-        bits = 64 * SKETCH_WORDS
-        odd = np.bincount(((shingles >> np.uint64(20)) % np.uint64(bits)).astype(int),
+        """For each of many classes of shingles, whether the set has an odd number: as many as
+        a power of two that follows the set's size, so that the halves of a sketch laid over
+        each other are the next shorter one."""
+        bits = max(64 * SKETCH_WORDS, 1 << (len(shingles) // 2).bit_length())
+        odd = np.bincount(((shingles >> np.uint64(20)) & np.uint64(bits - 1)).astype(int),
                           minlength=bits) & 1
         return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -167,13 +170,13 @@ def profiles(rows: DataFrame, common: np.ndarray, small: int, width: int,
                 sets = shingler(texts)
                 filed = [profiler.signatures(s) for s in sets]
                 ends = np.cumsum([0, *map(len, filed)]).astype(np.int32)
-                sketches = np.concatenate([profiler.sketch(s) for s in sets])
+                sketches = [profiler.sketch(s) for s in sets]
+                bounds = np.cumsum([0, *map(len, sketches)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxh3_128_hexdigest(s.tobytes()) for s in sets]),
                     pa.ListArray.from_arrays(pa.array(ends), np.concatenate(filed).view(np.int64)),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH_WORDS), sketches)],
+                    pa.ListArray.from_arrays(pa.array(bounds), np.concatenate(sketches))],
                     ["id", "size", "mark", "signatures", "sketch"])
 
     return rows.mapInArrow(describe, "id bigint, size bigint, mark string, "
@@ -189,29 +192,34 @@ def exactly_similar(pairs: DataFrame, rows: DataFrame, width: int, percent: int)
         shingler = Shingler(width)
         for batch in batches:
             for part, texts in slices(batch):
+                found = shingler(texts)
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([s.tobytes() for s in shingler(texts)])],
-                    ["id", "shingles"])
+                    [part.column(0), pa.ListArray.from_arrays(
+                        pa.array(ends), np.concatenate(found).view(np.int64))], ["id", "shingles"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    sets = rows.select("id", "text").join(wanted, "id").mapInArrow(to_sets, "id bigint, shingles binary")
+    sets = rows.select("id", "text").join(wanted, "id").mapInArrow(
+        to_sets, "id bigint, shingles array<bigint>")
     one, other = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
-    return (pairs.join(one, "a").join(other, "b").select("a", "b", "of_a", "of_b")
-            .mapInArrow(compare, "a bigint, b bigint"))
+    both = F.size(F.array_intersect("of_a", "of_b"))
+    return (pairs.join(one, "a").join(other, "b")
+            .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both))
+            .select("a", "b"))
+
+
+def folded(sketch: str, words: F.Column) -> F.Column:
+    """A sketch, or its halves laid over each other if it has more than ``words``."""
+    return F.when(F.size(sketch) > words, F.zip_with(
+        F.slice(sketch, 1, words), F.slice(sketch, words + 1, words),
+        lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(sketch))
 
 
 def differing_bits(a: str, b: str) -> F.Column:
-    """Number of bits in which two sketches differ."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                       lambda total, n: total + n)
+    """Number of bits in which two sketches differ.  Similar sets have sketches of the same
+    length or of half or double."""
+    pairs = F.zip_with(folded(a, F.size(b)), folded(b, F.size(a)),
+                       lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(pairs, F.lit(0), lambda total, n: total + n)
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -265,8 +273,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     groups = stored(connected_components(first_links, "a", "b"), "first-groups")
 
     # Lists whose members still belong to several groups: compare across groups only.
-    fold = lambda i: F.aggregate(F.slice("sketch", 4 * i + 1, 4), F.lit(0).cast("bigint"),
-                                 lambda x, y: x.bitwiseXOR(y)).alias(f"s{i}")
+    # Their sketches are folded to 256 bits, which tell smaller sets apart at once.
+    fold = lambda i: F.aggregate(
+        F.filter("sketch", lambda _, at: at % 4 == i), F.lit(0).cast("bigint"),
+        lambda x, y: x.bitwiseXOR(y)).alias(f"s{i}")
     grouped = (nodes.select("node", "size", *(fold(i) for i in range(4)))
                .join(groups.select(F.col("id").alias("node"), "component"), "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
