@@ -54,7 +54,12 @@ def coerce(sub: Column, data_type: T.DataType, kind: Column | None = None,
     if isinstance(data_type, (T.IntegerType, T.LongType)):
         name = "int" if isinstance(data_type, T.IntegerType) else "bigint"
         integral = F.regexp_replace(as_text, r"\.0+$", "")
-        from_number = F.when(as_text.rlike(_INTEGRAL_NUMBER), integral.try_cast(name))
+        # Other notations, such as 1.5e12: exact as a decimal, without a fraction.
+        exact = as_text.try_cast("decimal(38,9)")
+        scientific = F.when((exact % 1 == 0) & (exact.cast("double") == as_text.try_cast("double")),
+                            exact.try_cast(name))
+        from_number = F.when(as_text.rlike(_INTEGRAL_NUMBER), integral.try_cast(name)).otherwise(
+            scientific)
         from_text = F.when(as_text.rlike(_DIGITS), as_text.try_cast(name))
         value = (F.when(_numeric(kind), from_number)
                  .when(kind == "STRING", from_text))

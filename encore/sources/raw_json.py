@@ -64,14 +64,24 @@ def unparsable_reason(text):
 UNPARSED = "unparsed"
 
 
-def single_json_value(text: Column) -> Column:
-    """The parsed value when ``text`` is exactly one JSON value, else NULL.
+# Closes the array that a text is read into; no text ends with it by chance.
+_END = "end-of-the-only-value"
 
-    ``try_parse_json`` stops after the first value, so the text is also read
-    as the body of a JSON array, which must then hold exactly one element.
+
+def with_single_value(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``: the parsed value when ``text`` is exactly one JSON value, else NULL.
+
+    The parser stops after the first value, whatever follows.  So the text is parsed once as
+    the first element of an array that a marker closes, and the marker must come second.  Of
+    a key that an object repeats, the last value counts; Spark reads that choice from the
+    session when the plan runs, so it is left on.
     """
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(one, F.try_parse_json(text))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    df = df.withColumn("_array", F.try_parse_json(
+        F.concat(F.lit("["), F.col(text), F.lit(f',"{_END}"]'))))
+    second = F.try_variant_get("_array", "$[1]", "string")
+    return df.withColumn(name, F.when(second == _END, F.try_variant_get(
+        F.col("_array"), "$[0]", "variant"))).drop("_array")
 
 
 def _classify(text: Column, parsed: Column, bad_type: Column, too_long: Column) -> Column:
@@ -84,6 +94,11 @@ def _classify(text: Column, parsed: Column, bad_type: Column, too_long: Column)
             .otherwise(F.lit(GOOD)))
 
 
+def _if_bad(text: str, outcome: Column) -> Column:
+    """The text of a bad input; good ones needn't be stored a second time."""
+    return F.when(~outcome.isin(GOOD, EMPTY), F.col(text)).alias(text)
+
+
 def with_reasons(parsed: DataFrame, text_col: str) -> DataFrame:
     """Replace the ``unparsed`` outcome by ``multiple_values`` or ``not_json``.
 
@@ -163,13 +178,13 @@ def parse_event_lines(lines: DataFrame, json_paths: Sequence[str],
                       max_bytes: dict[str, int] | None = None) -> DataFrame:
     """Parse (path, line_no, text) rows through ``json_paths``.
 
-    Returns path, line_no, text, outcome (good, empty, unparsed or a bad
-    reason) and the staging columns (NULL unless good).
+    Returns path, line_no, text (NULL unless the line is bad), outcome (good,
+    empty, unparsed or a bad reason) and the staging columns (NULL unless good).
     """
     paths = check_path_list(json_paths, schema)
     widths = STAGING_EVENTS.max_bytes if max_bytes is None else max_bytes
     keep = ["path", "line_no", "text"]
-    parsed = lines.select(*keep, single_json_value(F.col("text")).alias("_v"))
+    parsed = with_single_value(lines.select(*keep), "text", "_v")
     sources = [(f.name, path, f.dataType) for path, f in zip(paths, schema.fields)]
     typed = _typed_columns(parsed, keep, sources)
     too_long = F.lit(False)
@@ -177,7 +192,7 @@ def parse_event_lines(lines: DataFrame, json_paths: Sequence[str],
         too_long = too_long | F.coalesce(F.octet_length(F.col(name)) > width, F.lit(False))
     outcome = _classify(F.col("text"), F.col("_v"), F.col("_bad_type"), too_long)
     good = outcome == GOOD
-    return typed.select(*keep, outcome.alias("outcome"),
+    return typed.select("path", "line_no", _if_bad("text", outcome), outcome.alias("outcome"),
                         *[F.when(good, F.col(f.name)).alias(f.name) for f in schema.fields])
 
 
@@ -189,10 +204,11 @@ _COORDINATES = ("artist_latitude", "artist_longitude")
 def parse_song_files(files: DataFrame, schema: T.StructType = STG_SONGS) -> DataFrame:
     """Parse (path, body) rows: one JSON object per file, keys matched by name.
 
-    Returns path, body, outcome and the staging columns (NULL unless good).
+    Returns path, body (NULL unless the file is bad), outcome and the staging
+    columns (NULL unless good).
     """
     keep = ["path", "body"]
-    parsed = files.select(*keep, single_json_value(F.col("body")).alias("_v"))
+    parsed = with_single_value(files.select(*keep), "body", "_v")
 
     def exact_coordinates(name, sub, kind, value):
         if name in _COORDINATES:
@@ -203,7 +219,7 @@ def parse_song_files(files: DataFrame, schema: T.StructType = STG_SONGS) -> Data
     typed = _typed_columns(parsed, keep, sources, exact_coordinates)
     outcome = _classify(F.col("body"), F.col("_v"), F.col("_bad_type"), F.lit(False))
     good = outcome == GOOD
-    return typed.select(*keep, outcome.alias("outcome"),
+    return typed.select("path", _if_bad("body", outcome), outcome.alias("outcome"),
                         *[F.when(good, F.col(f.name)).alias(f.name) for f in schema.fields])
 
 

@@ -66,7 +66,13 @@ ODD_LINES = [
     ('{"ts": 1}{"ts": 2}', "multiple_values"),
     ('{"ts": 1} {"ts": 2}', "multiple_values"),
     ('{"ts": 1} trailing', "not_json"),
+    ('{"ts": 1}] trailing', "not_json"),
+    ('{"ts": 1}], [2', "not_json"),
     ('{"ts": ', "not_json"),
+    ('{"ts": 1.0E10, "registration": 1.540919166796E12, "x": 1, "x": {"y": 2}}', "good"),
+    ('{"ts": 1E-12}', "bad_type"),
+    ('{"ts": 1.5E0}', "bad_type"),
+    ('{"sessionId": 1E10}', "bad_type"),
     ("upstream timeout: 503", "not_json"),
     ('[{"ts": 1}]', "not_object"),
     ('{"sessionId": "abc"}', "bad_type"),
@@ -88,7 +94,10 @@ def test_each_reason(spark):
     parsed = raw_json.with_reasons(raw_json.parse_event_lines(lines, paths), "text")
     got = {r["line_no"]: r["outcome"] for r in parsed.collect()}
     assert got == {i + 1: expected for i, (_, expected) in enumerate(ODD_LINES)}
-    good = parsed.where("outcome = 'good'").first()
+    assert parsed.where("(text IS NULL) <> (outcome IN ('good', 'empty'))").count() == 0
+    large = parsed.where("ts = 10000000000").first()
+    assert large["registration"] == 1540919166796
+    good = parsed.where("outcome = 'good'").orderBy("line_no").first()
     assert (good["sessionId"], good["iteminSession"], good["registration"], good["length"]) == (
         12, 1, 1540000000000, 2.5)
 
