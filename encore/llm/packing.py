@@ -15,16 +15,18 @@ spread over tasks, and takes the place that the plan has for that number.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.llm.bpe import BYTE_BPE, Bpe, tokenizer_path
+from encore.llm.bpe import BYTE_BPE, BYTE_PATTERN, byte_letters, tokenizer_path
 from encore.llm.texts import slices, text_of
 from encore.session import scratch_folder
 
@@ -127,18 +129,32 @@ def places(plan: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int,
     return out
 
 
+def byte_encoding(path: str) -> tiktoken.Encoding:
+    """The encoding of a byte-level BPE tokenizer file, whose merges are numbered in order."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    byte = {letter: b for b, letter in enumerate(byte_letters())}
+    return tiktoken.Encoding(
+        path, pat_str=BYTE_PATTERN,
+        mergeable_ranks={bytes(map(byte.__getitem__, token)): i
+                         for token, i in spec["model"]["vocab"].items()},
+        special_tokens={x["content"]: x["id"] for x in spec["added_tokens"]})
+
+
 def tokenized_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer: str,
                      folder: str | None) -> DataFrame:
     """Token pieces of each document: (doc_id, piece, start, length, ids_crc32)."""
     rows = docs.select(docs["doc_id"].alias("id"), text_of(docs).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, end = Bpe(tokenizer_path(tokenizer, folder)), end_id.to_bytes(4, "little")
+        encoding = byte_encoding(tokenizer_path(tokenizer, folder))
+        end = end_id.to_bytes(4, "little")
         for batch in batches:
             for part, texts in slices(batch):
                 out = []
-                for row, ids in enumerate(bpe.encode(texts)):
-                    ids = memoryview(ids + end)
+                for row, text in enumerate(texts):
+                    ids = encoding.encode_to_numpy(text, allowed_special="all")
+                    ids = memoryview(ids.astype("<u4").tobytes() + end)
                     n = len(ids) // 4
                     bounds = [0, *range(n % capacity or capacity, n, capacity), n]
                     out += [(row, i, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
