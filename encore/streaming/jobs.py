@@ -16,12 +16,14 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from encore import schemas
 from encore.functions import time as tf
 from encore.operators import keys, relational, star
+from encore.session import materialize
 from encore.sources import raw_json
 from encore.streaming import sinks
 
 LATENESS = "1 hour"
 WINDOW = "5 minutes"
 SESSION_GAP_MS = 30 * 60 * 1000
+DAY_MS = 24 * 60 * 60 * 1000
 ID_STRIDE = 1 << 40
 
 
@@ -53,12 +55,11 @@ def stage_events(lines: DataFrame, json_paths: Sequence[str], staged: str, quara
     paths = raw_json.check_path_list(json_paths)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = raw_json.parse_event_lines(batch, paths).persist()
+        parsed = materialize(raw_json.parse_event_lines(batch, paths))
         result = raw_json.with_reasons(parsed, "text")
         sinks.write_batch(raw_json.good_rows(result, schemas.STG_EVENTS), staged, batch_id)
         sinks.write_batch(raw_json.bad_rows(result).select(
             "path", "line_no", F.col("outcome").alias("reason"), "text"), quarantine, batch_id)
-        parsed.unpersist()
 
     return _start(lines, checkpoint, "stage_events", write, **kw)
 
@@ -98,18 +99,34 @@ def plays_per_window(events: DataFrame, sink: str, checkpoint: str, **kw) -> Str
 
 def window_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Latest count per window over all committed micro-batches."""
-    rows = spark.read.parquet(sink)
+    rows = sinks.numbered_batches(spark, sink)
     latest = relational.latest_per_key(rows, "window_start", [sinks.BATCH_COL])
     return latest.select("window_start", "window_end", "plays")
 
 
 def dedupe_events(events: DataFrame, sink: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Drop repeated deliveries within one day of event time; NULL-ts rows pass through."""
-    timed = (events.where(F.col("ts").isNotNull()).withColumn("_et", event_time())
-             .withWatermark("_et", "1 day")
-             .dropDuplicatesWithinWatermark(list(schemas.STG_EVENTS.names)).drop("_et"))
-    untimed = events.where(F.col("ts").isNull())
-    return _start(timed.unionByName(untimed), checkpoint, "dedupe_events", sink=sink, **kw)
+    """Drop repeated deliveries within one day of event time; NULL-ts rows pass through.
+
+    Copies within a micro-batch collapse, and the rest is compared with what earlier batches
+    stored.  Copies have the same event time, so only stored rows of the day before the latest
+    event need to be read.  A row that arrives later than that is kept: it may be new, and it
+    is stored at most as often as it arrives.
+    """
+    columns = list(schemas.STG_EVENTS.names)
+
+    def fresh(batch: DataFrame, batch_id: int) -> DataFrame:
+        rows = batch.where(F.col("ts").isNotNull()).distinct()
+        stored = sinks.numbered_batches(batch.sparkSession, sink)
+        if stored is not None:
+            stored = stored.where(F.col(sinks.BATCH_COL) < batch_id)
+            latest = stored.agg(F.max("ts")).first()[0]
+            if latest is not None:
+                recent = stored.where(F.col("ts") >= latest - DAY_MS).select(columns).alias("old")
+                same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in columns]
+                rows = rows.alias("new").join(recent, same, "left_anti")
+        return rows.select(columns).unionByName(batch.where(F.col("ts").isNull()).select(columns))
+
+    return _start(events, checkpoint, "dedupe_events", sinks.batch_writer(sink, fresh), **kw)
 
 
 _SESSION_OUT = ("sessionId int, user_id string, events bigint, plays bigint, started_ms bigint, "
@@ -125,11 +142,15 @@ def _session_updater(play_page: str = relational.PLAY_PAGE, gap_ms: int = SESSIO
         import pandas
 
         (session,) = key
+
+        def summary(user, events, plays, first, last):
+            return pandas.DataFrame([{"sessionId": session, "user_id": user, "events": events,
+                                      "plays": plays, "started_ms": first, "ended_ms": last}])
+
         if state.hasTimedOut:
-            user, events, plays, first, last = state.get
+            held = state.get
             state.remove()
-            yield pandas.DataFrame([{"sessionId": session, "user_id": user, "events": events,
-                                     "plays": plays, "started_ms": first, "ended_ms": last}])
+            yield summary(*held)
             return
         watermark = state.getCurrentWatermarkMs()
         user, events, plays, first, last = state.get if state.exists else (None, 0, 0, None, None)
@@ -147,6 +168,12 @@ def _session_updater(play_page: str = relational.PLAY_PAGE, gap_ms: int = SESSIO
             last = hi if last is None else max(last, hi)
         if last is None:
             return
+        if last + gap_ms <= watermark:
+            # Only late rows came, for a session that has been idle long enough.
+            if state.exists:
+                state.remove()
+            yield summary(user, events, plays, first, last)
+            return
         state.update((user, events, plays, first, last))
         state.setTimeoutTimestamp(last + gap_ms)
 
@@ -188,32 +215,16 @@ def latest_user_rows(events: DataFrame) -> DataFrame:
     return relational.latest_per_key(rows, "user_id", USER_ORDER)
 
 
-def users_latest(events: DataFrame, versions: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Keep the one-row-per-listener table current: each micro-batch writes a new
-    version, the previous version merged with the batch's latest rows by user id."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if sinks.batch_written(spark, versions, batch_id):
-            return
-        merged = latest_user_rows(batch)
-        current = current_users(spark, versions)
-        if current is not None:
-            merged = relational.latest_per_key(current.unionByName(merged), "user_id", USER_ORDER)
-        sinks.write_batch(merged, versions, batch_id)
-
-    return _start(events, checkpoint, "users_latest", write, **kw)
-
-
-def current_users(spark: SparkSession, versions: str) -> DataFrame | None:
-    """The newest committed version of the users table (hidden ordering columns kept)."""
-    try:
-        stored = spark.read.parquet(versions)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    newest = stored.agg(F.max(sinks.BATCH_COL)).first()[0]
-    return stored.where(F.col(sinks.BATCH_COL) == newest).drop(sinks.BATCH_COL)
+def users_latest(events: DataFrame, sink: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Keep the one-row-per-listener table current: each micro-batch stores the latest rows of
+    the listeners it names, and ``current_users`` merges them, so no batch rewrites the others."""
+    return _start(events, checkpoint, "users_latest",
+                  sinks.batch_writer(sink, lambda batch, _: latest_user_rows(batch)), **kw)
+
+
+def current_users(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest row of each listener (hidden ordering columns kept)."""
+    return relational.latest_per_key(sinks.read_batches(spark, sink), "user_id", USER_ORDER)
 
 
 def users_view(rows: DataFrame) -> DataFrame:

@@ -1,36 +1,48 @@
 """Idempotent micro-batch sinks for ``foreachBatch``.
 
-Each micro-batch is written as its own ``batch_id`` partition.  A batch that
-is replayed after a restart finds its partition already committed and is
-skipped, so the sink is exactly-once together with the stream checkpoint.
+Each attempt to write a micro-batch goes to a folder of its own, and one small row, appended
+last, commits it.  A batch that was stopped halfway is written again from the start after a
+restart, and one that was committed is skipped, so together with the stream's checkpoint each
+row counts exactly once.  Readers see committed attempts only.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
+ATTEMPT_COL = "attempt"
 
 
-def batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        stored = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
+            return None
         raise
-    return stored.where(F.col(BATCH_COL) == batch_id).limit(1).count() > 0
+
+
+def batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether a micro-batch is committed."""
+    commits = _stored(spark, f"{path}/commits")
+    return commits is not None and not commits.where(F.col(BATCH_COL) == batch_id).isEmpty()
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one micro-batch as partition ``batch_id`` unless it is already there."""
-    if batch_written(df.sparkSession, path, batch_id):
+    """Store one micro-batch unless it is already committed."""
+    spark = df.sparkSession
+    if batch_written(spark, path, batch_id):
         return
-    (df.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("append")
-     .partitionBy(BATCH_COL).parquet(path))
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/rows/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={attempt}")
+    commit = spark.range(1).select(F.lit(batch_id).cast("bigint").alias(BATCH_COL),
+                                   F.lit(attempt).alias(ATTEMPT_COL))
+    commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
@@ -41,11 +53,21 @@ def batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | N
     return write
 
 
+def numbered_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """All committed rows with the number of their batch; None before the first commit."""
+    commits = _stored(spark, f"{path}/commits")
+    if commits is None:
+        return None
+    rows = spark.read.parquet(f"{path}/rows").withColumn(
+        BATCH_COL, F.col(BATCH_COL).cast("bigint"))
+    return rows.join(commits, [BATCH_COL, ATTEMPT_COL], "left_semi").drop(ATTEMPT_COL)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All committed batches, without the batch column."""
-    try:
-        return spark.read.parquet(path).drop(BATCH_COL)
-    except Exception as err:
-        if schema and ("PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err)):
-            return spark.createDataFrame([], schema)
-        raise
+    """All committed rows, without the batch column; none, with ``schema``, before the first."""
+    rows = numbered_batches(spark, path)
+    if rows is not None:
+        return rows.drop(BATCH_COL)
+    if schema is None:
+        raise FileNotFoundError(f"no batch is committed in {path}")
+    return spark.createDataFrame([], schema)

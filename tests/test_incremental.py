@@ -46,6 +46,20 @@ def test_append_batch_continues_ids_once(spark, small, scratch):
     assert warehouse.read("songplays").count() == stored.count() + len(rows)
 
 
+def test_append_finishes_a_half_written_batch(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    rows = spark.range(100, 110).withColumnRenamed("id", "v")
+    merge.append_with_ids(warehouse, "t", spark.range(5).withColumnRenamed("id", "v"), "k", "a")
+    whole = Warehouse(spark, os.path.join(scratch, "whole"))
+    merge.append_with_ids(whole, "t", spark.range(5).withColumnRenamed("id", "v"), "k", "a")
+    expected = rows_of(merge.append_with_ids(whole, "t", rows, "k", "b"))
+    # What a run leaves that stops after some of its files.
+    part = spark.createDataFrame(expected[2:5], "k bigint, v bigint")
+    warehouse.append(part.withColumn(merge.BATCH_COL, F.lit("b")), "t", [merge.BATCH_COL])
+    got = rows_of(merge.append_with_ids(warehouse, "t", rows, "k", "b"))
+    assert sorted(got) == sorted(expected) and len(got) == 10
+
+
 def test_upsert_users_equals_latest_over_both_inputs(spark, small, scratch):
     merged = incremental.upsert_users_latest(spark, small)
     both = read_table(spark, small, "listen_events").unionByName(
