@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore import schemas
 from encore.functions import time as tf
@@ -43,17 +44,6 @@ class LoadResult:
     bad_inputs: int
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Spread a small, single-file input over the cluster's cores before parsing.
-
-    Large inputs arrive as many file splits already and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_once(spark: SparkSession, parsed: DataFrame, name: str) -> DataFrame:
     """Store a parse result in the shared scratch folder and read it back.
 
@@ -111,13 +101,13 @@ def load_events(warehouse: Warehouse, lines: DataFrame, json_paths: Sequence[str
     and staging is left unchanged.
     """
     paths = raw_json.check_path_list(json_paths)
-    parsed = raw_json.parse_event_lines(_spread(lines), paths)
+    parsed = raw_json.parse_event_lines(lines, paths)
     return _stage(warehouse, parsed, schemas.STAGING_EVENTS, "text", max_errors, "line_no")
 
 
 def load_songs(warehouse: Warehouse, files: DataFrame, max_errors: int | None = 0) -> LoadResult:
     """Append the good files of (path, body) to ``stg_songs``; see ``load_events``."""
-    parsed = raw_json.parse_song_files(_spread(files))
+    parsed = raw_json.parse_song_files(files)
     return _stage(warehouse, parsed, schemas.STAGING_SONGS, "body", max_errors, None)
 
 
@@ -174,42 +164,45 @@ def stage_sources(warehouse: Warehouse, lines: DataFrame, json_paths: Sequence[s
             load_songs(warehouse, files, max_errors)]
 
 
-def _store(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, quarantine: bool,
-           buckets: int | None = None) -> int:
-    """Check, lay out and append one star table; returns the rows written.
+def _store(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, quarantine: bool) -> int:
+    """Check, lay out and append one star table; returns the rows written.  Errors name it.
 
     Rows breaking NOT NULL or a byte width are quarantined (or fail the write
     inside the write job when ``quarantine`` is False).
     """
-    stored = conform(rows, spec.schema)
-    if quarantine:
-        # Materialised once: both the accepted and the quarantined rows read it.
-        stored = materialize(stored)
-        ok, rejected = checks.split_violations(stored, spec)
-        warehouse.append_partition(rejected.select(
-            F.lit(spec.name).alias("table_name"), F.lit(None).cast("string").alias("path"),
-            F.lit(None).cast("int").alias("line_no"), "reason",
-            F.to_json(F.struct(*[F.col(c) for c in spec.schema.names])).alias("text")),
-            QUARANTINE, "table_name", spec.name)
-    else:
-        ok = checks.enforce(stored, spec)
     try:
-        warehouse.append(layout.lay_out(ok, spec, buckets), spec.name)
+        stored = conform(rows, spec.schema)
+        if quarantine:
+            # Materialised once: both the accepted and the quarantined rows read it.
+            stored = materialize(stored)
+            ok, rejected = checks.split_violations(stored, spec)
+            warehouse.append_partition(rejected.select(
+                F.lit(spec.name).alias("table_name"), F.lit(None).cast("string").alias("path"),
+                F.lit(None).cast("int").alias("line_no"), "reason",
+                F.to_json(F.struct(*[F.col(c) for c in spec.schema.names])).alias("text")),
+                QUARANTINE, "table_name", spec.name)
+        else:
+            ok = checks.enforce(stored, spec)
+        warehouse.append(layout.lay_out(ok, spec), spec.name)
+        return warehouse.count(spec.name)
     except Exception as err:
         raise RuntimeError(f"write of table {spec.name} failed: {err}") from err
-    return warehouse.count(spec.name)
 
 
 def build_star(warehouse: Warehouse, quarantine: bool = True,
-               files: int | None = None) -> list[tuple[str, int]]:
+               written: list[str] | None = None) -> list[tuple[str, int]]:
     """Build event_times, then times, users, songs, artists and songplays from staging.
 
+    The names of tables go into ``written`` as they are finished, whatever becomes of the rest.
+
     ``event_times`` is created as a new table and fails if it exists, so a
     second build without a reset stops before touching the star.
     """
     events = warehouse.read(schemas.STAGING_EVENTS.name, schemas.STG_EVENTS)
     catalog = warehouse.read(schemas.STAGING_SONGS.name, schemas.STG_SONGS)
+    written = [] if written is None else written
     warehouse.create_as(star.event_times(events), schemas.EVENT_TIMES_TABLE.name)
+    written.append(schemas.EVENT_TIMES_TABLE.name)
     times = warehouse.read(schemas.EVENT_TIMES_TABLE.name, schemas.EVENT_TIMES)
 
     report = [(schemas.EVENT_TIMES_TABLE.name, warehouse.count(schemas.EVENT_TIMES_TABLE.name))]
@@ -228,8 +221,11 @@ def build_star(warehouse: Warehouse, quarantine: bool = True,
     # The five tables read only staging, never each other, so their jobs are
     # submitted together and share the cluster; failures surface in table order.
     with ThreadPoolExecutor(max_workers=len(builds)) as pool:
-        futures = [(spec.name, pool.submit(_store, warehouse, spec, rows, quarantine, files))
+        futures = [(spec.name, pool.submit(_store, warehouse, spec, rows, quarantine))
                    for spec, rows in builds]
+        for name, future in futures:
+            if future.exception() is None:
+                written.append(name)
         for name, future in futures:
             report.append((name, future.result()))
     return report
@@ -259,7 +255,7 @@ def full_refresh(warehouse: Warehouse, lines: DataFrame, json_paths: Sequence[st
         load_songs(warehouse, files, max_errors)
         completed.append(step)
         step = "star"
-        completed += [name for name, _ in build_star(warehouse)]
+        build_star(warehouse, written=completed)
     except Exception as err:
         _record_status(warehouse, [(n, "ok" if n in completed else "failed", 0) for n in names])
         raise RuntimeError(f"full refresh failed at {step}: {err}") from err
@@ -274,42 +270,49 @@ def _record_status(warehouse: Warehouse, status: Sequence[tuple[str, str, int]])
 
 
 SOURCE_FILE = "_source_file"
+SOURCE_LINE = "_source_line"
+
+
+_STAGED_FROM = T.StructType([*schemas.STG_EVENTS.fields, T.StructField(SOURCE_FILE, T.StringType()),
+                             T.StructField(SOURCE_LINE, T.IntegerType())])
+
+
+def _missing_lines(rows: DataFrame, stored: DataFrame, path: str, line: str) -> DataFrame:
+    """``rows`` (path, line_no, ...) whose line ``stored`` doesn't hold yet."""
+    held = stored.select(F.col(path).alias("path"), F.col(line).alias("line_no"))
+    return rows.join(held, ["path", "line_no"], "left_anti")
 
 
 def ingest_new_files(warehouse: Warehouse, lines: DataFrame, json_paths: Sequence[str],
                      ledger: str, already: Sequence[str] = ()) -> DataFrame:
     """Stage only the log files not ingested before, and record them in ``ledger``.
 
-    A file counts as ingested when the ledger lists it, when ``already`` names
-    it, or when staged rows carry its path (hidden ``_source_file`` column,
-    which staging readers do not select).  Rows are appended before the ledger,
-    so a stop between the two is repaired by the next run from the staged
-    rows: each file is staged exactly once.  Returns (path, lines_staged,
-    lines_bad) per newly ingested file.
+    A file counts as ingested when the ledger lists it or ``already`` names it; the ledger is
+    written last.  Staged and quarantined rows carry the file and line they come from, so
+    after a stop at any point the next run adds just the lines that are missing: each line is
+    staged or quarantined exactly once.  Returns (path, lines_staged, lines_bad) per newly
+    ingested file.
     """
     spark = warehouse.spark
     stg = schemas.STAGING_EVENTS.name
     done = spark.createDataFrame([(p,) for p in already], "path string")
     if warehouse.exists(ledger):
         done = done.unionByName(warehouse.read(ledger).select("path"))
-    staged = warehouse.read(stg)
-    if SOURCE_FILE in staged.columns:
-        done = done.unionByName(staged.select(F.col(SOURCE_FILE).alias("path")))
     new_lines = lines.join(done.distinct(), "path", "left_anti")
     paths = raw_json.check_path_list(json_paths)
-    result = parse_once(spark, raw_json.parse_event_lines(_spread(new_lines), paths), stg)
-    good = result.where(F.col("outcome") == raw_json.GOOD).select(
-        *schemas.STG_EVENTS.names, F.col("path").alias(SOURCE_FILE))
-    warehouse.append(good, stg)
-    quarantine_rows(warehouse, result, stg, "text", "line_no")
-    report = result.where(F.col("outcome") != raw_json.EMPTY).groupBy("path").agg(
+    result = parse_once(spark, raw_json.parse_event_lines(new_lines, paths), stg)
+    good = _missing_lines(result.where(F.col("outcome") == raw_json.GOOD),
+                          warehouse.read(stg, _STAGED_FROM), SOURCE_FILE, SOURCE_LINE)
+    warehouse.append(good.select(*schemas.STG_EVENTS.names, F.col("path").alias(SOURCE_FILE),
+                                 F.col("line_no").alias(SOURCE_LINE)), stg)
+    known = warehouse.read(QUARANTINE).where(F.col("table_name") == stg)
+    quarantine_rows(warehouse, _missing_lines(result, known, "path", "line_no"), stg, "text",
+                    "line_no")
+    report = result.groupBy("path").agg(
         F.count_if(F.col("outcome") == raw_json.GOOD).alias("lines_staged"),
-        F.count_if(F.col("outcome") != raw_json.GOOD).alias("lines_bad"))
-    everything = new_lines.select("path").distinct().join(report, "path", "left").select(
-        "path", F.coalesce("lines_staged", F.lit(0)).cast("bigint").alias("lines_staged"),
-        F.coalesce("lines_bad", F.lit(0)).cast("bigint").alias("lines_bad"))
-    warehouse.append(everything, ledger)
-    return warehouse.read(ledger).join(everything.select("path"), "path", "left_semi")
+        F.count_if(~F.col("outcome").isin(raw_json.GOOD, raw_json.EMPTY)).alias("lines_bad"))
+    warehouse.append(report, ledger)
+    return warehouse.read(ledger).join(report.select("path"), "path", "left_semi")
 
 
 def table_counts(warehouse: Warehouse, names: Sequence[str] | None = None) -> DataFrame:

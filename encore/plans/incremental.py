@@ -19,7 +19,8 @@ USERS_LATEST = "users_latest"
 SONGS_LATEST = "songs_latest"
 TIMES = "times"
 LEDGER = "ingested_files"
-DEFAULT_FILES = 8
+# Rows of a rewritten fact file: some hundred megabytes.
+ROWS_PER_FILE = 5_000_000
 
 
 def _batch(warehouse: Warehouse, spark: SparkSession, folder: str) -> DataFrame:
@@ -120,13 +121,15 @@ def export_star_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     return reports[0].unionByName(reports[1])
 
 
-def rewrite_fact_layout(spark: SparkSession, folder: str, files: int = DEFAULT_FILES) -> DataFrame:
-    """Rewrite the stored fact into ``files`` near-equal files sorted by start_time."""
+def rewrite_fact_layout(spark: SparkSession, folder: str, files: int | None = None) -> DataFrame:
+    """Rewrite the stored fact into ``files`` near-equal files sorted by start_time; by default
+    as many as its rows fill."""
     events = read_table(spark, folder, "listen_events")
     catalog = read_table(spark, folder, "song_catalog")
     warehouse = new_warehouse(spark)
     warehouse.replace(star.songplays(events, catalog), FACT)
     stored = warehouse.read(FACT)
+    files = files or max(1, -(-stored.count() // ROWS_PER_FILE))
     warehouse.replace(layout.exact_even_files(stored, files, "start_time"), FACT)
     return warehouse.read(FACT)
 

@@ -121,34 +121,31 @@ def verify_load(spark: SparkSession, folder: str) -> DataFrame:
     return loading.table_counts(warehouse)
 
 
-def _star_candidates(spark: SparkSession, folder: str):
-    events = read_table(spark, folder, "listen_events")
-    catalog = read_table(spark, folder, "song_catalog")
-    times = star.event_times(events)
-    return events, catalog, {
-        "users": star.users_candidates(events),
-        "songs": star.songs_candidates(catalog),
-        "artists": star.artists_candidates(catalog),
-        "times": star.time_dimension_from_times(times, "time").unionByName(
-            times.where(F.col("time").isNull()).select(
-                F.col("time").alias("start_time"),
-                *[F.lit(None).cast("int").alias(c)
-                  for c in ("hour", "day", "week", "month", "year", "weekday")])),
-        "songplays": star.songplays(events, catalog),
-    }
+def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "listen_events"), read_table(spark, folder, "song_catalog")
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts in every NOT NULL column of the star tables as built, before any write."""
-    _, _, built = _star_candidates(spark, folder)
-    specs = [schemas.USERS_TABLE, schemas.SONGS_TABLE, schemas.ARTISTS_TABLE,
-             schemas.SONGPLAYS_TABLE, schemas.TIMES_TABLE]
-    return checks.null_counts([(spec, built[spec.name]) for spec in specs])
+    events, catalog = _inputs(spark, folder)
+    times = star.event_times(events)
+    unknown = times.where(F.col("time").isNull()).select(
+        F.col("time").alias("start_time"),
+        *[F.lit(None).cast("int").alias(c) for c in ("hour", "day", "week", "month", "year", "weekday")])
+    # Ids are given to whatever rows there are, so they needn't be built to be counted.
+    plays = star.songplay_rows(events, catalog).withColumn("songplay_id", F.lit(0))
+    return checks.null_counts([
+        (schemas.USERS_TABLE, star.users_candidates(events)),
+        (schemas.SONGS_TABLE, star.songs_candidates(catalog)),
+        (schemas.ARTISTS_TABLE, star.artists_candidates(catalog)),
+        (schemas.SONGPLAYS_TABLE, plays),
+        (schemas.TIMES_TABLE, star.time_dimension_from_times(times, "time").unionByName(unknown)),
+    ])
 
 
 def check_max_length(spark: SparkSession, folder: str) -> DataFrame:
     """Declared byte widths, longest values and values over the width, per checked column."""
-    events, catalog, _ = _star_candidates(spark, folder)
+    events, catalog = _inputs(spark, folder)
     return checks.width_report([
         (schemas.STAGING_EVENTS.name, schemas.STAGING_EVENTS.max_bytes, events),
         (schemas.USERS_TABLE.name, schemas.USERS_TABLE.max_bytes, star.users_dimension(events)),
@@ -159,7 +156,7 @@ def check_max_length(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """Primary-key values that occur more than once in each star table."""
-    events, catalog, _ = _star_candidates(spark, folder)
+    events, catalog = _inputs(spark, folder)
     return checks.audit_primary_key([
         ("users", "user_id", star.users_dimension(events)),
         ("songs", "song_id", star.songs_dimension(catalog)),
@@ -185,7 +182,7 @@ FROM (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude,
 
 def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Song-play key values with no row in the matching dimension."""
-    events, catalog, _ = _star_candidates(spark, folder)
+    events, catalog = _inputs(spark, folder)
     fact = materialize(star.songplay_rows(events, catalog))
     return checks.audit_foreign_keys(fact, [
         ("start_time", star.time_dimension(events), "start_time"),
