@@ -145,9 +145,9 @@ def churned_users(events: DataFrame) -> DataFrame:
         F.min("ts").alias("churn_ts"),
         F.max_by("level", F.struct((-F.col("ts")).alias("neg_ts"), F.col("level"))).alias("level"),
     )
-    plays = (listeners.where(_is_play() & F.col("ts").isNotNull())
-             .select(F.col("userId").alias("user_id"), "ts")
-             .join(churn.select("user_id", "churn_ts"), "user_id")
+    plays = listeners.where(_is_play() & F.col("ts").isNotNull()).select(
+        F.col("userId").alias("user_id"), "ts")
+    plays = (relational.join_spread(plays, churn.select("user_id", "churn_ts"), "user_id", "ts")
              .where(F.col("ts") < F.col("churn_ts"))
              .groupBy("user_id").agg(F.count(F.lit(1)).alias("plays")))
     return (churn.join(plays, "user_id", "left")
@@ -281,3 +281,17 @@ def idle_gap_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFr
                 tf.epoch_ms_to_timestamp(F.max("ts")).alias("ended"),
                 F.count(F.lit(1)).alias("events"),
                 F.countDistinct("sessionId").alias("logged_sessions")))
+
+
+def listener_location_moves(events: DataFrame, mobile_plays: DataFrame) -> DataFrame:
+    """Each listener seen at two or more locations, with first and last time at each."""
+    seen = events.select("userId", "location", "ts").unionByName(
+        mobile_plays.select("userId", "location", "ts"))
+    stays = (seen.where(known_listener() & (F.col("location") != "") & F.col("ts").isNotNull())
+             .groupBy(F.col("userId").alias("user_id"), "location")
+             .agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
+    stays = materialize(stays)
+    movers = stays.groupBy("user_id").count().where(F.col("count") > 1).select("user_id")
+    return stays.join(movers, "user_id").select(
+        "user_id", "location", tf.epoch_ms_to_timestamp("first").alias("first_seen"),
+        tf.epoch_ms_to_timestamp("last").alias("last_seen"))

@@ -74,6 +74,24 @@ def near_miss_plays(events: DataFrame, catalog: DataFrame, tolerance: float = 0.
         F.max("duration").alias("duration"), F.max("plays").alias("plays"))
 
 
+def unmatched_play_trend(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Unmatched plays per UTC day and artist: logging errors (something missing, or a catalogue
+    song is near) and catalogue gaps."""
+    plays = relational.filter_plays(events).where(F.col("ts").isNotNull())
+    missing = (relational.unmatched(plays, catalog)
+               .groupBy(tf.utc_date("ts").alias("day"), "artist", "song", "length")
+               .agg(F.count(F.lit(1)).alias("plays")))
+    near = near_miss_plays(plays, catalog).select("artist", "song", "length").distinct().withColumn(
+        "_near", F.lit(True))
+    flagged = missing.join(near, ["artist", "song", "length"], "left")
+    error = (F.col("_near").isNotNull() | F.col("artist").isNull() | F.col("song").isNull()
+             | F.col("length").isNull())
+    return flagged.groupBy("day", "artist").agg(
+        F.sum("plays").alias("plays"),
+        F.sum(F.when(error, F.col("plays")).otherwise(0)).alias("logging_errors"),
+        F.sum(F.when(error, 0).otherwise(F.col("plays"))).alias("catalogue_gaps"))
+
+
 def match_rate_by_day(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per UTC day: plays, plays with at least one exact match, and their share."""
     plays = relational.filter_plays(events).where(F.col("ts").isNotNull())

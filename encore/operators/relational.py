@@ -115,3 +115,34 @@ def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, Sequence[tup
             one = replicated(one, broadcast_rows)
         out = out.join(one, out[key] == one[f"_k_{key}"], "left").drop(f"_k_{key}")
     return out
+
+
+def join_spread(rows: DataFrame, other: DataFrame, key: str, by: str, parts: int = 64,
+                how: str = "inner") -> DataFrame:
+    """Join on ``key`` with the rows of each key spread over ``parts`` by a hash of ``by``.
+
+    ``other`` has few rows a key and is repeated for every part.  However many rows one key
+    holds, no task gets them all, and an aggregate by the key that follows combines them first.
+    """
+    spread = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(parts)).cast("int"))
+    repeated = other.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return spread.join(repeated, [key, "_part"], how).drop("_part")
+
+
+def songplay_subtotals(plays: DataFrame) -> DataFrame:
+    """Plays, listeners and artists for every combination of month, gender and release decade,
+    and for every subset of the three; ``by`` names the subset."""
+    month = F.struct(F.year("start_time").alias("year"), F.month("start_time").alias("month"))
+    decade = F.when(F.col("song_year") > 0, F.col("song_year") - F.col("song_year") % 10)
+    rows = plays.select(month.alias("_month"), F.col("gender").alias("_gender"),
+                        decade.alias("_decade"), "user_id", "artist_name")
+    inside = lambda c, name: F.when(F.grouping(c) == 0, F.lit(name))
+    listener = F.when(F.col("user_id") != "", F.col("user_id"))
+    totals = rows.cube("_month", "_gender", "_decade").agg(
+        F.concat_ws(",", inside("_month", "month"), inside("_gender", "gender"),
+                    inside("_decade", "decade")).alias("by"),
+        F.count(F.lit(1)).alias("plays"), F.countDistinct(listener).alias("listeners"),
+        F.countDistinct("artist_name").alias("artists"))
+    return totals.select("by", F.col("_month.year").alias("year"), F.col("_month.month").alias("month"),
+                         F.col("_gender").alias("gender"), F.col("_decade").alias("decade"),
+                         "plays", "listeners", "artists")

@@ -414,3 +414,18 @@ SELECT r.userId AS user_id, CAST(n.session_no AS BIGINT) AS session_no,
        make_timestamp(min(r.ts) * 1000) AS started, make_timestamp(max(r.ts) * 1000) AS ended,
        count(*) AS events, count(DISTINCT r.sessionId) AS logged_sessions
 FROM r JOIN n ON n.userId = r.userId AND n.ts = r.ts GROUP BY 1, 2"""
+
+
+def listener_location_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Listeners seen at more than one location, with the first and last time at each."""
+    return activity.listener_location_moves(_events(spark, folder),
+                                            read_table(spark, folder, "mobile_plays"))
+
+
+LISTENER_LOCATION_MOVES_SQL = """
+WITH s AS (SELECT userId AS user_id, location, ts FROM listen_events
+           UNION ALL SELECT userId, location, ts FROM mobile_plays),
+     p AS (SELECT user_id, location, min(ts) AS a, max(ts) AS b FROM s
+           WHERE user_id <> '' AND location <> '' AND ts IS NOT NULL GROUP BY 1, 2)
+SELECT user_id, location, make_timestamp(a * 1000) AS first_seen, make_timestamp(b * 1000) AS last_seen
+FROM p WHERE user_id IN (SELECT user_id FROM p GROUP BY 1 HAVING count(*) > 1)"""

@@ -90,6 +90,27 @@ FROM u JOIN song_catalog c
 GROUP BY 1, 2, 3, 4"""])
 
 
+def unmatched_play_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched plays per day and artist, split into logging errors and catalogue gaps."""
+    return quality.unmatched_play_trend(_events(spark, folder), _catalog(spark, folder))
+
+
+UNMATCHED_PLAY_TREND_SQL = """
+WITH u AS (
+  SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, artist,
+         artist IS NULL OR song IS NULL OR length IS NULL OR EXISTS (
+           SELECT 1 FROM song_catalog c
+           WHERE lower(trim(e.artist)) = lower(trim(c.artist_name))
+             AND lower(trim(e.song)) = lower(trim(c.title)) AND abs(e.length - c.duration) <= 0.1) AS error
+  FROM listen_events e
+  WHERE page = 'NextSong' AND ts IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM song_catalog c
+    WHERE c.artist_name = e.artist AND c.title = e.song AND c.duration = e.length))
+SELECT day, artist, count(*) AS plays, count(*) FILTER (WHERE error) AS logging_errors,
+       count(*) FILTER (WHERE NOT error) AS catalogue_gaps
+FROM u GROUP BY 1, 2"""
+
+
 def match_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Plays per UTC day and the share that find a catalogue row."""
     return quality.match_rate_by_day(_events(spark, folder), _catalog(spark, folder))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore import loading, schemas
-from encore.operators import checks, layout, relational, star
+from encore.operators import activity, checks, layout, star
 from encore.plans import star as star_jobs
 from encore.plans import warehouse as jobs
 from encore.sources.tables import Warehouse, read_table
@@ -128,3 +128,28 @@ def test_star_join_gives_one_row_per_play_with_its_attributes(spark, small):
     for r in joined.select("artist_id", "artist_name", "start_time", "year", "month").collect():
         assert r["artist_name"] in artists.get(r["artist_id"], {None})
         assert r["start_time"] is None or (r["start_time"].year, r["start_time"].month) == (r["year"], r["month"])
+
+
+def test_subtotals_add_up(spark, small):
+    joined = star_jobs.songplays_star_join(spark, small)
+    total = joined.count()
+    rows = star_jobs.songplay_subtotals(spark, small).collect()
+    assert len({tuple(r)[:5] for r in rows}) == len(rows)
+    sums = {}
+    for r in rows:
+        sums[r["by"]] = sums.get(r["by"], 0) + r["plays"]
+    assert sums == dict.fromkeys(["", "month", "gender", "decade", "month,gender", "month,decade",
+                                  "gender,decade", "month,gender,decade"], total)
+    by_gender = joined.groupBy("gender").agg(F.count(F.lit(1)), F.countDistinct(
+        F.when(F.col("user_id") != "", F.col("user_id"))), F.countDistinct("artist_name"))
+    assert {(r["gender"], r["plays"], r["listeners"], r["artists"]) for r in rows if r["by"] == "gender"} == {
+        tuple(r) for r in by_gender.collect()}
+
+
+def test_one_dominant_listener_counts_as_any_other(spark):
+    rows = [("77", t, "NextSong") for t in range(1000)] + [("77", 600, "Cancellation Confirmation"),
+                                                           ("1", 5, "NextSong"), ("1", 9, "Cancellation Confirmation")]
+    events = spark.createDataFrame([(u, t, p, "paid") for u, t, p in rows],
+                                   "userId string, ts bigint, page string, level string")
+    got = {r["user_id"]: r["plays"] for r in activity.churned_users(events).collect()}
+    assert got == {"77": 600, "1": 1}
