@@ -332,6 +332,42 @@ def table_counts(warehouse: Warehouse, names: Sequence[str] | None = None) -> Da
     return out
 
 
+def publish(warehouse: Warehouse, schema: str) -> None:
+    """Make the warehouse's tables selectable in SQL as ``schema.table``.
+
+    Each name points at a folder that is complete by now, and moving it to a newer one is a
+    single change in the catalogue: readers see a table's old rows or its new ones.  Call it
+    after a refresh has succeeded; after a failed one the names keep the old tables.
+    """
+    spark = warehouse.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
+    for spec in schemas.WAREHOUSE_TABLES:
+        name, path = f"`{schema}`.`{spec.name}`", warehouse.path(spec.name)
+        if spark.catalog.tableExists(name):
+            location = path.replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, path, source="parquet", schema=spec.schema)
+
+
+def describe_schema(spark: SparkSession, schema: str) -> DataFrame:
+    """Each column of the published tables as SQL finds it: table_name, position, column_name,
+    type and the number of values that aren't NULL."""
+    out = None
+    for spec in schemas.WAREHOUSE_TABLES:
+        table = spark.table(f"`{schema}`.`{spec.name}`")
+        columns = F.array(*[F.struct(
+            F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("type"), F.col(f"c{i}").alias("filled"))
+            for i, f in enumerate(table.schema.fields, 1)])
+        counts = table.agg(*[F.count(F.col(f"`{f.name}`")).alias(f"c{i}")
+                             for i, f in enumerate(table.schema.fields, 1)])
+        rows = counts.select(F.lit(spec.name).alias("table_name"), F.inline(columns))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def report_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A small report (one row per table) as a DataFrame."""
     return spark.createDataFrame(list(rows), schema)

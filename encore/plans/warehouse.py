@@ -121,6 +121,17 @@ def verify_load(spark: SparkSession, folder: str) -> DataFrame:
     return loading.table_counts(warehouse)
 
 
+PUBLISHED_SCHEMA = "music"
+
+
+def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, publish its tables under one SQL schema and describe their columns."""
+    warehouse = staged_from_tables(spark, folder)
+    loading.build_star(warehouse)
+    loading.publish(warehouse, PUBLISHED_SCHEMA)
+    return loading.describe_schema(spark, PUBLISHED_SCHEMA)
+
+
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "listen_events"), read_table(spark, folder, "song_catalog")
 

@@ -58,10 +58,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and cut its lineage.
 
-    Later branches and retries then read the stored rows instead of
-    recomputing the plan.  Without a checkpoint folder the rows are persisted
-    in the session instead (memory, spilling to local disk).
+    Later branches and retries then read the stored rows instead of recomputing the plan.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint()
-    return df.persist()
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

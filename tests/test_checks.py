@@ -153,3 +153,17 @@ def test_one_dominant_listener_counts_as_any_other(spark):
                                    "userId string, ts bigint, page string, level string")
     got = {r["user_id"]: r["plays"] for r in activity.churned_users(events).collect()}
     assert got == {"77": 600, "1": 1}
+
+
+def test_published_tables_are_selectable_and_switch_to_new_data(spark, small, scratch):
+    described = jobs.publish_star_schema(spark, small)
+    first = rows_of(described)
+    assert len({(r["table_name"], r["column_name"]) for r in described.collect()}) == len(first)
+    plays = spark.sql(f"SELECT count(*) FROM {jobs.PUBLISHED_SCHEMA}.songplays").first()[0]
+    assert plays == star.songplay_rows(read_table(spark, small, "listen_events"),
+                                       read_table(spark, small, "song_catalog")).count()
+    assert sorted(rows_of(jobs.publish_star_schema(spark, small))) == sorted(first)
+    empty = Warehouse(spark, scratch)
+    loading.reset_warehouse(empty)
+    loading.publish(empty, jobs.PUBLISHED_SCHEMA)
+    assert spark.table(f"{jobs.PUBLISHED_SCHEMA}.songplays").count() == 0
