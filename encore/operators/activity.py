@@ -295,3 +295,31 @@ def listener_location_moves(events: DataFrame, mobile_plays: DataFrame) -> DataF
     return stays.join(movers, "user_id").select(
         "user_id", "location", tf.epoch_ms_to_timestamp("first").alias("first_seen"),
         tf.epoch_ms_to_timestamp("last").alias("last_seen"))
+
+
+def shared_accounts(sessions: DataFrame, day_ms: int = 86_400_000) -> DataFrame:
+    """Listeners with two or more sessions open at one instant: how many at most, when first,
+    and for how long more than one was open.
+
+    ``sessions`` has user_id, started and ended.  The numbers of sessions begun and ended so far
+    are counted at every start and end, day by day, so no task sorts all sessions of a listener.
+    """
+    ms = lambda c: F.timestamp_diff("MILLISECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(c))
+    known = sessions.where((F.col("user_id") != "") & F.col("started").isNotNull())
+    edges = known.select("user_id", F.inline(F.array(
+        F.struct(ms("started").alias("at"), F.lit(1).alias("begun"), F.lit(0).alias("over")),
+        F.struct(ms("ended").alias("at"), F.lit(0).alias("begun"), F.lit(1).alias("over")))))
+    points = edges.groupBy("user_id", "at").agg(F.sum("begun").alias("begun"), F.sum("over").alias("over"))
+    points = ordered.running_count(points, "user_id", "at", F.col("begun"), "all_begun", day_ms)
+    points = ordered.running_count(points, "user_id", "at", F.col("over"), "all_over", day_ms)
+    points = ordered.next_position(points, "user_id", "at", "until", day_ms)
+    open_now = F.col("all_begun") - F.col("all_over") + F.col("over")
+    shared = F.when(F.col("all_begun") - F.col("all_over") >= 2, F.col("until") - F.col("at")).otherwise(0)
+    return (points.select("user_id", "at", "begun", open_now.alias("open"), shared.alias("shared"))
+            .groupBy("user_id").agg(
+                F.sum("begun").alias("sessions"), F.max("open").alias("peak_sessions"),
+                F.max(F.struct("open", -F.col("at"))).alias("peak"), F.sum("shared").alias("shared"))
+            .where(F.col("peak_sessions") >= 2)
+            .select("user_id", "sessions", "peak_sessions",
+                    tf.epoch_ms_to_timestamp(-F.col("peak.col2")).alias("peak_at"),
+                    (F.col("shared") / 1000.0).cast("double").alias("overlap_seconds")))

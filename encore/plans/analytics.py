@@ -429,3 +429,21 @@ WITH s AS (SELECT userId AS user_id, location, ts FROM listen_events
            WHERE user_id <> '' AND location <> '' AND ts IS NOT NULL GROUP BY 1, 2)
 SELECT user_id, location, make_timestamp(a * 1000) AS first_seen, make_timestamp(b * 1000) AS last_seen
 FROM p WHERE user_id IN (SELECT user_id FROM p GROUP BY 1 HAVING count(*) > 1)"""
+
+
+def shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Listeners who have several sessions open at the same time, a sign of a shared account."""
+    return activity.shared_accounts(session_summary(spark, folder))
+
+
+SHARED_ACCOUNTS_SQL = f"""
+WITH s AS (SELECT user_id, epoch_ms(started) AS a, epoch_ms(ended) AS b FROM ({SESSION_SUMMARY_SQL})
+           WHERE user_id <> '' AND started IS NOT NULL),
+     p AS (SELECT user_id, a AS t FROM s UNION SELECT user_id, b FROM s),
+     n AS (SELECT user_id, t, lead(t) OVER (PARTITION BY user_id ORDER BY t) AS u FROM p),
+     o AS (SELECT n.user_id, t, u, count(*) AS open, count(*) FILTER (WHERE b > t) AS after
+           FROM n JOIN s ON s.user_id = n.user_id AND a <= t AND b >= t GROUP BY 1, 2, 3)
+SELECT user_id, (SELECT count(*) FROM s WHERE s.user_id = o.user_id) AS sessions,
+       max(open) AS peak_sessions, make_timestamp(arg_max(t, (open, -t)) * 1000) AS peak_at,
+       sum(CASE WHEN after >= 2 THEN u - t ELSE 0 END) / 1000.0::DOUBLE AS overlap_seconds
+FROM o GROUP BY 1 HAVING max(open) >= 2"""
