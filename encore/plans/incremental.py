@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from encore import loading, schemas
 from encore.functions import time as tf
-from encore.operators import activity, layout, merge, star
+from encore.operators import activity, layout, merge, relational, star
 from encore.plans.warehouse import UNLIMITED, new_warehouse, raw_inputs
 from encore.session import scratch_folder
 from encore.sources import raw_json
@@ -139,3 +139,20 @@ def ingest_new_log_files(spark: SparkSession, folder: str) -> DataFrame:
     lines, paths, _ = raw_inputs(spark, folder)
     warehouse = new_warehouse(spark)
     return loading.ingest_new_files(warehouse, lines, paths, LEDGER)
+
+
+WAITING_PLAYS = "waiting_plays"
+COMPLETED_PLAYS = "completed_plays"
+
+
+def backfill_late_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete mobile plays that no catalogue row matched, once new song files name their song."""
+    warehouse = new_warehouse(spark)
+    plays = read_table(spark, folder, "mobile_plays")
+    warehouse.replace(relational.unmatched(plays, read_table(spark, folder, "song_catalog")),
+                      WAITING_PLAYS)
+    files = read_table(spark, folder, "song_json_files").select("path", "body")
+    result = loading.parse_once(spark, raw_json.parse_song_files(files), COMPLETED_PLAYS)
+    loading.quarantine_rows(warehouse, result, schemas.STAGING_SONGS.name, "body", None)
+    songs = raw_json.good_rows(result, schemas.STG_SONGS)
+    return merge.complete_plays(warehouse, WAITING_PLAYS, COMPLETED_PLAYS, songs)

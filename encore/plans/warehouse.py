@@ -9,11 +9,13 @@ file line), ``event_json_paths`` (the JSON path list) and ``song_json_files``
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import loading, schemas
-from encore.operators import checks, star
+from encore.operators import checks, merge, star
 from encore.session import materialize, scratch_folder
 from encore.sources import raw_json
 from encore.sources.tables import Warehouse, conform, read_table
@@ -121,6 +123,17 @@ def verify_load(spark: SparkSession, folder: str) -> DataFrame:
     return loading.table_counts(warehouse)
 
 
+def erase_cancelled_listeners(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Remove the personal data of listeners who cancelled; the activity log that remains.
+
+    ``secret`` keys the pseudonyms; by default it is random and forgotten afterwards.
+    """
+    warehouse = staged_from_tables(spark, folder)
+    loading.build_star(warehouse)
+    merge.erase_cancelled(warehouse, secret or secrets.token_hex(32))
+    return warehouse.read(schemas.STAGING_EVENTS.name, schemas.STG_EVENTS)
+
+
 PUBLISHED_SCHEMA = "music"
 
 

@@ -139,3 +139,49 @@ def test_ingest_twice_adds_nothing(spark, small, scratch):
     second = loading.ingest_new_files(warehouse, lines, paths, "ledger")
     assert second.count() == 0
     assert warehouse.read("stg_events", schemas.STG_EVENTS).count() == staged
+
+
+def test_late_songs_complete_waiting_plays_once(spark, small, scratch):
+    songs = []
+    for f in pq.read_table(os.path.join(small, "song_json_files.parquet")).to_pylist():
+        outcome, row = ref.classify(f["body"], ref.SONG_COLUMNS)
+        if outcome == "good":
+            songs.append(dict(zip([c for c, _ in ref.SONG_COLUMNS], row)))
+    known = {(r["artist_name"], r["title"], r["duration"]) for r in pq.read_table(
+        os.path.join(small, "song_catalog.parquet")).to_pylist()}
+    expected = set()
+    for play in pq.read_table(os.path.join(small, "mobile_plays.parquet")).to_pylist():
+        key = (play["artist"], play["song"], play["length"])
+        if key not in known:
+            expected |= {(play["play_id"], s["song_id"], s["artist_id"]) for s in songs
+                         if s["song_id"] is not None and (s["artist_name"], s["title"], s["duration"]) == key}
+    got = incremental.backfill_late_songs(spark, small)
+    rows = [(r["play_id"], r["song_id"], r["artist_id"]) for r in got.collect()]
+    assert sorted(rows) == sorted(expected) and rows
+
+    warehouse = Warehouse(spark, scratch)
+    plays = spark.createDataFrame([(1, "u", "a", "s", 1.5, 7000), (2, "u", "a", "t", 1.5, 8000)],
+                                  "play_id bigint, userId string, artist string, song string, length double, ts bigint")
+    warehouse.replace(plays, "waiting")
+    new = spark.createDataFrame([("S", "A", "a", "s", 1.5)] * 2,
+                                "song_id string, artist_id string, artist_name string, title string, duration double")
+    for _ in range(2):
+        assert merge.complete_plays(warehouse, "waiting", "done", new).count() == 1
+        assert [r["play_id"] for r in warehouse.read("waiting").collect()] == [2]
+
+
+def test_cancelled_listeners_are_erased_everywhere(spark, small):
+    before = read_table(spark, small, "listen_events")
+    after = jobs.erase_cancelled_listeners(spark, small)
+    assert after.schema == before.schema
+    gone = {r["userId"] for r in before.where("page = 'Cancellation Confirmation' AND userId <> ''").collect()}
+    assert gone and not gone & {r["userId"] for r in after.select("userId").distinct().collect()}
+    assert after.select("userId").distinct().count() == before.select("userId").distinct().count()
+    kept = before.where(~F.col("userId").isin(*gone))
+    erased = F.col("userId").startswith("erased-")
+    assert_same_rows(rows_of(after.where(~erased)), rows_of(kept), "others")
+    open_columns = ["ts", "sessionId", "iteminSession", "page", "song", "level"]
+    assert_same_rows(rows_of(after.where(erased).select(open_columns)),
+                     rows_of(before.where(F.col("userId").isin(*gone)).select(open_columns)), "erased")
+    assert after.where(erased & F.coalesce("firstName", "lastName", "gender", "location", "userAgent",
+                                           F.col("registration").cast("string")).isNotNull()).count() == 0
