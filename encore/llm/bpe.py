@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.texts import slices, text_of
+from encore.llm.texts import send_few_rows, slices, text_of
 
 WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_50k.json"
@@ -227,6 +227,7 @@ def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     A NULL or empty text has no ids and decodes to the empty text.  Rows with equal or NULL
     ids stay separate rows; other columns are not read.  No row leaves its partition.
     """
+    send_few_rows(docs.sparkSession)
     rows = docs.select(docs[id_column].alias("id"), text_of(docs, text_column).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

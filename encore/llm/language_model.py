@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.texts import WordHasher, slices, storage, text_of
+from encore.llm.texts import WordHasher, send_few_rows, slices, storage, text_of
 from encore.session import scratch_folder
 
 ORDER = 6
@@ -32,6 +32,8 @@ _BYTE = np.uint64(8)
 _LAST = np.uint64(255)
 # (document, word) pairs that a task gathers before it deals them out.
 PAIRS = 4_000_000
+# Characters that a worker scores at once.
+_SLICE = 1_000_000
 _END = np.uint64(0x5E17)
 
 
@@ -222,7 +224,7 @@ def count_grams(rows: DataFrame, order: int) -> DataFrame:
             return grams, np.bincount(inverse, np.concatenate([n for _, n in held]))
 
         for batch in batches:
-            for _, texts in slices(batch):
+            for _, texts in slices(batch, budget=_SLICE):
                 held.append(np.unique(grams_of(texts, order)[0], return_counts=True))
                 if len(held) > 8 and sum(len(g) for g, _ in held[1:]) > 2 * len(held[0][0]):
                     held = [merged()]
@@ -329,7 +331,7 @@ def score_and_deal(rows: DataFrame, model: Model, shards: int) -> DataFrame:
         group: list[tuple] = []
         pairs = 0
         for batch in batches:
-            for part, texts in slices(batch):
+            for part, texts in slices(batch, budget=_SLICE):
                 words, bounds = hasher(texts)
                 sizes = np.diff(bounds)
                 word = np.concatenate([words, np.full(len(texts), _END)])
@@ -428,6 +430,7 @@ def score_corpus(docs: DataFrame, held_out: F.Column, order: int = ORDER,
     """
     spark = docs.sparkSession
     folder = folder or scratch_folder(spark, "language-model")
+    send_few_rows(spark)
     rows = docs.select(docs["doc_id"].alias("id"), text_of(docs).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     model = Model(folder, *write_model(rows, folder, order), order)

@@ -26,14 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.texts import WordHasher, broadcast_if_small, mix, slices, text_of
+from encore.llm.texts import WordHasher, broadcast_if_small, mix, send_few_rows, slices, text_of
 from encore.operators.graph import connected_components
 from encore.session import scratch_folder
 
 # Shingles whose frequency the order respects: the most frequent ones, 2 MB as a table.  Any
 # common order finds all pairs; this one keeps the lists short.
 COMMON = 1 << 18
-_TALLIED = 2_000_000
+_TALLIED = 1_000_000
+# Characters hashed at once by a worker.
+_SLICE = 500_000
 # Scanning a member of a list, in units of shuffling a row.
 SCAN_COST = 0.02
 # Most texts picked by a broadcast of their ids; more are picked by a shuffled join.
@@ -84,7 +86,7 @@ def common_shingles(rows: DataFrame, width: int) -> tuple[np.ndarray, float]:
         shingler, total = Shingler(width), 0
         held = (np.empty(0, np.uint64), np.empty(0, np.int64))
         for batch in batches:
-            for _, texts in slices(batch):
+            for _, texts in slices(batch, budget=_SLICE):
                 found, n = np.unique(np.concatenate(shingler(texts)), return_counts=True)
                 total += int(n.sum())
                 every, place = np.unique(np.concatenate([held[0], found]), return_inverse=True)
@@ -166,7 +168,7 @@ def profiles(rows: DataFrame, common: np.ndarray, small: int, width: int,
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, profiler = Shingler(width), Profiler(shared.value, small, percent)
         for batch in batches:
-            for part, texts in slices(batch):
+            for part, texts in slices(batch, budget=_SLICE):
                 sets = shingler(texts)
                 filed = [profiler.signatures(s) for s in sets]
                 ends = np.cumsum([0, *map(len, filed)]).astype(np.int32)
@@ -191,7 +193,7 @@ def exactly_similar(pairs: DataFrame, rows: DataFrame, width: int, percent: int)
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
         for batch in batches:
-            for part, texts in slices(batch):
+            for part, texts in slices(batch, budget=_SLICE):
                 found = shingler(texts)
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -238,6 +240,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
+    send_few_rows(spark)
     rows = docs.select(docs["doc_id"].cast("bigint").alias("id"), text_of(docs).alias("text"))
     common, partners = common_shingles(rows, width)
     described = stored(profiles(rows, common, boundary(partners, percent), width, percent),

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.bpe import BYTE_BPE, BYTE_PATTERN, byte_letters, tokenizer_path
-from encore.llm.texts import slices, text_of
+from encore.llm.texts import send_few_rows, slices, text_of
 from encore.session import scratch_folder
 
 # Rows numbered together in one window group.
@@ -144,6 +144,7 @@ def byte_encoding(path: str) -> tiktoken.Encoding:
 def tokenized_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer: str,
                      folder: str | None) -> DataFrame:
     """Token pieces of each document: (doc_id, piece, start, length, ids_crc32)."""
+    send_few_rows(docs.sparkSession)
     rows = docs.select(docs["doc_id"].alias("id"), text_of(docs).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.texts import slices, text_of
+from encore.llm.texts import send_few_rows, slices, text_of
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -135,6 +135,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id",
     ``spans`` lists kind, start and end (exclusive) in code points by start.  NULL and empty
     texts have none.  Rows with equal or NULL ids stay separate; other columns are not read.
     """
+    send_few_rows(docs.sparkSession)
     rows = docs.select(docs[id_column].alias("id"), text_of(docs, text_column).alias("text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,6 +154,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id",
 def redact_secrets(docs: DataFrame, by: str = "[REDACTED]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced, and ``n_chars``, where there is such a
     column, set anew; other columns and NULL texts stay as they are."""
+    send_few_rows(docs.sparkSession)
     column = docs.columns.index("text")
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

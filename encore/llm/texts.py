@@ -7,11 +7,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Characters of text handled at once by a worker: bounds what it holds beside its caches.
 SLICE_CHARS = 2_000_000
+# Rows that travel to a worker at once; texts are far longer than Spark's default allows for.
+BATCH_ROWS = 1_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
@@ -22,6 +24,13 @@ def text_of(df: DataFrame, column: str = "text") -> Column:
     return F.coalesce(df[column].cast("string"), F.lit(""))
 
 
+def send_few_rows(spark: SparkSession) -> None:
+    """Have this session hand rows to Python workers in batches that suit texts."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
+
+
 def broadcast_if_small(stored: DataFrame, most_rows: int) -> DataFrame:
     """A stored table, marked for broadcast if it has at most ``most_rows`` rows; a larger one
     is left to a shuffled join."""

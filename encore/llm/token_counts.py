@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.bpe import WORD_BPE, Bpe, tokenizer_path
-from encore.llm.texts import slices, text_of
+from encore.llm.texts import send_few_rows, slices, text_of
 
 # Entries of the broadcast table, about 2 MB at most; each task's summary has a quarter of it.
 FREQUENT = 32_768
@@ -58,6 +58,7 @@ def count_tokens(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     NULL and empty texts have 0 bytes and 0 tokens.  Rows with equal or NULL ids stay
     separate; other columns are not read.
     """
+    send_few_rows(docs.sparkSession)
     rows = docs.select(docs[id_column].alias("id"), text_of(docs, text_column).alias("text"))
     known = Bpe(tokenizer_path(tokenizer, folder)).lengths(
         set(frequent_pieces(rows.select("text"), tokenizer, folder)))

@@ -21,7 +21,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.texts import slices, text_of
+from encore.llm.texts import send_few_rows, slices, text_of
 from encore.session import scratch_folder
 
 # Insults by language, each list one voter.
@@ -117,15 +117,16 @@ def marked_features(sample: DataFrame, totals: dict[int, int]) -> list[str]:
     """Features much more frequent in toxic than in clean texts of ``sample`` (label, text),
     strongest evidence first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {0: Counter(), 1: Counter()}
         for batch in batches:
             for part, texts in slices(batch):
+                counts = {0: Counter(), 1: Counter()}
                 for label, text in zip(part.column(0).to_pylist(), texts):
                     counts[label].update(features(text))
-        for label, found in counts.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.string()), pa.array([label] * len(found), pa.int32()),
-                 pa.array(list(found.values()), pa.int64())], ["feature", "label", "n"])
+                for label, found in counts.items():
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(list(found), pa.string()),
+                         pa.array([label] * len(found), pa.int32()),
+                         pa.array(list(found.values()), pa.int64())], ["feature", "label", "n"])
 
     share = {y: F.sum(F.when(F.col("label") == y, F.col("n")).otherwise(0)) for y in (0, 1)}
     counted = (sample.mapInArrow(count, "feature string, label int, n bigint")
@@ -150,6 +151,7 @@ def train(texts: DataFrame, labels: DataFrame, label_column: str = "toxic") -> d
     examples of both classes every text gets the same low score.
     """
     spark = texts.sparkSession
+    send_few_rows(spark)
     labelled = (labels.select("doc_id", F.col(label_column).cast("int").alias("label"))
                 .where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull()).distinct())
     chosen = [labelled.where(F.col("label") == y).orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -204,6 +206,7 @@ def score_texts(docs: DataFrame, model: dict[str, float], id_column: str = "doc_
     NULL and empty texts get the score of a text without any marked word.  Rows with equal or
     NULL ids stay separate; other columns are not read.
     """
+    send_few_rows(docs.sparkSession)
     rows = docs.select(docs[id_column].alias("id"), text_of(docs, text_column).alias("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,6 +222,7 @@ def score_texts(docs: DataFrame, model: dict[str, float], id_column: str = "doc_
 
 def drop_toxic(docs: DataFrame, model: dict[str, float], threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with their columns unchanged."""
+    send_few_rows(docs.sparkSession)
     column = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

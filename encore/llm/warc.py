@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.texts import storage
+from encore.llm.texts import send_few_rows, storage
 from encore.session import scratch_folder
 
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -102,6 +102,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     largest id is the response and the others revisit it.
     """
     spark = pages.sparkSession
+    send_few_rows(spark)
     pages = pages.select(pages["page_id"].cast("bigint").alias("page_id"), pages["url"],
                          pages["html"])
     # Stored first, so that the join below is planned by the size it really has: pages only
