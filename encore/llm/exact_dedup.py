@@ -59,6 +59,9 @@ def digest_state(arrivals: DataFrame, folder: str, state: str) -> DataFrame:
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     # Many small stores: without this each reserves megabytes of disk that it never fills.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # All stores of an executor share this much memory; the rest of the state stays on disk.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", "100")
     groups = (session.readStream.schema(arrivals.schema).parquet(folder).groupBy("digest")
               .agg(F.max(F.struct("n_chars", "minus_id", "_file", "_row")).alias("best"),
                    F.count(F.lit(1)).alias("group_size")))

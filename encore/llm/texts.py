@@ -57,6 +57,8 @@ def slices(batch: pa.RecordBatch, column: str = "text",
         held += len(text)
     if start < len(texts):
         yield batch.slice(start), texts[start:]
+    # Workers live on between tasks: give back what Arrow would keep for later batches.
+    pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
