@@ -1,40 +1,58 @@
-"""Scoring texts by an n-gram language model kept in compact tries.
-
-The model predicts each character (byte) of a text from the ones before it, so it has no
-unknown words and no context has more than 256 successors.  Its tries are split by the last
-character of the context and written to shared storage, one file each, which workers map into
-memory.  In a file, each level lists contexts by what came one character earlier; Elias-Fano
-coded pointers lead from a context to its extensions and to its successors, whose smoothed
-probabilities are quantised to one byte.  A query walks to the longest known context and
-searches the successor within that context's range, backing off to shorter contexts.
-
-Beside it stands the plain baseline of how often each word occurs in the training texts.  Word
-counts of a corpus fit no single machine, so words are dealt out by hash together with the
-places where they occur, and only the sums for each document travel back.
+"""Scoring texts by a word n-gram model whose unknown words are spelled out.
+
+The model predicts each word of a text from the two before it.  Counts of word n-grams grow with
+the corpus and fit no single machine, so each group of documents deals its distinct n-grams out
+by hash and gets back how often the training texts have them.  An n-gram's hash covers all its
+words, so that the successors of a frequent context spread over all shards.
+
+Below single words stands a model of spelling, which predicts each character (byte) of a word
+from the ones before it.  So no word is impossible, and no context has more than 256 successors.
+Its tries are split by the last character of the context and written to shared storage, one file
+each, which workers map into memory.  In a file, each level lists contexts by what came one
+character earlier; Elias-Fano coded pointers lead from a context to its extensions and to its
+successors, whose smoothed probabilities are quantised to one byte.  A query walks to the longest
+known context and searches the successor within that context's range, backing off to shorter
+contexts.
+
+Beside it stands the plain baseline of how often each word occurs in the training texts.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.texts import WordHasher, send_few_rows, slices, storage, text_of
+from encore.llm.texts import WordHasher, mix, send_few_rows, slices, storage, text_of
 from encore.session import scratch_folder
 
-ORDER = 6
+# Words of an n-gram, and characters of one in the model of spelling.
+ORDER = 3
+SPELLING_ORDER = 6
+# Weight of the next shorter context, in occurrences.
+PRIOR = 64.0
 _BYTE = np.uint64(8)
 _LAST = np.uint64(255)
-# (document, word) pairs that a task gathers before it deals them out.
-PAIRS = 4_000_000
-# Characters that a worker scores at once.
+# Words that a task gathers before it deals out their n-grams.
+GROUP_WORDS = 2_000_000
+# Characters of text whose n-grams one shard counts, at most on average.
+SHARD_CHARS = 32_000_000
+# Characters that a worker handles at once.
 _SLICE = 1_000_000
+# Different words that a task counts before it takes their spelling apart.
+_WORDS = 200_000
 _END = np.uint64(0x5E17)
+_ODD = np.uint64(1)
+# Bits of an n-gram's hash.
+_BITS = 56
 
 
 class Monotone:
@@ -198,12 +216,13 @@ class Trie:
         return out
 
 
-def grams_of(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
+def grams_of(texts: list[str] | list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """All n-grams of the texts, one for each character and one for the end of each text, and
     where each text's begin.  Letters A-Z are lower-cased and blanks run together; the end is a
     line feed, and so is what lies before a text."""
     pad = b"\n" * (order - 1)
-    parts = [b" ".join(t.encode("utf-8", "surrogatepass").lower().split()) + b"\n" for t in texts]
+    coded = (t if isinstance(t, bytes) else t.encode("utf-8", "surrogatepass") for t in texts)
+    parts = [b" ".join(t.lower().split()) + b"\n" for t in coded]
     data = np.frombuffer(pad + pad.join(parts), np.uint8).astype(np.uint64)
     grams = data.copy()
     for i in range(1, order):
@@ -214,10 +233,27 @@ def grams_of(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[np.arange(starts[-1]) + shift], starts[:-1]
 
 
+def split_words(texts: list[str]) -> list[bytes]:
+    """All words of the texts, in the order and with the limits of ``WordHasher``."""
+    return b" ".join(t.encode("utf-8", "surrogatepass") for t in texts).lower().split()
+
+
+def spelling_grams(words: Counter[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct character n-grams of counted words, each standing alone, and how often each
+    occurs."""
+    grams, starts = grams_of(list(words), order)
+    repeats = np.repeat(np.fromiter(words.values(), np.int64, len(words)),
+                        np.diff(np.append(starts, len(grams))))
+    known, inverse = np.unique(grams, return_inverse=True)
+    return known, np.bincount(inverse, repeats)
+
+
 def count_grams(rows: DataFrame, order: int) -> DataFrame:
-    """(gram, n) over the training rows of ``rows`` (id, text, held_out), summed up per task."""
+    """(gram, n) of the spelling of the training rows of ``rows`` (id, text, held_out), summed up
+    per task."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
+        words: Counter[bytes] = Counter()
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
             grams, inverse = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
@@ -225,9 +261,15 @@ def count_grams(rows: DataFrame, order: int) -> DataFrame:
 
         for batch in batches:
             for _, texts in slices(batch, budget=_SLICE):
-                held.append(np.unique(grams_of(texts, order)[0], return_counts=True))
-                if len(held) > 8 and sum(len(g) for g, _ in held[1:]) > 2 * len(held[0][0]):
-                    held = [merged()]
+                words.update(split_words(texts))
+                words[b""] += len(texts)
+                if len(words) > _WORDS:
+                    held.append(spelling_grams(words, order))
+                    words.clear()
+                    if sum(len(g) for g, _ in held[1:]) > 2 * len(held[0][0]):
+                        held = [merged()]
+        if words:
+            held.append(spelling_grams(words, order))
         if held:
             grams, n = merged()
             for i in range(0, len(grams), 100_000):
@@ -239,7 +281,7 @@ def count_grams(rows: DataFrame, order: int) -> DataFrame:
 
 
 def write_model(rows: DataFrame, folder: str, order: int) -> tuple[np.ndarray, dict[int, str]]:
-    """Count the training rows and write the tries below ``folder``.
+    """Count the spelling of the training rows and write its tries below ``folder``.
 
     Returns the probabilities of single characters, and the file of each trie by the last
     character of its contexts (at most 256 names).
@@ -271,8 +313,8 @@ def write_model(rows: DataFrame, folder: str, order: int) -> tuple[np.ndarray, d
     return single, {row["last"]: row["name"] for row in built}
 
 
-class Model:
-    """Scores texts with the tries in a folder, opening each when first needed."""
+class Spelling:
+    """Scores words with the tries in a folder, opening each when first needed."""
 
     def __init__(self, folder: str, single: np.ndarray, names: dict[int, str],
                  order: int) -> None:
@@ -296,9 +338,9 @@ class Model:
                 self.tries[last] = Trie(file.read_buffer(), self.order)
         return self.tries[last]
 
-    def scores(self, texts: list[str]) -> np.ndarray:
-        """log10 of the probability of each text."""
-        grams, starts = grams_of(texts, self.order)
+    def scores(self, words: list[bytes]) -> np.ndarray:
+        """log10 of the probability of each word's characters and its end."""
+        grams, starts = grams_of(words, self.order)
         # Frequent n-grams are remembered in a table with one place for each hash.
         place = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)).astype(np.int64)
         values = self.values[place]
@@ -318,104 +360,171 @@ class Model:
         return np.add.reduceat(values.astype(float), starts)
 
 
-def score_and_deal(rows: DataFrame, model: Model, shards: int) -> DataFrame:
-    """Score all texts, and deal out which words occur where.
+def packed(values: np.ndarray) -> bytes:
+    """Numbers compressed with their first bytes together, then their second bytes and so on."""
+    data = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+
 
-    One row per group of documents with shard -1 holds their ids, fold, number of tokens and
-    score.  Each other row holds the words of a shard: their hashes, how many documents of the
-    group have each, and those documents' numbers and counts.
+def unpacked(data: pa.BinaryScalar, kind: type) -> np.ndarray:
+    """The numbers that ``packed`` stored."""
+    data = data.as_py()
+    raw = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd"), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def word_grams(words: np.ndarray, sizes: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the n-grams that end at each word, a row for each length up to ``order``, and
+    which of them there are.
+
+    ``words`` are the hashes of the texts' words, each text closed by its end, and ``sizes`` how
+    many each text has.  What lies before a text counts as one more end; n-grams that would reach
+    further back don't exist and have the hash 0.  Hashes of single words are odd, others even.
+    """
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    grams, there = np.zeros((order, len(words)), np.uint64), np.ones((order, len(words)), bool)
+    grams[0] = words
+    for k in range(1, order):
+        there[k] = place >= k - 1
+        # The word before a text's first is the end of another text.
+        longer = mix(np.roll(grams[k - 1], 1) * np.uint64(0x9E3779B97F4A7C15) + words)
+        grams[k] = np.where(there[k], (longer >> np.uint64(64 - _BITS)) & ~_ODD, np.uint64(0))
+    return grams, there
+
+
+def deal_grams(rows: DataFrame, spelling: Spelling, order: int, shards: int) -> DataFrame:
+    """Deal out which word n-grams the texts have.
+
+    Each row holds the distinct n-grams of one shard in one group of documents (``block``),
+    sorted, and how often the group's training texts have them.  ``file`` names what else the
+    last step needs of the group: ids, fold and numbers of tokens of its documents, their words
+    as places in the group's vocabulary, and that vocabulary's hashes and spelling scores.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        model.open()
-        group: list[tuple] = []
-        pairs = 0
+        spelling.open()
+        spelling.files.create_dir(f"{spelling.root}/groups", recursive=True)
+        parts: list[pa.RecordBatch] = []
+        words: list[np.ndarray] = []
+        sizes: list[np.ndarray] = []
+        spelled = {int(_END): b""}
+        done = held = 0
+
+        def dealt() -> pa.RecordBatch:
+            vocabulary = np.sort(np.fromiter(spelled, np.uint64, len(spelled)))
+            scores, names = [], [spelled[h] for h in vocabulary.tolist()]
+            start = chars = 0
+            for i, name in enumerate(names):
+                chars += len(name) + 1
+                if chars >= _SLICE or i + 1 == len(names):
+                    scores.append(spelling.scores(names[start:i + 1]))
+                    start, chars = i + 1, 0
+            all_words = np.concatenate(words)
+            group = pa.RecordBatch.from_pydict({
+                name: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+                for name, values in (
+                    ("ids", pa.concat_arrays([p.column(0) for p in parts])),
+                    ("held_out", pa.concat_arrays([p.column(2) for p in parts])),
+                    ("tokens", pa.array(np.concatenate(sizes), pa.int64())))} | {
+                "places": [packed(np.searchsorted(vocabulary, all_words).astype(np.uint32))],
+                "vocabulary": [packed(vocabulary)],
+                "spelling": [packed(np.concatenate(scores).astype(np.float32))]})
+            # A repeated task writes another file; those that its rows name count.
+            file = f"groups/{uuid.uuid4().hex}"
+            with (spelling.files.open_output_stream(f"{spelling.root}/{file}") as out,
+                  pa.ipc.new_stream(out, group.schema) as writer):
+                writer.write_batch(group)
+            return dealt_group(f"{TaskContext.get().partitionId()}-{done}", file, group,
+                               all_words, order, shards)
+
         for batch in batches:
             for part, texts in slices(batch, budget=_SLICE):
-                words, bounds = hasher(texts)
-                sizes = np.diff(bounds)
-                word = np.concatenate([words, np.full(len(texts), _END)])
-                doc = np.concatenate([np.repeat(np.arange(len(texts)), sizes),
-                                      np.arange(len(texts))])
-                group.append((part, sizes + 1, model.scores(texts), word, doc))
-                pairs += len(word)
-                if pairs >= PAIRS:
-                    yield dealt(group, shards)
-                    group, pairs = [], 0
-        if group:
-            yield dealt(group, shards)
-
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(work, f"block string, shard int, ids array<{kind}>, "
-                                 "held_out array<boolean>, tokens array<bigint>, "
-                                 "scores array<double>, words binary, repeats binary, "
-                                 "docs binary, counts binary")
-
-
-def dealt(group: list[tuple], shards: int) -> pa.RecordBatch:
-    """The rows of ``score_and_deal`` for one group of documents."""
-    first = np.cumsum([0, *(len(tokens) for _, tokens, *_ in group)])
-    word = np.concatenate([g[3] for g in group])
-    doc = np.concatenate([g[4] + a for g, a in zip(group, first)])
-    order = np.lexsort((doc, word))
-    word, doc = word[order], doc[order]
-    new = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (doc[1:] != doc[:-1])))
-    counts = np.diff(np.append(new, len(word))).astype(np.uint32)
-    word, doc = word[new], doc[new].astype(np.uint32)
-    starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-    words, repeats = word[starts], np.diff(np.append(starts, len(word))).astype(np.uint32)
-    # Shards are ranges of hashes, so the sorted words of each lie together.
-    limits = [(i << 64) // shards for i in range(1, shards)]
-    cuts = [0, *np.searchsorted(words, np.array(limits, np.uint64)).tolist(), len(words)]
-    ends = np.append(starts, len(word))
-    rows = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-    block, n = uuid.uuid4().hex, len(rows) + 1
-    ids = pa.concat_arrays([g[0].column(0) for g in group])
-    held = pa.concat_arrays([g[0].column(2) for g in group])
-    head = lambda values, kind: pa.concat_arrays([
-        pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values),
-        pa.nulls(n - 1, pa.list_(kind))])
-    binary = lambda values: pa.array([None, *values], pa.binary())
-    return pa.RecordBatch.from_arrays([
-        pa.array([block] * n), pa.array([-1, *(i for i, _, _ in rows)], pa.int32()),
-        head(ids, ids.type), head(held, pa.bool_()),
-        head(pa.array(np.concatenate([g[1] for g in group]), pa.int64()), pa.int64()),
-        head(pa.array(np.concatenate([g[2] for g in group])), pa.float64()),
-        binary(words[a:b].tobytes() for _, a, b in rows),
-        binary(repeats[a:b].tobytes() for _, a, b in rows),
-        binary(doc[ends[a]:ends[b]].tobytes() for _, a, b in rows),
-        binary(counts[ends[a]:ends[b]].tobytes() for _, a, b in rows)],
-        ["block", "shard", "ids", "held_out", "tokens", "scores", "words", "repeats", "docs",
-         "counts"])
-
-
-def sum_words(table: pa.Table) -> pa.Table:
-    """Count the words of one shard over all groups of documents, and add up for each document
-    log10(count + 1) over its tokens and how many of them the training texts have."""
-    blocks = table["block"].to_pylist()
-    words, repeats, docs, counts = (
-        [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
-        for name, kind in (("words", np.uint64), ("repeats", np.uint32), ("docs", np.uint32),
-                           ("counts", np.uint32)))
-    held = [np.frombuffer(x.as_buffer(), bool) for x in table["held"]]
-    known = np.unique(np.concatenate(words))
-    total = np.zeros(len(known))
-    places = [np.repeat(np.searchsorted(known, w), r) for w, r in zip(words, repeats)]
-    for place, doc, n, kept in zip(places, docs, counts, held):
-        total += np.bincount(place, n * ~kept[doc], len(known))
-    out = []
-    for block, place, doc, n in zip(blocks, places, docs, counts):
-        size = int(doc.max()) + 1
-        logs = np.bincount(doc, n * np.log10(total[place] + 1), size)
-        seen = np.bincount(doc, n * (total[place] > 0), size)
-        there = np.flatnonzero(np.bincount(doc, minlength=size))
-        out.append((block, there.astype(np.uint32).tobytes(), logs[there].tobytes(),
-                    seen[there].tobytes(), 0, 0))
-    out.append((None, None, None, None, int((total > 0).sum()), int(total.sum())))
-    return pa.Table.from_arrays(
-        [pa.array(x, kind) for x, kind in zip(zip(*out), (
-            pa.string(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.int64()))],
-        ["block", "docs", "logs", "seen", "vocabulary", "tokens"])
+                hashes, bounds = hasher(texts)
+                hashes = (hashes >> np.uint64(64 - _BITS)) | _ODD
+                known, first = np.unique(hashes, return_index=True)
+                names = split_words(texts)
+                for h, i in zip(known.tolist(), first.tolist()):
+                    if h not in spelled:
+                        spelled[h] = names[i]
+                parts.append(part)
+                words.append(np.insert(hashes, bounds[1:], _END))
+                sizes.append(np.diff(bounds) + 1)
+                held += len(words[-1])
+                if held >= GROUP_WORDS:
+                    yield dealt()
+                    parts, words, sizes, spelled = [], [], [], {int(_END): b""}
+                    done, held = done + 1, 0
+        if parts:
+            yield dealt()
+
+    return rows.mapInArrow(work, "block string, file string, shard int, grams binary, "
+                                 "counts binary")
+
+
+def dealt_group(name: str, file: str, group: pa.RecordBatch, words: np.ndarray, order: int,
+                shards: int) -> pa.RecordBatch:
+    """The rows of ``deal_grams`` for one group of documents."""
+    sizes = np.array(group["tokens"][0].values)
+    training = np.repeat(~np.array(group["held_out"][0].values, bool), sizes)
+    # With the fold as lowest bit, one sort brings equal n-grams together and keeps their counts.
+    marked = np.sort(((word_grams(words, sizes, order)[0] << _ODD) | training).ravel())
+    grams = marked >> _ODD
+    starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+    grams = grams[starts]
+    counts = np.add.reduceat(marked & _ODD, starts).astype(np.uint32)
+    # Shards are ranges of hashes, so the sorted n-grams of each lie together.
+    limits = [(i << _BITS) // shards for i in range(1, shards)]
+    cuts = [0, *np.searchsorted(grams, np.array(limits, np.uint64)).tolist(), len(grams)]
+    dealt = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    # A repeated task must name its groups alike, but only if they hold the same.
+    block = f"{name}-{zlib.crc32(words)}"
+    return pa.RecordBatch.from_pydict({
+        "block": [block] * len(dealt), "file": [file] * len(dealt),
+        "shard": pa.array([i for i, _, _ in dealt], pa.int32()),
+        "grams": pa.array([packed(np.diff(grams[a:b], prepend=np.uint64(0)))
+                           for _, a, b in dealt], pa.binary()),
+        "counts": pa.array([packed(counts[a:b]) for _, a, b in dealt], pa.binary())})
+
+
+def sum_grams(table: pa.Table) -> pa.Table:
+    """Replace each group's counts of one shard's n-grams by those of all groups together.
+
+    The first row also tells how many different words the shard's training texts have, and how
+    many in all.
+    """
+    grams = [np.cumsum(unpacked(x, np.uint64), dtype=np.uint64) for x in table["grams"]]
+    known = np.sort(np.concatenate(grams))
+    known = known[np.append(True, known[1:] != known[:-1])]
+    total = np.zeros(len(known), np.int64)
+    for g, n in zip(grams, table["counts"]):
+        total[np.searchsorted(known, g)] += unpacked(n, np.uint32)
+    single = total[(known & _ODD) > 0]
+    rest = [0] * (len(table) - 1)
+    return pa.table({
+        "block": table["block"], "file": table["file"], "shard": table["shard"],
+        "counts": pa.array([packed(total[np.searchsorted(known, g)]) for g in grams], pa.binary()),
+        "kinds": pa.array([int((single > 0).sum()), *rest], pa.int64()),
+        "total": pa.array([int(single.sum()), *rest], pa.int64())})
+
+
+def log_chances(counts: np.ndarray, there: np.ndarray, spelling: np.ndarray, kinds: int,
+                tokens: int) -> np.ndarray:
+    """log10 of the probability of each word after the ones before it.
+
+    ``counts`` has a row for each length of n-gram.  A context that occurs c times leaves
+    PRIOR / (c + PRIOR) of its weight to the next shorter one; single words leave as much to
+    their spelling as there are different words.
+    """
+    weight = max(kinds, 1)
+    with np.errstate(divide="ignore"):
+        logs = np.log(counts)
+    out = (np.logaddexp(logs[0], np.log(weight) + spelling * np.log(10))
+           - np.log(tokens + weight))
+    for k in range(1, len(counts)):
+        longer = (np.logaddexp(logs[k], np.log(PRIOR) + out)
+                  - np.log(np.roll(counts[k - 1], 1) + PRIOR))
+        out = np.where(there[k], longer, out)
+    return out / np.log(10)
 
 
 def score_corpus(docs: DataFrame, held_out: F.Column, order: int = ORDER,
@@ -424,56 +533,54 @@ def score_corpus(docs: DataFrame, held_out: F.Column, order: int = ORDER,
 
     Returns one row per row of ``docs``: doc_id, held_out, n_tokens (words and one end), n_known
     (tokens that the training texts have), train_tokens, base_score (log10 probability by word
-    frequencies with one added to each) and score (log10 probability by the character model).
-    NULL and empty texts consist of their end alone; rows with a NULL id count as training texts;
-    repeated rows count as often as they occur.
+    frequencies with one added to each) and score (log10 probability by n-grams of ``order``
+    words).  NULL and empty texts consist of their end alone; rows with a NULL id count as
+    training texts; repeated rows count as often as they occur.
     """
     spark = docs.sparkSession
     folder = folder or scratch_folder(spark, "language-model")
     send_few_rows(spark)
     rows = docs.select(docs["doc_id"].alias("id"), text_of(docs).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model = Model(folder, *write_model(rows, folder, order), order)
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    score_and_deal(rows, model, shards).write.parquet(f"{folder}/words")
-    stored = spark.read.parquet(f"{folder}/words")
-
-    heads = stored.where(F.col("shard") < 0).select("block", "ids", "held_out", "tokens", "scores")
-    flags = heads.select("block", packed_flags("held_out").alias("held"))
-    (stored.where(F.col("shard") >= 0).select("block", "shard", "words", "repeats", "docs", "counts")
-     .join(flags, "block").groupBy("shard").applyInArrow(
-         sum_words, "block string, docs binary, logs binary, seen binary, vocabulary bigint, "
-                    "tokens bigint").write.parquet(f"{folder}/sums"))
-    sums = spark.read.parquet(f"{folder}/sums")
-    size = sums.where(F.col("block").isNull()).agg(F.sum("vocabulary"), F.sum("tokens")).first()
-    vocabulary, tokens = size[0] or 0, size[1] or 0
-
-    def gather(heads: pa.Table, sums: pa.Table) -> pa.Table:
-        ids = heads["ids"].combine_chunks().flatten()
-        n_tokens = np.array(heads["tokens"].combine_chunks().flatten())
-        logs, seen = np.zeros(len(ids)), np.zeros(len(ids))
-        for row in sums.select(["docs", "logs", "seen"]).to_pylist():
-            at = np.frombuffer(row["docs"], np.uint32)
-            logs[at] += np.frombuffer(row["logs"])
-            seen[at] += np.frombuffer(row["seen"])
+    spelling = Spelling(folder, *write_model(rows, folder, SPELLING_ORDER), SPELLING_ORDER)
+    chars = rows.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-chars // SHARD_CHARS))
+    (deal_grams(rows, spelling, order, shards).groupBy("shard")
+     .applyInArrow(sum_grams, "block string, file string, shard int, counts binary, "
+                              "kinds bigint, total bigint").write.parquet(f"{folder}/counts"))
+    stored = spark.read.parquet(f"{folder}/counts")
+    size = stored.agg(F.sum("kinds"), F.sum("total")).first()
+    kinds, total = size[0] or 0, size[1] or 0
+
+    def gather(table: pa.Table) -> pa.Table:
+        table = table.sort_by("shard")
+        files, root = storage(folder)
+        with files.open_input_stream(f"{root}/{table['file'][0].as_py()}") as file:
+            group = pa.ipc.open_stream(file).read_next_batch()
+        sizes = np.array(group["tokens"][0].values)
+        places = unpacked(group["places"][0], np.uint32)
+        grams, there = word_grams(unpacked(group["vocabulary"][0], np.uint64)[places], sizes, order)
+        known, inverse = np.unique(grams, return_inverse=True)
+        sums = np.concatenate([unpacked(x, np.int64) for x in table["counts"]])
+        if len(sums) != len(known):
+            raise RuntimeError("a repeated task read its rows in another order; store them first")
+        counts = sums[inverse].reshape(grams.shape)
+        starts = np.cumsum(sizes) - sizes
+        chances = log_chances(counts, there, unpacked(group["spelling"][0], np.float32)[places],
+                              kinds, total)
         return pa.table({
-            "doc_id": ids, "held_out": heads["held_out"].combine_chunks().flatten(),
-            "n_tokens": n_tokens, "n_known": seen.astype(np.int64),
-            "train_tokens": np.full(len(ids), tokens),
-            "base_score": logs - n_tokens * np.log10(tokens + vocabulary + 1),
-            "score": heads["scores"].combine_chunks().flatten()})
+            "doc_id": group["ids"][0].values, "held_out": group["held_out"][0].values,
+            "n_tokens": sizes,
+            "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), starts),
+            "train_tokens": np.full(len(sizes), total),
+            "base_score": (np.add.reduceat(np.log10(counts[0] + 1), starts)
+                           - sizes * np.log10(total + kinds + 1)),
+            "score": np.add.reduceat(chances, starts)})
 
     kind = rows.schema["id"].dataType.simpleString()
-    return (heads.groupBy("block").cogroup(
-        sums.where(F.col("block").isNotNull()).groupBy("block")).applyInArrow(
+    return stored.drop("kinds", "total").groupBy("block").applyInArrow(
         gather, f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, "
-                "train_tokens bigint, base_score double, score double"))
-
-
-def packed_flags(column: str) -> F.Column:
-    """An array of booleans as bytes of 0 and 1, in order."""
-    digits = F.transform(column, lambda x: F.when(x, "01").otherwise("00"))
-    return F.unhex(F.array_join(digits, ""))
+                "train_tokens bigint, base_score double, score double")
 
 
 def language_scores(docs: DataFrame) -> DataFrame:

@@ -86,3 +86,42 @@ def test_scores(spark):
     story = [r for r in rows if (r["doc_id"] or 0) >= 100 and r["held_out"]]
     assert story and all(r["base_score"] < r["score"] < 0 for r in story)
     assert lm.language_scores(documents(spark, [])).count() == 0
+
+
+def test_chances_by_plain_counts():
+    texts = [t.lower().split() + ["\n"] for _, t in STORY]
+    names = sorted({w for t in texts for w in t})
+    codes = {"\n": 0x5E17} | {w: 2 * i + 1 for i, w in enumerate(names) if w != "\n"}
+    seen = Counter(tuple(line[i - k:i + 1]) for line in (["\n", *t] for t in texts)
+                   for i in range(1, len(line)) for k in range(min(i + 1, 3)))
+    follow = Counter()
+    for gram, n in seen.items():
+        follow[gram[:-1]] += n
+    kinds = sum(len(g) == 1 for g in seen)
+
+    def chance(context, w):
+        if not context:
+            return (seen[w,] + kinds * 1e-3) / (follow[()] + kinds)
+        return ((seen[*context, w] + lm.PRIOR * chance(context[1:], w))
+                / (follow[context] + lm.PRIOR))
+
+    words_, sizes = np.array([codes[w] for t in texts for w in t], np.uint64), [len(t) for t in texts]
+    grams, there = lm.word_grams(words_, np.array(sizes), 3)
+    known, inverse, counts = np.unique(grams, return_inverse=True, return_counts=True)
+    got = lm.log_chances(counts[inverse].reshape(grams.shape), there,
+                         np.full(len(words_), -3.0), kinds, follow[()])
+    expected = [math.log10(chance(tuple(["\n", *t][max(0, i - 1):i + 1]), w))
+                for t in texts for i, w in enumerate(t)]
+    assert np.allclose(got, expected)
+
+
+def test_score_holds_word_order(spark):
+    # Made-up words that differ only before their last seven letters.
+    chain = [f"{a}{b}ingness" for a in "bdfgklmnprst" for b in "aeiou"]
+    texts = [(i, " ".join(chain[i % 50:i % 50 + 10])) for i in range(400)]
+    new = [i for i in range(1000, 1100) if held_out(i)][:2]
+    texts += [(new[0], " ".join(chain[20:30])), (new[1], " ".join(reversed(chain[20:30])))]
+    score = {r["doc_id"]: r for r in lm.language_scores(documents(spark, texts)).collect()}
+    forward, backward = (score[i] for i in new)
+    assert math.isclose(forward["base_score"], backward["base_score"])
+    assert forward["score"] > backward["score"] + 10
