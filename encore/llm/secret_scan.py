@@ -4,7 +4,8 @@ Patterns alone name anything that looks like an assignment, an access key or a d
 that are stored encoded show no such words, while most long base64 or hex runs are harmless.
 So each run is decoded and reported only if what it holds parses as a key: an ASN.1 sequence
 whose nested lengths add up, a key file of length-prefixed fields, or a signed token whose
-header names an algorithm.
+header names an algorithm.  Runs may be wrapped over lines, whose breaks may be escaped as in JSON
+strings.
 """
 
 from __future__ import annotations
@@ -38,8 +39,15 @@ class SecretFinder:
         self.hex = re.compile(r"[0-9a-f]{32,}")
         self.signed = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
         self.armour = re.compile(
-            r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+            r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[nr])++)-----END \1-----")
         self.encoded = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
+        # How keys begin in base64 or hex, at the start of a run or after an escaped line break.
+        self.first_line = re.compile(
+            r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nr]))(?:M[A-P]|b3Bl|30|6[Ff]70)"
+            r"[A-Za-z0-9+/_-]{14,}={0,2}")
+        self.next_line = re.compile(
+            r"[\x20\t]*(?:\\+[nr]|[\r\n])+[\x20\t]*([A-Za-z0-9+/_-]+={0,2})")
+        self.escaped_break = re.compile(r"\\+[nr]")
 
     def __call__(self, text: str) -> list[tuple[str, int, int]]:
         """(kind, start, end) of each secret in code points, by start, then kind as listed."""
@@ -55,13 +63,49 @@ class SecretFinder:
         armoured = []
         if "PRIVATE KEY-----" in text:
             for m in self.armour.finditer(text):
-                if is_key(from_base64("".join(m[2].split()))):
+                if is_key(from_base64("".join(self.escaped_break.sub(" ", m[2]).split()))):
                     armoured.append(m.span())
                     found.append(("private_key", *m.span()))
         for m in self.encoded.finditer(text):
             if not any(a <= m.start() < b for a, b in armoured) and is_key(from_base64(m[0])):
                 found.append(("encoded_key", *m.span()))
-        return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
+        for m in self.first_line.finditer(text):
+            if not any(a <= m.start() < b for a, b in armoured) and (end := self._key_end(text, m)):
+                found.append(("encoded_key", m.start(), end))
+        return sorted(set(found), key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
+
+    def _key_end(self, text: str, first: re.Match[str]) -> int:
+        """Where the key ends whose first line is given, or 0 if there is none.
+
+        All lines but the last are as long as the first; a shorter one may also be what follows.
+        """
+        start = decoded(first[0][:min(len(first[0]), 64) // 4 * 4])
+        if start[:1] == b"\x30":
+            size, begin = _length(start, 1)
+            # Characters that the key takes in base64 and in hex.
+            lengths = (-(-4 * (begin + size) // 3), 2 * (begin + size))
+        elif start.startswith(b"openssh-key"):
+            lengths = ()
+        else:
+            return 0
+        lines, ends, held = [first[0]], [first.end()], [len(first[0].rstrip("="))]
+        while (not (lengths and held[-1] >= lengths[1]) and len(lines[-1]) == len(lines[0])
+               and (m := self.next_line.match(text, ends[-1])) and len(m[1]) <= len(lines[0])):
+            lines.append(m[1])
+            ends.append(m.end())
+            held.append(held[-1] + len(m[1].rstrip("=")))
+        # Without a length in the key, only its last line is in doubt.
+        ways = ([n for n, chars in enumerate(held, 1) if chars in lengths] if lengths
+                else [n for n in (len(lines), len(lines) - 1) if n])
+        return next((ends[n - 1] for n in ways if is_key(decoded("".join(lines[:n])))), 0)
+
+
+def decoded(text: str) -> bytes:
+    """The bytes of a run in hex or base64, or none."""
+    try:
+        return bytes.fromhex(text)
+    except ValueError:
+        return from_base64(text)
 
 
 def from_base64(text: str) -> bytes:

@@ -45,6 +45,23 @@ def test_structure_confirms_encoded_keys():
     assert kinds(block) == [("private_key", block)]
 
 
+def test_keys_in_other_encodings():
+    # Bytes chosen so that both letters that differ in base64url occur.
+    key = der(0x30, der(2, b"\0") + der(2, b"\xfb\xff\xfe" * 40) + der(2, b"\x01\0\x01"))
+    encoded = base64.b64encode(key).decode()
+    lines = [encoded[i:i + 64] for i in range(0, len(encoded), 64)]
+    escaped = "-----BEGIN PRIVATE KEY-----\\n" + "\\n".join(lines) + "\\n-----END PRIVATE KEY-----"
+    assert kinds(f'{{"private_key": "{escaped}\\n"}}') == [("private_key", escaped)]
+    assert ("encoded_key", key.hex().upper()) in kinds(f"see {key.hex().upper()} there")
+    url = base64.urlsafe_b64encode(key).decode()
+    assert "-" in url and "_" in url
+    assert kinds(f"see {url} there") == [("encoded_key", url)]
+    for line_break in ("\n", "\r\n", "\n  ", "\\n", "\\r\\n"):
+        wrapped = line_break.join(lines)
+        assert kinds(f"Key{line_break}{wrapped}{line_break}end of it") == [("encoded_key", wrapped)]
+    assert kinds("\n".join([*lines[:-1], "zz"])) == []
+
+
 def test_report_and_redaction(spark):
     texts = [(1, "é token=12345678 end"), (2, None), (3, ""), (None, "f" * 32), (1, "clean")]
     rows = {(r["doc_id"], r["spans"]): r for r in secret_scan.secret_report(
