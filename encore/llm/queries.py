@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.llm import (bpe, exact_dedup, language_model, near_duplicates, neighbours, packing,
-                        secret_scan, token_counts, toxicity, warc)
+from encore.llm import (bpe, exact_dedup, language_model, main_text, near_duplicates, neighbours,
+                        packing, ranked_search, secret_scan, token_counts, toxicity, warc)
 from encore.sources.tables import read_table
 
 
@@ -59,3 +59,14 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"),
                                                  width=4, percent=85)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return ranked_search.search(read_table(spark, folder, "documents"),
+                                read_table(spark, folder, "benchmark"))
