@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import quality
+from encore.operators import quality, spelling
 from encore.sources.tables import read_table, with_stored_order
 
 
@@ -138,3 +138,8 @@ SELECT CASE WHEN year > 0 THEN year - year % 10 END AS decade, count(DISTINCT so
 FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog
       WHERE song_id IS NOT NULL)
 GROUP BY 1"""
+
+
+def match_misspelt_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue songs within two typing errors of what plays without a match name."""
+    return spelling.match_misspelt_plays(_events(spark, folder), _catalog(spark, folder))
