@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import activity, playstats, star
+from encore.operators import activity, audience, playstats, star
+from encore.plans.warehouse import new_warehouse
 from encore.sources.tables import read_table
 
 
@@ -447,3 +448,22 @@ SELECT user_id, (SELECT count(*) FROM s WHERE s.user_id = o.user_id) AS sessions
        max(open) AS peak_sessions, make_timestamp(arg_max(t, (open, -t)) * 1000) AS peak_at,
        sum(CASE WHEN after >= 2 THEN u - t ELSE 0 END) / 1000.0::DOUBLE AS overlap_seconds
 FROM o GROUP BY 1 HAVING max(open) >= 2"""
+
+
+def rolling_active_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct listeners of the last 1, 7 and 28 days and to date, for every day, from
+    stored daily sets."""
+    warehouse = new_warehouse(spark)
+    audience.add_active_days(warehouse, _events(spark, folder))
+    return audience.listeners_per_period(audience.daily_sets(warehouse), {
+        "last_1": 1, "last_7": 7, "last_28": 28, "to_date": None})
+
+
+ROLLING_ACTIVE_LISTENERS_SQL = f"""
+WITH active AS (SELECT DISTINCT CAST(make_timestamp(ts * 1000) AS DATE) AS day, userId
+                FROM listen_events WHERE ts IS NOT NULL AND {_KNOWN})
+SELECT d.day, count(DISTINCT CASE WHEN a.day = d.day THEN userId END) AS last_1,
+       count(DISTINCT CASE WHEN a.day > d.day - 7 THEN userId END) AS last_7,
+       count(DISTINCT CASE WHEN a.day > d.day - 28 THEN userId END) AS last_28,
+       count(DISTINCT userId) AS to_date
+FROM (SELECT DISTINCT day FROM active) d JOIN active a ON a.day <= d.day GROUP BY 1"""
