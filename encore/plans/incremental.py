@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from encore import loading, schemas
 from encore.functions import time as tf
-from encore.operators import activity, layout, merge, relational, star
+from encore.operators import activity, clustering, layout, merge, relational, star
 from encore.plans.warehouse import UNLIMITED, new_warehouse, raw_inputs
 from encore.session import scratch_folder
 from encore.sources import raw_json
@@ -134,6 +134,18 @@ def rewrite_fact_layout(spark: SparkSession, folder: str, files: int | None = No
     return warehouse.read(FACT)
 
 
+def cluster_fact_for_lookups(spark: SparkSession, folder: str, files: int = 64) -> DataFrame:
+    """Rewrite the stored fact so that looking up a time, a listener or a song reads part of its
+    files; the stored rows with the number of their file."""
+    warehouse = new_warehouse(spark)
+    warehouse.replace(star.songplays(read_table(spark, folder, "listen_events"),
+                                     read_table(spark, folder, "song_catalog")), FACT)
+    warehouse.replace(clustering.clustered_files(
+        warehouse.read(FACT), ["song_id", "user_id", "start_time"], "songplay_id", files), FACT)
+    number = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("int") + 1
+    return warehouse.read(FACT).select("*", number.alias("file"))
+
+
 def ingest_new_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stage only log files not ingested before (none, here); one row per new file."""
     lines, paths, _ = raw_inputs(spark, folder)
