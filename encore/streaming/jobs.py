@@ -230,3 +230,30 @@ def current_users(spark: SparkSession, sink: str) -> DataFrame:
 def users_view(rows: DataFrame) -> DataFrame:
     return rows.select("user_id", "first_name", "last_name", "gender", "level",
                        tf.epoch_ms_to_timestamp("ts").alias("last_seen"))
+
+
+def upgrades_after_adverts(events: DataFrame, sink: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Each upgrade to paid with every advert that its listener was shown in the day before:
+    (user_id, advert_at, upgrade_at), each pair once.
+
+    Both sides drop repeated deliveries and keep their rows only as long as a row at most an
+    hour late can still meet them: adverts for a day, upgrades for that hour.  A pair is written
+    as soon as both of its rows have come, in whichever order.
+    """
+    known = F.col("userId").isNotNull() & (F.col("userId") != "") & F.col("ts").isNotNull()
+
+    def shown(page: str, name: str) -> DataFrame:
+        rows = events.where(known & (F.col("page") == page)).select(
+            F.col("userId").alias(f"{name}_user"), F.col("ts").alias(f"{name}_ms"),
+            event_time().alias(f"{name}_time"))
+        return rows.withWatermark(f"{name}_time", LATENESS).dropDuplicatesWithinWatermark(
+            [f"{name}_user", f"{name}_ms"])
+
+    adverts, upgrades = shown("Roll Advert", "advert"), shown("Submit Upgrade", "upgrade")
+    pairs = adverts.join(upgrades, (F.col("advert_user") == F.col("upgrade_user"))
+                         & (F.col("advert_time") < F.col("upgrade_time"))
+                         & (F.col("advert_time") >= F.col("upgrade_time") - F.expr("INTERVAL 1 DAY")))
+    shaped = pairs.select(F.col("advert_user").alias("user_id"),
+                          tf.epoch_ms_to_timestamp("advert_ms").alias("advert_at"),
+                          tf.epoch_ms_to_timestamp("upgrade_ms").alias("upgrade_at"))
+    return _start(shaped, checkpoint, "upgrades_after_adverts", sinks.batch_writer(sink), **kw)
