@@ -13,6 +13,8 @@ Rules, the same for every feed:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,19 +77,15 @@ def coerce(sub: Column, data_type: T.DataType, kind: Column | None = None,
     return value.cast(data_type), F.coalesce(bad, F.lit(False))
 
 
-def number_text(source: Column, key: str, sub: Column, kind: Column | None = None) -> Column:
-    """Text of a JSON number exactly as written (``26.18960`` stays so).
+def numbers_as_text(source: Column, keys: Sequence[str]) -> Column:
+    """JSON text with the numbers of some keys put in quotes, wherever those keys occur.
 
-    Parsing normalises numbers, so the token is taken from the source text and
-    used only when it reads back as the parsed value; a JSON string is kept
-    as is.
+    Parsing rewrites numbers (``26.18960`` becomes ``26.1896``) but keeps strings, so a value
+    then reads exactly as written.  Text that isn't valid JSON doesn't become so.
     """
-    token = F.regexp_extract(source, '"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    parsed = F.try_variant_get(sub, "$", "string").try_cast("double")
-    kind = kind_of(sub) if kind is None else kind
-    return (F.when(kind == "STRING", F.try_variant_get(sub, "$", "string"))
-            .when(_numeric(kind) & (token.try_cast("double") == parsed), token)
-            .when(_numeric(kind), F.try_variant_get(sub, "$", "string")))
+    number = r"-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    return F.regexp_replace(
+        source, rf'("(?:{"|".join(keys)})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')
 
 
 def is_blank(text: Column) -> Column:

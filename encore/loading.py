@@ -239,23 +239,26 @@ def full_refresh(warehouse: Warehouse, lines: DataFrame, json_paths: Sequence[st
     """Reset, stage both raw inputs and build the star; (table, status, rows) per table.
 
     Repeatable: a rerun, also after a failure, starts from an empty warehouse
-    and numbers the fact identically.  On failure the ``refresh_status`` table
-    records each table as ``ok`` or ``failed`` and the error names the step
-    and the table.
+    and numbers the fact identically.  The new tables take the place of the old
+    ones together, once all are built: after a failure or a stop at any step the
+    warehouse has the tables of the last good refresh.  The ``refresh_status``
+    table beside them then records each table of the failed run as ``ok`` or
+    ``failed``, and the error names the step and the table.
     """
     names = [spec.name for spec in schemas.WAREHOUSE_TABLES]
     completed: list[str] = []
     step = "reset"
     try:
-        reset_warehouse(warehouse)
-        step = schemas.STAGING_EVENTS.name
-        load_events(warehouse, lines, json_paths, max_errors)
-        completed.append(step)
-        step = schemas.STAGING_SONGS.name
-        load_songs(warehouse, files, max_errors)
-        completed.append(step)
-        step = "star"
-        build_star(warehouse, written=completed)
+        with warehouse.batch():
+            reset_warehouse(warehouse)
+            step = schemas.STAGING_EVENTS.name
+            load_events(warehouse, lines, json_paths, max_errors)
+            completed.append(step)
+            step = schemas.STAGING_SONGS.name
+            load_songs(warehouse, files, max_errors)
+            completed.append(step)
+            step = "star"
+            build_star(warehouse, written=completed)
     except Exception as err:
         _record_status(warehouse, [(n, "ok" if n in completed else "failed", 0) for n in names])
         raise RuntimeError(f"full refresh failed at {step}: {err}") from err

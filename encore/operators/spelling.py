@@ -74,8 +74,9 @@ def misspelt_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """(artist, song, plays) of song plays whose artist and title no catalogue row has together."""
     named = filter_plays(events).where(F.col("artist").isNotNull() & F.col("song").isNotNull())
     known = catalog.select(F.col("artist_name").alias("artist"), F.col("title").alias("song")).distinct()
-    return (named.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("plays"))
-            .join(known, ["artist", "song"], "left_anti"))
+    # Stored first: Spark would otherwise compare the single plays, and one song may have many.
+    counts = materialize(named.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("plays")))
+    return counts.join(known, ["artist", "song"], "left_anti")
 
 
 def match_misspelt_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -110,8 +110,8 @@ def with_reasons(parsed: DataFrame, text_col: str) -> DataFrame:
     return parsed.where(F.col("outcome") != UNPARSED).unionByName(unparsed)
 
 
-def _typed_columns(df: DataFrame, keep: list[str], sources: list[tuple[str, str, T.DataType]],
-                   extra=None) -> DataFrame:
+def _typed_columns(df: DataFrame, keep: list[str],
+                   sources: list[tuple[str, str, T.DataType]]) -> DataFrame:
     """Evaluate sub-values, then their kinds, then typed values, one projection each.
 
     ``sources`` lists (output column, JSON path, type).  Separate projections
@@ -129,8 +129,6 @@ def _typed_columns(df: DataFrame, keep: list[str], sources: list[tuple[str, str,
     values, flags = [], []
     for i, (name, _, data_type) in enumerate(sources):
         value, bad = jv.coerce(F.col(f"_s{i}"), data_type, F.col(f"_k{i}"), F.col(f"_t{i}"))
-        if extra is not None:
-            value = extra(name, F.col(f"_s{i}"), F.col(f"_k{i}"), value)
         values.append(value.alias(name))
         flags.append(bad.alias(f"_b{i}"))
     df = df.select(*keep, "_v", *values, *flags)
@@ -208,15 +206,10 @@ def parse_song_files(files: DataFrame, schema: T.StructType = STG_SONGS) -> Data
     columns (NULL unless good).
     """
     keep = ["path", "body"]
-    parsed = with_single_value(files.select(*keep), "body", "_v")
-
-    def exact_coordinates(name, sub, kind, value):
-        if name in _COORDINATES:
-            return jv.number_text(F.col("body"), name, sub, kind)
-        return value
-
+    parsed = with_single_value(files.select(*keep, jv.numbers_as_text(
+        F.col("body"), _COORDINATES).alias("_text")), "_text", "_v")
     sources = [(f.name, f"$['{f.name}']", f.dataType) for f in schema.fields]
-    typed = _typed_columns(parsed, keep, sources, exact_coordinates)
+    typed = _typed_columns(parsed, keep, sources)
     outcome = _classify(F.col("body"), F.col("_v"), F.col("_bad_type"), F.lit(False))
     good = outcome == GOOD
     return typed.select("path", _if_bad("body", outcome), outcome.alias("outcome"),

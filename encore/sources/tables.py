@@ -114,13 +114,33 @@ class Warehouse:
 
     @contextmanager
     def batch(self):
-        """Record several table changes with one manifest write."""
+        """Record several table changes with one manifest write, once all have succeeded.
+
+        Until then other jobs see the tables as they were, and after an error so does this one.
+        A batch within another is part of it.
+        """
+        if self._pending is not None:
+            yield self
+            return
         self._pending = []
         try:
             yield self
-        finally:
-            rows, self._pending = self._pending, None
-            self._write_manifest(rows)
+        except BaseException:
+            self._pending = None
+            self.reload()
+            raise
+        rows, self._pending = self._pending, None
+        self._write_manifest(rows)
+
+    def reload(self) -> None:
+        """Go back to the tables that the manifest names; without a manifest, to none."""
+        try:
+            last = Warehouse.open(self.spark, self.root)
+        except FileNotFoundError:
+            self.reset()
+        else:
+            self.generation, self._paths, self._schemas = (
+                last.generation, last._paths, last._schemas)
 
     def path(self, name: str) -> str:
         return self._paths.get(name, f"{self.root}/{self.generation}/{name}")

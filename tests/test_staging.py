@@ -102,6 +102,25 @@ def test_each_reason(spark):
         12, 1, 1540000000000, 2.5)
 
 
+def test_coordinates_stay_as_written(spark):
+    """Made-up song files that name a coordinate more than once, or in odd places."""
+    bodies = [('{"old": {"artist_latitude": 26.1896}, "artist_latitude": 26.18960}', "26.18960"),
+              ('{"artist_latitude":1.5,"artist_latitude" : -2.500 }', "-2.500"),
+              ('{"artist_latitude": 7.10, "x": [{"artist_latitude": 7.1}]}', "7.10"),
+              ('{"title": "\\"artist_latitude\\": 3.0,", "artist_latitude": 1E2}', "1E2"),
+              ('{"artist_latitude": " 4.0 "}', " 4.0 "), ('{"artist_latitude": null}', None),
+              ('{"old": {"artist_latitude": 5.0}}', None), ('{"artist_latitude": 01.0}', "bad"),
+              ('{"artist_latitude": [1.0]}', "bad")]
+    files = spark.createDataFrame([(str(i), body) for i, (body, _) in enumerate(bodies)],
+                                  "path string, body string")
+    rows = {int(r["path"]): r for r in raw_json.parse_song_files(files).collect()}
+    for i, (_, expected) in enumerate(bodies):
+        if expected == "bad":
+            assert rows[i]["outcome"] != "good"
+        else:
+            assert (rows[i]["outcome"], rows[i]["artist_latitude"]) == ("good", expected)
+
+
 def test_path_list_length_is_checked_before_reading(spark):
     with pytest.raises(ValueError):
         raw_json.check_path_list(["$['artist']"] * 17)

@@ -159,6 +159,28 @@ def test_failed_refresh_leaves_failed_status(spark, scratch):
     assert status["stg_events"] == "failed" and status["songplays"] == "failed"
 
 
+@pytest.mark.parametrize("step", ["load_events", "load_songs", "build_star", "table_counts"])
+def test_failed_refresh_keeps_the_last_good_tables(spark, small, scratch, monkeypatch, step):
+    inputs = jobs.raw_inputs(spark, small)
+    report = loading.full_refresh(Warehouse(spark, scratch), *inputs, max_errors=None)
+    work = getattr(loading, step)
+
+    def fail_afterwards(*args, **kw):
+        work(*args, **kw)
+        raise OSError("disk full")
+
+    monkeypatch.setattr(loading, step, fail_afterwards)
+    failed = Warehouse(spark, scratch)  # as a scheduled job starts
+    with pytest.raises((RuntimeError, OSError)):
+        loading.full_refresh(failed, *inputs, max_errors=None)
+    monkeypatch.undo()
+    for warehouse in (failed, Warehouse.open(spark, scratch)):
+        counts = loading.table_counts(warehouse).collect()
+        assert {(r[0], r[1]) for r in counts} == {(name, n) for name, _, n in report}
+    if step.startswith("load"):  # later, each table had been built
+        assert "failed" in {r["status"] for r in failed.read("refresh_status").collect()}
+
+
 def test_warehouse_reopens_in_a_later_job(spark, fixture_warehouse):
     loading.build_star(fixture_warehouse)
     again = Warehouse.open(spark, fixture_warehouse.root)
