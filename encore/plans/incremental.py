@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from encore import loading, schemas
 from encore.functions import time as tf
-from encore.operators import activity, clustering, layout, merge, relational, star
+from encore.operators import activity, clustering, layout, merge, relational, song_totals, star
 from encore.plans.warehouse import UNLIMITED, new_warehouse, raw_inputs
-from encore.session import scratch_folder
+from encore.session import materialize, scratch_folder
 from encore.sources import raw_json
 from encore.sources.tables import Warehouse, read_table
 
@@ -168,3 +168,41 @@ def backfill_late_songs(spark: SparkSession, folder: str) -> DataFrame:
     loading.quarantine_rows(warehouse, result, schemas.STAGING_SONGS.name, "body", None)
     songs = raw_json.good_rows(result, schemas.STG_SONGS)
     return merge.complete_plays(warehouse, WAITING_PLAYS, COMPLETED_PLAYS, songs)
+
+
+def refresh_song_totals(warehouse: Warehouse, log: DataFrame, catalog: DataFrame,
+                        new_log: DataFrame, new_songs: DataFrame) -> None:
+    """Store each song's daily totals over ``log`` as delivered, and then apply as changes the
+    plays that only ``new_log`` has, the ``new_songs`` and the withdrawal of repeated rows."""
+    columns = log.columns
+    old = song_totals.counted_plays(relational.filter_plays(log))
+    new = song_totals.counted_plays(relational.filter_plays(new_log).select(columns))
+    # Rows equal in all columns, NULL equal to NULL, meet in one group.
+    plays = materialize(
+        old.withColumn("new", F.lit(0)).unionByName(new.withColumn("new", F.lit(1)))
+        .groupBy(*columns).agg(F.sum(F.when(F.col("new") == 0, F.col("n")).otherwise(0)).alias("old")))
+    times = lambda n: plays.withColumn("n", n).where(F.col("n") != 0)
+    names = song_totals.song_names(catalog)
+    late_names = materialize(song_totals.song_names(new_songs).subtract(names))
+    arrived = F.when(F.col("old") == 0, 1).otherwise(0)
+    repeated = F.when(F.col("old") > 1, 1 - F.col("old")).otherwise(0)
+    every_name = names.unionByName(late_names)
+    for number, changed in enumerate([
+            song_totals.changes(times(F.col("old")), names),
+            song_totals.changes(times(arrived), names),
+            song_totals.changes(times(F.col("old") + arrived), late_names),
+            song_totals.changes(times(repeated), every_name)]):
+        song_totals.apply_changes(warehouse, number, changed)
+
+
+def current_song_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each song's daily plays and listeners, kept current as log lines and songs arrive and
+    repeated deliveries are withdrawn."""
+    warehouse = new_warehouse(spark)
+    lines, paths, files = raw_inputs(spark, folder)
+    loading.stage_sources(warehouse, lines, paths, files, UNLIMITED)
+    refresh_song_totals(
+        warehouse, read_table(spark, folder, "listen_events"), read_table(spark, folder, "song_catalog"),
+        warehouse.read(schemas.STAGING_EVENTS.name, schemas.STG_EVENTS),
+        warehouse.read(schemas.STAGING_SONGS.name, schemas.STG_SONGS))
+    return warehouse.read(song_totals.TOTALS).select("song_id", "day", "plays", "listeners")
