@@ -323,3 +323,26 @@ def shared_accounts(sessions: DataFrame, day_ms: int = 86_400_000) -> DataFrame:
             .select("user_id", "sessions", "peak_sessions",
                     tf.epoch_ms_to_timestamp(-F.col("peak.col2")).alias("peak_at"),
                     (F.col("shared") / 1000.0).cast("double").alias("overlap_seconds")))
+
+
+def unusual_play_hours(events: DataFrame, times: float = 5.0) -> DataFrame:
+    """Clock hours (UTC) with far more or fewer plays than usual for their weekday and hour.
+
+    ``usual`` is the median over all weeks and ``spread`` the median distance from it, at least
+    1; neither moves much for a few outages or peaks.  An hour is unusual if its plays are more
+    than ``times`` the spread away.  Repeated rows count once; hours without plays count as 0.
+    """
+    hour = F.floor(F.col("ts") / 3_600_000)
+    counts = (relational.filter_plays(events).where(F.col("ts").isNotNull()).distinct()
+              .groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("plays")))
+    counts = materialize(counts)
+    every = counts.agg(F.min("hour").alias("low"), F.max("hour").alias("high")).where(
+        F.col("low").isNotNull()).select(F.explode(F.sequence("low", "high")).alias("hour"))
+    hours = every.join(counts, "hour", "left").select(
+        "hour", F.pmod("hour", F.lit(24 * 7)).alias("slot"), F.coalesce("plays", F.lit(0)).alias("plays"))
+    usual = hours.groupBy("slot").agg(F.median("plays").alias("usual"))
+    away = hours.join(usual, "slot").withColumn("away", F.abs(F.col("plays") - F.col("usual")))
+    spread = away.groupBy("slot").agg(F.greatest(F.median("away"), F.lit(1.0)).alias("spread"))
+    return away.join(spread, "slot").where(F.col("away") > times * F.col("spread")).select(
+        tf.epoch_ms_to_timestamp(F.col("hour") * 3_600_000).alias("hour_start"), "plays", "usual",
+        "spread")

@@ -467,3 +467,23 @@ SELECT d.day, count(DISTINCT CASE WHEN a.day = d.day THEN userId END) AS last_1,
        count(DISTINCT CASE WHEN a.day > d.day - 28 THEN userId END) AS last_28,
        count(DISTINCT userId) AS to_date
 FROM (SELECT DISTINCT day FROM active) d JOIN active a ON a.day <= d.day GROUP BY 1"""
+
+
+def unusual_play_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours with far more or fewer song plays than usual for that weekday and hour."""
+    return activity.unusual_play_hours(_events(spark, folder))
+
+
+UNUSUAL_PLAY_HOURS_SQL = """
+WITH counts AS (SELECT CAST(floor(ts / 3600000) AS BIGINT) AS hour, count(*) AS plays
+                FROM (SELECT DISTINCT * FROM listen_events WHERE page = 'NextSong' AND ts IS NOT NULL)
+                GROUP BY 1),
+     hours AS (SELECT h.hour, h.hour % 168 AS slot, coalesce(plays, 0) AS plays
+               FROM (SELECT unnest(generate_series(min(hour), max(hour))) AS hour FROM counts) h
+               LEFT JOIN counts USING (hour)),
+     away AS (SELECT *, median(plays) OVER (PARTITION BY slot) AS usual FROM hours),
+     judged AS (SELECT *, greatest(1.0, median(abs(plays - usual)) OVER (PARTITION BY slot)) AS spread
+                FROM away)
+SELECT make_timestamp(hour * 3600000000) AS hour_start, plays, CAST(usual AS DOUBLE) AS usual,
+       CAST(spread AS DOUBLE) AS spread
+FROM judged WHERE abs(plays - usual) > 5 * spread"""
