@@ -7,6 +7,9 @@ values.  Days and months are UTC calendar units of the epoch-millisecond ts.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -346,3 +349,27 @@ def unusual_play_hours(events: DataFrame, times: float = 5.0) -> DataFrame:
     return away.join(spread, "slot").where(F.col("away") > times * F.col("spread")).select(
         tf.epoch_ms_to_timestamp(F.col("hour") * 3_600_000).alias("hour_start"), "plays", "usual",
         "spread")
+
+
+def frequent_page_sequences(events: DataFrame, share: float = 0.02) -> DataFrame:
+    """Sequences of pages, plays left out, that at least ``share`` of all sessions go through:
+    pages and the number of sessions.
+
+    A session goes through a sequence if its pages come in that order, with others between them
+    or not.  Repeated rows count once.  Longer sequences are only looked for among the sessions
+    that go through their beginning.
+    """
+    rows = events.select("sessionId", "iteminSession", "page", "ts").distinct()
+    sessions = events.select("sessionId").distinct().count()
+    order = F.struct("iteminSession", "ts", "page")
+    paths = materialize(
+        rows.where(F.col("page") != relational.PLAY_PAGE).groupBy("sessionId")
+        .agg(F.array_sort(F.collect_list(order)).alias("steps"))
+        .select(F.transform("steps", lambda s: F.array(s.page)).alias("sequence")))
+    least, with_pages = math.ceil(share * sessions - 1e-9), paths.count()
+    if not with_pages:
+        return events.sparkSession.createDataFrame([], "pages array<string>, sessions bigint")
+    found = PrefixSpan(minSupport=max(0, least - 0.5) / with_pages, maxPatternLength=1_000,
+                       sequenceCol="sequence").findFrequentSequentialPatterns(paths)
+    return found.where(F.col("freq") >= least).select(
+        F.flatten("sequence").alias("pages"), F.col("freq").alias("sessions"))

@@ -109,3 +109,34 @@ def songs_per_decade(catalog: DataFrame) -> DataFrame:
     return songs.groupBy(decade.alias("decade")).agg(
         F.countDistinct("song_id").alias("songs"), F.count(F.lit(1)).alias("rows"),
         (exact_sum("duration") / F.count("duration")).alias("mean_duration"))
+
+
+COORDINATES = ("artist_latitude", "artist_longitude")
+
+
+def delivery_changes(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What each delivered song file would change: path, song_id, status and changed columns.
+
+    ``files`` has a path and the catalogue's columns.  A file is ``new`` if the catalogue lacks
+    its song, ``changed`` if it differs in a column from all of the song's catalogue rows, and
+    else ``same``.  NULL equals NULL, and coordinates compare as numbers where both are.
+    """
+    columns = [c for c in catalog.columns if c != "song_id"]
+    rows = files.where(F.col("song_id").isNotNull()).select("path", "song_id", *columns)
+    known = catalog.select("song_id", *[F.col(c).alias(f"_{c}") for c in columns]).distinct()
+
+    def equal(c: str) -> F.Column:
+        same = F.col(c).eqNullSafe(F.col(f"_{c}"))
+        number = lambda name: F.col(name).try_cast("double")
+        return same | F.coalesce(number(c) == number(f"_{c}"), F.lit(False)) \
+            if c in COORDINATES else same
+
+    found = (rows.join(known.withColumn("_known", F.lit(True)), "song_id", "left")
+             .groupBy("path", "song_id").agg(
+        F.max("_known").alias("known"), *[F.max(equal(c)).alias(c) for c in columns]))
+    changed = F.when(F.col("known"), F.filter(
+        F.array(*[F.when(~F.col(c), F.lit(c)) for c in columns]), lambda c: c.isNotNull())).otherwise(
+        F.array().cast("array<string>"))
+    return found.select("path", "song_id", changed.alias("changed"), "known").select(
+        "path", "song_id", F.when(F.col("known").isNull(), "new").when(
+            F.size("changed") > 0, "changed").otherwise("same").alias("status"), "changed")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.layout import replicated
+from encore.session import materialize
 
 PLAY_PAGE = "NextSong"
 
@@ -97,22 +98,22 @@ def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, Sequence[tuple[str, str]]]],
-              broadcast_rows: int | None = None) -> DataFrame:
+              broadcast_bytes: int | None = None) -> DataFrame:
     """Attach dimension attributes to each fact row without changing the row count.
 
     ``dims`` lists ``(dimension, key, [(column, output name), ...])``.  Each
     dimension is first reduced to one row per key, so a repeated key can never
-    multiply fact rows, then left-joined on the key.  With ``broadcast_rows``
-    a dimension of at most that many rows (counted first) is replicated to
-    every worker; otherwise Spark decides from measured sizes.
+    multiply fact rows, then left-joined on the key.  With ``broadcast_bytes``
+    it is stored first, and replicated to every worker if it takes at most that
+    many bytes; otherwise Spark decides from measured sizes.
     """
     out = fact
     for dim, key, attrs in dims:
         one = one_row_per_key(dim, key).select(
             F.col(key).alias(f"_k_{key}"), *[F.col(a).alias(alias) for a, alias in attrs]
         )
-        if broadcast_rows is not None:
-            one = replicated(one, broadcast_rows)
+        if broadcast_bytes is not None:
+            one = replicated(materialize(one), broadcast_bytes)
         out = out.join(one, out[key] == one[f"_k_{key}"], "left").drop(f"_k_{key}")
     return out
 

@@ -487,3 +487,8 @@ WITH counts AS (SELECT CAST(floor(ts / 3600000) AS BIGINT) AS hour, count(*) AS
 SELECT make_timestamp(hour * 3600000000) AS hour_start, plays, CAST(usual AS DOUBLE) AS usual,
        CAST(spread AS DOUBLE) AS spread
 FROM judged WHERE abs(plays - usual) > 5 * spread"""
+
+
+def frequent_page_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of app pages that at least 2% of sessions go through."""
+    return activity.frequent_page_sequences(_events(spark, folder))

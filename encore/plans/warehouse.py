@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import loading, schemas
-from encore.operators import checks, merge, star
+from encore.operators import checks, merge, quality, star
 from encore.session import materialize, scratch_folder
 from encore.sources import raw_json
 from encore.sources.tables import Warehouse, conform, read_table
@@ -83,6 +83,14 @@ def quarantine_bad_song_files(spark: SparkSession, folder: str) -> DataFrame:
             .select("path", "reason"))
 
 
+def song_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each newly delivered song file would change in the catalogue."""
+    _, _, files = raw_inputs(spark, folder)
+    parsed = loading.parse_once(spark, raw_json.parse_song_files(files), "song_deliveries")
+    good = parsed.where(F.col("outcome") == raw_json.GOOD)
+    return quality.delivery_changes(good, read_table(spark, folder, "song_catalog"))
+
+
 def stage_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Stage events then songs; rows loaded and bad inputs per staging table."""
     lines, paths, files = raw_inputs(spark, folder)

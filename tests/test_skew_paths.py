@@ -59,9 +59,11 @@ def test_level_runs_across_days_match_a_sequential_scan(spark):
 def test_replicated_checks_size(spark):
     small = spark.range(5)
     big = spark.range(50)
-    hinted = layout.replicated(small, 10)
+    hinted = layout.replicated(small, 100)  # 8 bytes a row and 9 a one-digit value
     assert hinted is not small and hinted.count() == 5
-    assert layout.replicated(big, 10) is big
+    assert layout.replicated(big, 100) is big
+    long = spark.createDataFrame([("é" * 100,)], "name string")
+    assert layout.replicated(long, 200) is long and layout.replicated(long, 216) is not long
 
 
 def test_json_folder_stream_stages_each_file_once(spark, small, scratch):
