@@ -9,8 +9,6 @@ file line), ``event_json_paths`` (the JSON path list) and ``song_json_files``
 
 from __future__ import annotations
 
-import secrets
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,11 +132,12 @@ def verify_load(spark: SparkSession, folder: str) -> DataFrame:
 def erase_cancelled_listeners(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
     """Remove the personal data of listeners who cancelled; the activity log that remains.
 
-    ``secret`` keys the pseudonyms; by default it is random and forgotten afterwards.
+    ``secret`` keys the pseudonyms; by default it is random and forgotten afterwards.  The folders
+    that the erasure replaced are left to the retention job (``merge.erase_cancelled`` names them).
     """
     warehouse = staged_from_tables(spark, folder)
     loading.build_star(warehouse)
-    merge.erase_cancelled(warehouse, secret or secrets.token_hex(32))
+    merge.erase_cancelled(warehouse, loading.QUARANTINE, secret)
     return warehouse.read(schemas.STAGING_EVENTS.name, schemas.STG_EVENTS)
 
 

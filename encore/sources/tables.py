@@ -211,12 +211,19 @@ class Warehouse:
         """
         df.drop(column).write.mode("append").parquet(f"{self.path(name)}/{column}={value}")
 
-    def replace(self, df: DataFrame, name: str) -> None:
+    def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Write ``df`` as the new content of ``name``, switching over only once written."""
         target = f"{self.root}/{self.generation}/{name}-{_new_id()}"
-        df.write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
         self._paths[name] = target
         self._record(name, target)
 
+    def superseded(self, names: Sequence[str]) -> list[str]:
+        """Folders that once held the named tables, in any generation, and no longer do."""
+        rows = self.spark.read.parquet(f"{self.root}/{MANIFEST}").select("table_name", "folder")
+        current = {self.path(name) for name in names}
+        return sorted({r["folder"] for r in rows.collect() if r["table_name"] in names and r["folder"]}
+                      - current)
+
     def count(self, name: str) -> int:
         return self.read(name).count()

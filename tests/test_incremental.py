@@ -7,6 +7,7 @@ import math
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from encore import loading, schemas
@@ -185,3 +186,46 @@ def test_cancelled_listeners_are_erased_everywhere(spark, small):
                      rows_of(before.where(F.col("userId").isin(*gone)).select(open_columns)), "erased")
     assert after.where(erased & F.coalesce("firstName", "lastName", "gender", "location", "userAgent",
                                            F.col("registration").cast("string")).isNotNull()).count() == 0
+
+
+def test_erasure_reaches_every_table_and_survives_a_stop(spark, small, monkeypatch):
+    warehouse = jobs.staged_from_tables(spark, small)
+    log = read_table(spark, small, "listen_events")
+    gone = [r[0] for r in log.where("page = 'Cancellation Confirmation' AND userId <> ''")
+            .select("userId").distinct().collect()]
+    # Made-up quarantined lines: of a cancelled listener, of another, and one cut off.
+    lines = [(f'{{"userId":"{gone[0]}","firstName":"Ada"', 1), ('{"userId": "x", "ts": "?"}', 2),
+             ('{"firstName":"Ada","las', 3)]
+    bad = spark.createDataFrame(lines, "text string, line_no int").select(
+        F.lit("stg_events").alias("table_name"), F.lit("f").alias("path"), "line_no",
+        F.lit("not_json").alias("reason"), "text")
+    warehouse.append_partition(bad, loading.QUARANTINE, "table_name", "stg_events")
+    loading.build_star(warehouse)
+
+    replace, done = warehouse.replace, []
+
+    def stop_at_the_log(df, name, *args):
+        if name == "stg_events" and not done:
+            done.append(name)
+            raise OSError("stopped")
+        replace(df, name, *args)
+
+    monkeypatch.setattr(warehouse, "replace", stop_at_the_log)
+    with pytest.raises(OSError):
+        merge.erase_cancelled(warehouse, loading.QUARANTINE)
+    users = {r[0] for r in warehouse.read("users").select("user_id").collect()}
+    folders = merge.erase_cancelled(warehouse, loading.QUARANTINE)
+
+    ids = {t: {r[0] for r in warehouse.read(t).select(c).distinct().collect()}
+           for t, c in (("users", "user_id"), ("songplays", "user_id"), ("stg_events", "userId"))}
+    assert not set(gone) & set().union(*ids.values())
+    assert users == ids["users"] and ids["songplays"] <= ids["users"] <= ids["stg_events"]
+    texts = {r["line_no"]: r["text"] for r in warehouse.read(loading.QUARANTINE).where("path = 'f'").collect()}
+    assert texts == {1: None, 2: lines[1][0], 3: None}
+    # Whatever still holds their data is named, and nothing that is in use.
+    held = {f for f in folders if "userId" in spark.read.parquet(f).columns
+            and spark.read.parquet(f).where(F.col("userId").isin(gone)).count()}
+    assert held and not {warehouse.path(t) for t in ids} & set(folders)
+    assert warehouse.read(merge.SECRET).count() == 0
+    merge.erase_cancelled(warehouse, loading.QUARANTINE)
+    assert {r[0] for r in warehouse.read("users").select("user_id").collect()} == users
