@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import quality, spelling
+from encore.operators import column_rules, quality, spelling
 from encore.sources.tables import read_table, with_stored_order
 
 
@@ -143,3 +143,8 @@ GROUP BY 1"""
 def match_misspelt_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue songs within two typing errors of what plays without a match name."""
     return spelling.match_misspelt_plays(_events(spark, folder), _catalog(spark, folder))
+
+
+def catalogue_column_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which catalogue columns determine which others, with the rows that break each rule."""
+    return column_rules.column_rules(_catalog(spark, folder))
