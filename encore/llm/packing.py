@@ -25,6 +25,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from encore.llm.bpe import BYTE_BPE, BYTE_PATTERN, byte_letters, tokenizer_path
 from encore.llm.texts import send_few_rows, slices, text_of
@@ -141,6 +142,15 @@ def byte_encoding(path: str) -> tiktoken.Encoding:
         special_tokens={x["content"]: x["id"] for x in spec["added_tokens"]})
 
 
+def token_ids(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
+    """Token ids of a text, special tokens in it read as such."""
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its pattern gives up on a million blanks in a row; slower, but never does
+        return np.array(Tokenizer.from_file(encoding.name).encode(
+            text, add_special_tokens=False).ids)
+
+
 def tokenized_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer: str,
                      folder: str | None) -> DataFrame:
     """Token pieces of each document: (doc_id, piece, start, length, ids_crc32)."""
@@ -154,7 +164,7 @@ def tokenized_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer: str
             for part, texts in slices(batch):
                 out = []
                 for row, text in enumerate(texts):
-                    ids = encoding.encode_to_numpy(text, allowed_special="all")
+                    ids = token_ids(text, encoding)
                     ids = memoryview(ids.astype("<u4").tobytes() + end)
                     n = len(ids) // 4
                     bounds = [0, *range(n % capacity or capacity, n, capacity), n]

@@ -48,3 +48,10 @@ def test_pieces_fill_sequences(spark):
 
 def test_no_documents(spark):
     assert packing.pack_documents(documents(spark, [])).count() == 0
+
+
+def test_a_million_blanks_in_a_row():
+    path = bpe.tokenizer_path(bpe.BYTE_BPE)
+    text = "a b" + " " * 1_000_001 + "c <|endoftext|>\n"
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(text, packing.byte_encoding(path)).tolist() == expected
