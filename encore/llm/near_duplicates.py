@@ -276,11 +276,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     groups = stored(connected_components(first_links, "a", "b"), "first-groups")
 
     # Lists whose members still belong to several groups: compare across groups only.
-    # Their sketches are folded to 256 bits, which tell smaller sets apart at once.
+    # Sketches folded to 256 bits tell smaller sets apart at once, whole ones nearly all others.
     fold = lambda i: F.aggregate(
         F.filter("sketch", lambda _, at: at % 4 == i), F.lit(0).cast("bigint"),
         lambda x, y: x.bitwiseXOR(y)).alias(f"s{i}")
-    grouped = (nodes.select("node", "size", *(fold(i) for i in range(4)))
+    grouped = (nodes.select("node", "size", "sketch", *(fold(i) for i in range(4)))
                .join(groups.select(F.col("id").alias("node"), "component"), "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     members = members.select("signature", "node").join(grouped, "node")
@@ -297,6 +297,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
                        & (100 * F.col("a.size") >= percent * F.col("b.size"))
                        & (100 * F.col("b.size") >= percent * F.col("a.size"))
                        & ((100 + percent) * apart
+                          <= (100 - percent) * (F.col("a.size") + F.col("b.size")))
+                       & ((100 + percent) * differing_bits("a.sketch", "b.sketch")
                           <= (100 - percent) * (F.col("a.size") + F.col("b.size"))))
                 .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
     links = first_links.unionByName(similar(crossing, "second-links"))
