@@ -280,7 +280,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     fold = lambda i: F.aggregate(
         F.filter("sketch", lambda _, at: at % 4 == i), F.lit(0).cast("bigint"),
         lambda x, y: x.bitwiseXOR(y)).alias(f"s{i}")
-    grouped = (nodes.select("node", "size", "sketch", *(fold(i) for i in range(4)))
+    grouped = (nodes.select("node", "size", *(fold(i) for i in range(4)))
                .join(groups.select(F.col("id").alias("node"), "component"), "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     members = members.select("signature", "node").join(grouped, "node")
@@ -288,6 +288,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
                   .agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where(F.col("low") < F.col("high")).select("signature"))
     members = stored(members.join(open_lists, "signature"), "open-members")
+    # Whole sketches aren't stored with every member: they take far more room than the rest.
+    members = members.join(sketches.select("node", "sketch"), "node")
     a, b = members.alias("a"), members.alias("b")
     apart = sum((F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(4)),
                 F.lit(0))
