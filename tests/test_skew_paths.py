@@ -10,7 +10,7 @@ import random
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from encore.operators import activity, layout, ordered, playstats
+from encore.operators import activity, layout, ordered, playstats, relational
 from encore.schemas import STG_EVENTS
 from encore.sources import files, raw_json
 from encore.streaming import jobs, sinks
@@ -116,3 +116,26 @@ def test_running_count_across_buckets(spark):
     got = ordered.running_count(df, "g", "p", F.col("f"), "n", chunk=7).collect()
     for r in got:
         assert r["n"] == sum(1 for _, p, f in rows if f and p <= r["p"])
+
+
+def test_plays_of_a_popular_song_are_matched_in_several_tasks(spark):
+    # Made-up plays: most are of one song, which the catalogue lists twice.
+    plays = spark.range(4000).select(
+        F.col("id").alias("ts"), (F.col("id") % 50).cast("string").alias("userId"),
+        (F.col("id") % 70).cast("int").alias("sessionId"), F.lit("A").alias("artist"),
+        F.when(F.col("id") % 10 == 0, F.concat(F.lit("s"), F.col("id") % 90)).when(
+            F.col("id") % 10 < 9, F.lit("hit")).alias("song"), F.lit(1.5).alias("length"))
+    catalog = spark.createDataFrame(
+        [("A", "hit", 1.5, "1"), ("A", "hit", 1.5, "2"), ("A", "hit", 2.5, "3"), ("A", "s10", 1.5, "4"),
+         ("A", None, 1.5, "5")], "artist_name string, title string, duration double, song_id string")
+    got = relational.match_plays(plays.hint("merge"), catalog, at_least=1000, parts=16).select(
+        "e.ts", "c.song_id", F.spark_partition_id().alias("task"))
+    direct = relational.match_catalog(plays, catalog).select("e.ts", "c.song_id")
+    assert_same_rows(rows_of(got.drop("task")), rows_of(direct), "matches")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        most = got.groupBy("task").count().agg(F.max("count")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert most < direct.count() / 2
