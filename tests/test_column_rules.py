@@ -42,3 +42,12 @@ def test_nulls_and_empty_tables(spark):
     found = column_rules.column_rules(table, 0.0).collect()
     assert {(tuple(r[0]), r[1]): r[2] for r in found} == plain_rules(rows, ["a", "b", "c"], 0.0)
     assert column_rules.column_rules(table.limit(0)).count() == 0
+
+
+def test_most_sets_are_ruled_out_uncounted(spark, small, monkeypatch):
+    counted, count = [], column_rules._exceptions
+    monkeypatch.setattr(column_rules, "_exceptions", lambda rows, rules, every=1: (
+        counted.extend(rules if every == 1 else []), count(rows, rules, every))[1])
+    catalog = read_table(spark, small, "song_catalog")
+    assert column_rules.column_rules(catalog).count() > 5
+    assert len(counted) < 200
