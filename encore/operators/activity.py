@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import time as tf
@@ -94,18 +94,31 @@ def page_counts(events: DataFrame) -> DataFrame:
 
 
 def page_transitions(events: DataFrame, chunk: int = 1000) -> DataFrame:
-    """Pairs of pages where the second has the next greater position in the session."""
-    rows = materialize(relational.distinct_rows(events)
-                       .where(F.col("sessionId").isNotNull() & F.col("iteminSession").isNotNull())
-                       .select("sessionId", "iteminSession", "page"))
-    positions = rows.select("sessionId", "iteminSession").distinct()
-    nxt = ordered.next_position(positions, "sessionId", "iteminSession", "next_item", chunk)
-    src = rows.join(nxt.where(F.col("next_item").isNotNull()), ["sessionId", "iteminSession"])
-    dst = rows.select("sessionId", F.col("iteminSession").alias("next_item"),
-                      F.col("page").alias("to_page"))
-    return (src.join(dst, ["sessionId", "next_item"])
-            .groupBy(F.col("page").alias("from_page"), "to_page")
-            .agg(F.count(F.lit(1)).alias("transitions")))
+    """Pairs of pages where the second has the next greater position in the session.
+
+    Rows are dealt once, by session and ``chunk`` positions; the last position of a chunk is
+    joined to the first of the session's next one.
+    """
+    place = ["sessionId", "_b"]
+    # Of the other columns only their hashes are needed, to tell repeated rows.
+    others = [F.xxhash64(c) for c in events.columns if c not in ("sessionId", "iteminSession", "page")]
+    rows = (events.where(F.col("sessionId").isNotNull() & F.col("iteminSession").isNotNull())
+            .select("sessionId", F.floor(F.col("iteminSession") / chunk).alias("_b"), "iteminSession", "page",
+                    F.xxhash64(F.lit(0), *others).alias("_rest"), F.xxhash64(F.lit(1), *others).alias("_same"))
+            .repartition(*place).distinct())
+    pages = (rows.groupBy(*place, "iteminSession", "page").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy(*place, "iteminSession").agg(F.collect_list(F.struct("page", "n")).alias("pages")))
+    inside = Window.partitionBy(*place).orderBy("iteminSession")
+    steps = materialize(pages.select(*place, "pages", F.lead("pages").over(inside).alias("next"),
+                                     (F.row_number().over(inside) == 1).alias("_first")))
+    following = steps.where("_first").select(*place, F.lead("pages").over(
+        Window.partitionBy("sessionId").orderBy("_b")).alias("_after"))
+    across = steps.where(F.col("next").isNull()).join(following, place).select(
+        "pages", F.col("_after").alias("next"))
+    return (steps.select("pages", "next").unionByName(across).where(F.col("next").isNotNull())
+            .select(F.explode("pages").alias("a"), "next").select("a", F.explode("next").alias("b"))
+            .groupBy(F.col("a.page").alias("from_page"), F.col("b.page").alias("to_page"))
+            .agg(F.sum(F.col("a.n") * F.col("b.n")).alias("transitions")))
 
 
 def listening_time_per_user_day(events: DataFrame) -> DataFrame:

@@ -139,3 +139,13 @@ def test_plays_of_a_popular_song_are_matched_in_several_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert most < direct.count() / 2
+
+
+def test_page_transitions_with_shared_positions(spark):
+    # Made-up log: a session with gaps, repeated rows and two rows at one position.
+    rows = [(1, 0, "Home", "a"), (1, 0, "Home", "a"), (1, 0, "Home", None), (1, 2, None, "a"), (1, 9, "Help", "a"),
+            (1, 9, "Home", "a"), (1, None, "Home", "a"), (None, 1, "Home", "a"), (2, 5, "Home", "a")]
+    events = spark.createDataFrame(rows, "sessionId int, iteminSession int, page string, userId string")
+    for chunk in (1, 3, 1000):
+        got = {tuple(r) for r in activity.page_transitions(events, chunk).collect()}
+        assert got == {("Home", None, 2), (None, "Help", 1), (None, "Home", 1)}
