@@ -130,7 +130,7 @@ def rewrite_fact_layout(spark: SparkSession, folder: str, files: int | None = No
     warehouse.replace(star.songplays(events, catalog), FACT)
     stored = warehouse.read(FACT)
     files = files or max(1, -(-stored.count() // ROWS_PER_FILE))
-    warehouse.replace(layout.exact_even_files(stored, files, "start_time"), FACT)
+    warehouse.replace(layout.exact_even_files(stored, files, "start_time", "songplay_id"), FACT)
     return warehouse.read(FACT)
 
 

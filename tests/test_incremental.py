@@ -229,3 +229,11 @@ def test_erasure_reaches_every_table_and_survives_a_stop(spark, small, monkeypat
     assert warehouse.read(merge.SECRET).count() == 0
     merge.erase_cancelled(warehouse, loading.QUARANTINE)
     assert {r[0] for r in warehouse.read("users").select("user_id").collect()} == users
+
+
+def test_numbered_rows_are_placed_evenly_without_numbering_them_again(spark, monkeypatch):
+    monkeypatch.delattr(layout.keys, "with_dense_id")
+    rows = spark.range(1, 104).select("id", (F.col("id") % 7).alias("k"))
+    placed = layout.exact_even_files(rows, 5, "k", "id")
+    sizes = [r["count"] for r in placed.groupBy(F.spark_partition_id()).count().collect()]
+    assert placed.columns == ["id", "k"] and sorted(sizes) == [20, 20, 21, 21, 21]
