@@ -78,7 +78,8 @@ class Monotone:
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
         """The numbers at these positions: select in the bit vector, then the low bits."""
-        word = np.searchsorted(self.before, at, "right") - 1
+        # Numbers of another type would have the whole array converted first.
+        word = np.searchsorted(self.before, at.astype(self.before.dtype), "right") - 1
         rest, bits = at - self.before[word], self.high[word]
         position = word * 64
         for half in (32, 16, 8, 4, 2, 1):
@@ -189,22 +190,32 @@ class Trie:
         return np.where((low < end) & (values[np.minimum(low, last)] == wanted), low, -1)
 
     def log_chances(self, grams: np.ndarray, single: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each n-gram's last character after the others."""
-        nodes = [np.zeros(len(grams), np.int64)]
-        for k, level in enumerate(self.levels[1:], 2):
+        """log10 of the probability of each n-gram's last character after the others.
+
+        Neighbours with the same context are looked up together, so sorted n-grams take least.
+        """
+        contexts = grams >> _BYTE
+        starts = np.flatnonzero(np.diff(contexts, prepend=~contexts[:1]))
+        context = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(grams))))
+        contexts = contexts[starts]
+        nodes = [np.zeros(len(contexts), np.int64)]
+        for k, level in enumerate(self.levels[1:], 1):
             known = np.flatnonzero(nodes[-1] >= 0)
-            at, node = nodes[-1][known], np.full(len(grams), -1)
-            label = ((grams[known] >> np.uint64(8 * k)) & _LAST).astype(np.uint8)
+            at, node = nodes[-1][known], np.full(len(contexts), -1)
+            label = ((contexts[known] >> np.uint64(8 * k)) & _LAST).astype(np.uint8)
             node[known] = self._search(level["label"], level["child"][at],
                                        level["child"][at + 1], label)
             nodes.append(node)
         out, open_ = np.zeros(len(grams)), np.arange(len(grams))
         symbols = (grams & _LAST).astype(np.uint8)
         for level, node in zip(reversed(self.levels), reversed(nodes)):
-            there = node[open_] >= 0
+            there = node[context[open_]] >= 0
             rows = open_[there]
-            at = node[rows]
-            found = self._search(level["symbol"], level["next"][at], level["next"][at + 1],
+            wanted, low, high = np.zeros(len(node), bool), np.zeros_like(node), np.zeros_like(node)
+            wanted[context[rows]] = True
+            low[wanted], high[wanted] = level["next"][node[wanted]], level["next"][node[wanted] + 1]
+            at = node[context[rows]]
+            found = self._search(level["symbol"], low[context[rows]], high[context[rows]],
                                  symbols[rows])
             hit = found >= 0
             codes, values = level["chance"]
@@ -220,19 +231,43 @@ def grams_of(texts: list[str] | list[bytes], order: int) -> tuple[np.ndarray, np
     """All n-grams of the texts, one for each character and one for the end of each text, and
     where each text's begin.  Letters A-Z are lower-cased and blanks run together; the end is a
     line feed, and so is what lies before a text."""
-    pad = b"\n" * (order - 1)
     coded = (t if isinstance(t, bytes) else t.encode("utf-8", "surrogatepass") for t in texts)
-    parts = [b" ".join(t.lower().split()) + b"\n" for t in coded]
-    data = np.frombuffer(pad + pad.join(parts), np.uint8).astype(np.uint64)
-    grams = data.copy()
-    for i in range(1, order):
-        grams[i:] |= data[:-i] << np.uint64(8 * i)
-    sizes = np.array([len(p) for p in parts])
+    return grams_of_words([b" ".join(t.lower().split()) for t in coded], order)
+
+
+def grams_of_words(words: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """``grams_of`` for texts that are taken as they are, such as words in lower case."""
+    ends = b"\n" * order
+    grams = np.frombuffer(ends[1:] + ends.join(words) + b"\n", np.uint8).astype(np.uint64)
+    width = 1
+    while width < order:
+        more = min(width, order - width)
+        grams[more:] |= grams[:-more] << np.uint64(8 * more)
+        width += more
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
     starts = np.cumsum(np.append(0, sizes))
-    shift = np.repeat(np.arange(1, len(parts) + 1) * (order - 1), sizes)
+    shift = np.repeat(np.arange(1, len(words) + 1) * (order - 1), sizes)
     return grams[np.arange(starts[-1]) + shift], starts[:-1]
 
 
+def summed(grams: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of ``order`` characters, sorted, and the sum of each one's counts.
+
+    Counts are sorted along in the bits that an n-gram leaves free, which takes far less time than
+    finding the order of the n-grams; what doesn't fit there is added afterwards.
+    """
+    free = np.uint64(64 - 8 * order)
+    fits = np.uint64((1 << int(free)) - 1)
+    counts = counts.astype(np.uint64)
+    marked = np.sort((grams << free) | (counts & fits))
+    known = marked >> free
+    starts = np.flatnonzero(np.diff(known, prepend=~known[:1]))
+    known, sums = known[starts], np.add.reduceat(marked & fits, starts).astype(np.int64)
+    large = np.flatnonzero(counts > fits)
+    np.add.at(sums, np.searchsorted(known, grams[large]), (counts[large] & ~fits).astype(np.int64))
+    return known, sums
+
+
 def split_words(texts: list[str]) -> list[bytes]:
     """All words of the texts, in the order and with the limits of ``WordHasher``."""
     return b" ".join(t.encode("utf-8", "surrogatepass") for t in texts).lower().split()
@@ -241,11 +276,10 @@ def split_words(texts: list[str]) -> list[bytes]:
 def spelling_grams(words: Counter[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct character n-grams of counted words, each standing alone, and how often each
     occurs."""
-    grams, starts = grams_of(list(words), order)
+    grams, starts = grams_of_words(list(words), order)
     repeats = np.repeat(np.fromiter(words.values(), np.int64, len(words)),
                         np.diff(np.append(starts, len(grams))))
-    known, inverse = np.unique(grams, return_inverse=True)
-    return known, np.bincount(inverse, repeats)
+    return summed(grams, repeats, order)
 
 
 def count_grams(rows: DataFrame, order: int) -> DataFrame:
@@ -256,8 +290,8 @@ def count_grams(rows: DataFrame, order: int) -> DataFrame:
         words: Counter[bytes] = Counter()
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
-            grams, inverse = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
-            return grams, np.bincount(inverse, np.concatenate([n for _, n in held]))
+            return summed(np.concatenate([g for g, _ in held]),
+                          np.concatenate([n for _, n in held]), order)
 
         for batch in batches:
             for _, texts in slices(batch, budget=_SLICE):
@@ -340,7 +374,7 @@ class Spelling:
 
     def scores(self, words: list[bytes]) -> np.ndarray:
         """log10 of the probability of each word's characters and its end."""
-        grams, starts = grams_of(words, self.order)
+        grams, starts = grams_of_words(words, self.order)
         # Frequent n-grams are remembered in a table with one place for each hash.
         place = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)).astype(np.int64)
         values = self.values[place]
@@ -362,8 +396,8 @@ class Spelling:
 
 def packed(values: np.ndarray) -> bytes:
     """Numbers compressed with their first bytes together, then their second bytes and so on."""
-    data = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+    data = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return data.nbytes.to_bytes(8) + pa.compress(pa.py_buffer(data), "zstd", asbytes=True)
 
 
 def unpacked(data: pa.BinaryScalar, kind: type) -> np.ndarray:
@@ -392,6 +426,32 @@ def word_grams(words: np.ndarray, sizes: np.ndarray, order: int) -> tuple[np.nda
     return grams, there
 
 
+def places_of(grams: np.ndarray) -> tuple[int, np.ndarray]:
+    """How many different n-grams there are among these hashes, and the place of each in their order.
+
+    The first bits of each hash are sorted with its position behind them, which takes far less
+    time than finding the order of whole hashes.
+    """
+    grams = grams.ravel()
+    bits = len(grams).bit_length()
+    cut = np.uint64(max(0, _BITS + bits - 64))
+    keys = (grams >> cut) << np.uint64(bits)
+    keys |= np.arange(len(grams), dtype=np.uint64)
+    keys.sort()
+    keys &= np.uint64((1 << bits) - 1)
+    order = keys.view(np.int64)
+    ordered = grams[order]
+    # The few different hashes with the same first bits may still lie in each other's way.
+    mixed = ordered[1:][ordered[1:] < ordered[:-1]] >> cut
+    for first in np.unique(mixed):
+        a, b = np.searchsorted(ordered >> cut, np.array([first, first + _ODD]))
+        order[a:b] = order[a:b][np.argsort(ordered[a:b])]
+        ordered[a:b].sort()
+    places = np.empty(len(grams), np.int64)
+    places[order] = np.cumsum(np.diff(ordered, prepend=ordered[:1]) != 0)
+    return int(places[order[-1]]) + 1 if len(order) else 0, places
+
+
 def deal_grams(rows: DataFrame, spelling: Spelling, order: int, shards: int) -> DataFrame:
     """Deal out which word n-grams the texts have.
 
@@ -412,13 +472,10 @@ def deal_grams(rows: DataFrame, spelling: Spelling, order: int, shards: int) ->
 
         def dealt() -> pa.RecordBatch:
             vocabulary = np.sort(np.fromiter(spelled, np.uint64, len(spelled)))
-            scores, names = [], [spelled[h] for h in vocabulary.tolist()]
-            start = chars = 0
-            for i, name in enumerate(names):
-                chars += len(name) + 1
-                if chars >= _SLICE or i + 1 == len(names):
-                    scores.append(spelling.scores(names[start:i + 1]))
-                    start, chars = i + 1, 0
+            names = [spelled[h] for h in vocabulary.tolist()]
+            part_of = np.cumsum(np.fromiter(map(len, names), np.int64, len(names)) + 1) // _SLICE
+            cuts = [0, *(np.flatnonzero(np.diff(part_of)) + 1).tolist(), len(names)]
+            scores = [spelling.scores(names[a:b]) for a, b in zip(cuts, cuts[1:])]
             all_words = np.concatenate(words)
             group = pa.RecordBatch.from_pydict({
                 name: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
@@ -558,15 +615,15 @@ def score_corpus(docs: DataFrame, held_out: F.Column, order: int = ORDER,
         with files.open_input_stream(f"{root}/{table['file'][0].as_py()}") as file:
             group = pa.ipc.open_stream(file).read_next_batch()
         sizes = np.array(group["tokens"][0].values)
-        places = unpacked(group["places"][0], np.uint32)
-        grams, there = word_grams(unpacked(group["vocabulary"][0], np.uint64)[places], sizes, order)
-        known, inverse = np.unique(grams, return_inverse=True)
+        words = unpacked(group["places"][0], np.uint32)
+        grams, there = word_grams(unpacked(group["vocabulary"][0], np.uint64)[words], sizes, order)
+        known, places = places_of(grams)
         sums = np.concatenate([unpacked(x, np.int64) for x in table["counts"]])
-        if len(sums) != len(known):
+        if len(sums) != known:
             raise RuntimeError("a repeated task read its rows in another order; store them first")
-        counts = sums[inverse].reshape(grams.shape)
+        counts = sums[places].reshape(grams.shape)
         starts = np.cumsum(sizes) - sizes
-        chances = log_chances(counts, there, unpacked(group["spelling"][0], np.float32)[places],
+        chances = log_chances(counts, there, unpacked(group["spelling"][0], np.float32)[words],
                               kinds, total)
         return pa.table({
             "doc_id": group["ids"][0].values, "held_out": group["held_out"][0].values,

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from encore.llm import language_model as lm
 from tests.llm.rows import TEXTS, documents
@@ -125,3 +126,27 @@ def test_score_holds_word_order(spark):
     forward, backward = (score[i] for i in new)
     assert math.isclose(forward["base_score"], backward["base_score"])
     assert forward["score"] > backward["score"] + 10
+
+
+def test_places_of_hashes_that_share_their_first_bits():
+    rng = np.random.default_rng(5)
+    grams = rng.integers(0, 1 << 56, 70_000, np.uint64)
+    grams[:3_000] = np.uint64(77 << 40) + rng.integers(0, 300, 3_000, np.uint64)
+    known, places = np.unique(grams, return_inverse=True)
+    found, at = lm.places_of(grams.reshape(2, -1))
+    assert found == len(known)
+    assert np.array_equal(at, places)
+    assert lm.places_of(grams[:0])[0] == 0
+
+
+@pytest.mark.parametrize("order", [2, 6, 8])
+def test_counts_of_any_size_are_summed_by_gram(order):
+    rng = np.random.default_rng(6)
+    grams = rng.integers(0, 500, 5_000, np.uint64)
+    counts = rng.choice([1, 3, 65_535, 65_536, 10_000_000_000], 5_000)
+    known, inverse = np.unique(grams, return_inverse=True)
+    sums = np.zeros(len(known), np.int64)
+    np.add.at(sums, inverse, counts)
+    found, total = lm.summed(grams, counts, order)
+    assert np.array_equal(found, known)
+    assert np.array_equal(total, sums)
