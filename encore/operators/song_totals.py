@@ -8,7 +8,7 @@ that it names, from their changes; the log isn't read again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import time as tf
@@ -27,19 +27,34 @@ def song_names(songs: DataFrame) -> DataFrame:
         "song_id", *[column for _, column in MATCH_KEYS]).distinct()
 
 
-def counted_plays(plays: DataFrame) -> DataFrame:
-    """Distinct rows with a time and ``n``, how often each occurs."""
-    return (plays.where(F.col("ts").isNotNull()).groupBy(*plays.columns)
-            .agg(F.count(F.lit(1)).alias("n")))
+def daily_plays(log: DataFrame, new_log: DataFrame) -> DataFrame:
+    """What each listener's plays of a song on a day are: ``old``, their number in ``log`` as
+    delivered; ``arrived``, those that only ``new_log`` has; and ``repeated`` (0 or less), what
+    ``old`` loses once rows equal in all columns, NULL equal to NULL, count once.
+
+    ``user_id`` is NULL for plays of nobody known.  The columns that aren't counted by only tell
+    rows apart, so a digest of 128 bits takes their place before rows are shuffled.
+    """
+    names = [column for column, _ in MATCH_KEYS]
+    digest = F.unhex(F.md5(F.to_json(F.struct(*[c for c in log.columns if c not in names]))))
+    keys = [*names, "day", "user_id"]
+    rows = lambda plays, n: plays.where(F.col("ts").isNotNull()).select(
+        *names, tf.utc_date("ts").alias("day"), listener_or_null().alias("user_id"),
+        digest.alias("row"), F.lit(n).alias("n"))
+    distinct = (rows(log, 1).unionByName(rows(new_log, 0)).groupBy(*keys, "row")
+                .agg(F.sum("n").alias("n")))
+    return distinct.groupBy(*keys).agg(
+        F.sum("n").alias("old"), F.count_if(F.col("n") == 0).alias("arrived"),
+        F.sum(F.when(F.col("n") > 1, 1 - F.col("n")).otherwise(0)).alias("repeated"))
 
 
-def changes(plays: DataFrame, names: DataFrame) -> DataFrame:
-    """(song_id, day, user_id, n): what ``plays``, each ``n`` times (less than 0: withdrawn), add
-    to the songs called ``names``.  ``user_id`` is NULL for plays of nobody known."""
-    daily = plays.groupBy(*[column for column, _ in MATCH_KEYS], tf.utc_date("ts").alias("day"),
-                          listener_or_null().alias("user_id")).agg(F.sum("n").alias("n"))
-    return (daily.join(names, match_condition(daily, names)).groupBy("song_id", "day", "user_id")
-            .agg(F.sum("n").alias("n")).where(F.col("n") != 0))
+def changes(plays: DataFrame, n: Column, names: DataFrame) -> DataFrame:
+    """(song_id, day, user_id, n): what ``n`` of each row of ``daily_plays`` (less than 0:
+    withdrawn) add to the songs called ``names``."""
+    counted = plays.select(*[column for column, _ in MATCH_KEYS], "day", "user_id",
+                           n.alias("n")).where(F.col("n") != 0)
+    return (counted.join(names, match_condition(counted, names))
+            .groupBy("song_id", "day", "user_id").agg(F.sum("n").alias("n")).where(F.col("n") != 0))
 
 
 def apply_changes(warehouse: Warehouse, number: int, changed: DataFrame) -> None:

@@ -174,24 +174,17 @@ def refresh_song_totals(warehouse: Warehouse, log: DataFrame, catalog: DataFrame
                         new_log: DataFrame, new_songs: DataFrame) -> None:
     """Store each song's daily totals over ``log`` as delivered, and then apply as changes the
     plays that only ``new_log`` has, the ``new_songs`` and the withdrawal of repeated rows."""
-    columns = log.columns
-    old = song_totals.counted_plays(relational.filter_plays(log))
-    new = song_totals.counted_plays(relational.filter_plays(new_log).select(columns))
-    # Rows equal in all columns, NULL equal to NULL, meet in one group.
-    plays = materialize(
-        old.withColumn("new", F.lit(0)).unionByName(new.withColumn("new", F.lit(1)))
-        .groupBy(*columns).agg(F.sum(F.when(F.col("new") == 0, F.col("n")).otherwise(0)).alias("old")))
-    times = lambda n: plays.withColumn("n", n).where(F.col("n") != 0)
+    stored = scratch_folder(warehouse.spark, "daily-plays")
+    song_totals.daily_plays(relational.filter_plays(log),
+                            relational.filter_plays(new_log)).write.parquet(stored)
+    plays = warehouse.spark.read.parquet(stored)
     names = song_totals.song_names(catalog)
     late_names = materialize(song_totals.song_names(new_songs).subtract(names))
-    arrived = F.when(F.col("old") == 0, 1).otherwise(0)
-    repeated = F.when(F.col("old") > 1, 1 - F.col("old")).otherwise(0)
-    every_name = names.unionByName(late_names)
     for number, changed in enumerate([
-            song_totals.changes(times(F.col("old")), names),
-            song_totals.changes(times(arrived), names),
-            song_totals.changes(times(F.col("old") + arrived), late_names),
-            song_totals.changes(times(repeated), every_name)]):
+            song_totals.changes(plays, F.col("old"), names),
+            song_totals.changes(plays, F.col("arrived"), names),
+            song_totals.changes(plays, F.col("old") + F.col("arrived"), late_names),
+            song_totals.changes(plays, F.col("repeated"), names.unionByName(late_names))]):
         song_totals.apply_changes(warehouse, number, changed)
 
 

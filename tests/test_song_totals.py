@@ -57,3 +57,15 @@ def test_changes_in_any_order_repeated_and_withdrawn(spark):
         found = warehouse.read(song_totals.TOTALS).select(
             "song_id", F.unix_date("day"), "plays", "listeners")
         assert_same_rows(rows_of(found), [(*k, *v) for k, v in expected.items()])
+
+
+def test_daily_plays_tell_rows_apart_by_every_column(spark):
+    names = schemas.STG_EVENTS.names
+    play = dict.fromkeys(names) | {"artist": "A", "song": "S", "length": 0.0, "ts": 5, "userId": "u"}
+    log = [play, play, play, play | {"level": "free"}, play | {"userId": ""}, play | {"userId": None},
+           play | {"length": -0.0, "sessionId": 1}, play | {"ts": None}]
+    new = [play, play | {"level": "paid"}, play | {"level": "paid"}, play | {"level": ""}]
+    frame = lambda rows: spark.createDataFrame([tuple(r[c] for c in names) for r in rows],
+                                               schemas.STG_EVENTS)
+    found = song_totals.daily_plays(frame(log), frame(new)).select("user_id", "old", "arrived", "repeated")
+    assert_same_rows(rows_of(found), [("u", 5, 2, -2), (None, 2, 0, 0)])
