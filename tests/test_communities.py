@@ -54,3 +54,10 @@ def test_groups_of_mobile_listeners_are_close(spark, data_dir):
         assert r["plays"] == counts[r["taste_group"], (r["artist"], r["song"])]
         assert r["plays"] <= max(n for (g, _), n in counts.items() if g == r["taste_group"])
     assert {r["taste_group"] for r in lists} == set(sizes)
+
+
+def test_nodes_are_numbered_by_hash_without_gaps(spark):
+    hashes = [-(1 << 63), -5, -4, 0, 1, 1 << 48, (1 << 48) + 1, (1 << 63) - 1]
+    pairs = spark.createDataFrame([(h, i) for i in range(3) for h in hashes[i:]], "a bigint, b bigint")
+    found = {r["hash"]: (r["number"], r["links"]) for r in communities._numbered(pairs, "a").collect()}
+    assert found == {h: (n, min(n, 3)) for n, h in enumerate(hashes, 1)}
