@@ -47,6 +47,15 @@ def test_planted_orphans_are_listed(spark):
     assert sorted(tuple(r) for r in found.collect()) == [("song_id", "t", 1), ("user_id", "9", 2)]
 
 
+def test_fact_values_are_counted_before_they_are_looked_up(spark):
+    fact = spark.createDataFrame([("s",), ("s",), ("t",)], "song_id string")
+    songs = spark.createDataFrame([("s",)], "song_id string").hint("broadcast")
+    found = checks.audit_foreign_keys(fact, [("song_id", songs, "song_id")])
+    assert [tuple(r) for r in found.collect()] == [("song_id", "t", 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join ") < plan.index("count(1)")
+
+
 def test_build_quarantines_planted_rows(spark, small, scratch):
     warehouse = Warehouse(spark, scratch)
     loading.reset_warehouse(warehouse)
