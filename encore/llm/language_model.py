@@ -22,11 +22,11 @@ from __future__ import annotations
 import json
 import uuid
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +47,10 @@ GROUP_WORDS = 2_000_000
 SHARD_CHARS = 32_000_000
 # Characters that a worker handles at once.
 _SLICE = 1_000_000
-# Different words that a task counts before it takes their spelling apart.
-_WORDS = 200_000
+# Words that a task holds, counted by slice of text, before it takes their spelling apart.
+_WORDS = 400_000
 _END = np.uint64(0x5E17)
+_EMPTY = pa.array([""])
 _ODD = np.uint64(1)
 # Bits of an n-gram's hash.
 _BITS = 56
@@ -268,18 +269,30 @@ def summed(grams: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarra
     return known, sums
 
 
-def split_words(texts: list[str]) -> list[bytes]:
-    """All words of the texts, in the order and with the limits of ``WordHasher``."""
-    return b" ".join(t.encode("utf-8", "surrogatepass") for t in texts).lower().split()
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, in the order and with the limits of ``WordHasher``, and for each
+    text where its words begin (one entry more than texts)."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string())))
+    words = lists.flatten()
+    # Blanks at either end of a text leave an empty word there.
+    there = pc.not_equal(pc.binary_length(words), 0)
+    return words.filter(there), np.append(0, np.cumsum(np.array(there)))[np.array(lists.offsets)]
 
 
-def spelling_grams(words: Counter[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
+def joined(words: pa.Array) -> str:
+    """Words in one text, which is handed to Python much faster than each on its own."""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+
+
+def spelling_grams(words: pa.Array, counts: np.ndarray,
+                   order: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct character n-grams of counted words, each standing alone, and how often each
-    occurs."""
-    grams, starts = grams_of_words(list(words), order)
-    repeats = np.repeat(np.fromiter(words.values(), np.int64, len(words)),
-                        np.diff(np.append(starts, len(grams))))
-    return summed(grams, repeats, order)
+    occurs.  A word may be listed more than once."""
+    coded = words.dictionary_encode()
+    sums = np.zeros(len(coded.dictionary), np.int64)
+    np.add.at(sums, np.array(coded.indices), counts)
+    grams, starts = grams_of_words(joined(coded.dictionary).encode().split(b" "), order)
+    return summed(grams, np.repeat(sums, np.diff(np.append(starts, len(grams)))), order)
 
 
 def count_grams(rows: DataFrame, order: int) -> DataFrame:
@@ -287,23 +300,30 @@ def count_grams(rows: DataFrame, order: int) -> DataFrame:
     per task."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
-        words: Counter[bytes] = Counter()
+        words: list[pa.Array] = []
+        counts: list[np.ndarray] = []
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
             return summed(np.concatenate([g for g, _ in held]),
                           np.concatenate([n for _, n in held]), order)
 
+        def take_apart() -> None:
+            held.append(spelling_grams(pa.concat_arrays(words), np.concatenate(counts), order))
+            words.clear()
+            counts.clear()
+
         for batch in batches:
-            for _, texts in slices(batch, budget=_SLICE):
-                words.update(split_words(texts))
-                words[b""] += len(texts)
-                if len(words) > _WORDS:
-                    held.append(spelling_grams(words, order))
-                    words.clear()
+            for part, _ in slices(batch, budget=_SLICE):
+                counted = split_words(part.column("text"))[0].value_counts()
+                # The end of a text is an empty word.
+                words += [counted.field("values"), _EMPTY]
+                counts += [np.array(counted.field("counts")), np.array([len(part)])]
+                if sum(map(len, words)) > _WORDS:
+                    take_apart()
                     if sum(len(g) for g, _ in held[1:]) > 2 * len(held[0][0]):
                         held = [merged()]
         if words:
-            held.append(spelling_grams(words, order))
+            take_apart()
         if held:
             grams, n = merged()
             for i in range(0, len(grams), 100_000):
@@ -467,23 +487,25 @@ def deal_grams(rows: DataFrame, spelling: Spelling, order: int, shards: int) ->
         parts: list[pa.RecordBatch] = []
         words: list[np.ndarray] = []
         sizes: list[np.ndarray] = []
-        spelled = {int(_END): b""}
+        # The different words of each slice, after the end of a text; ``words`` are places in these.
+        hashes, spelled = [np.array([_END])], [_EMPTY]
         done = held = 0
 
         def dealt() -> pa.RecordBatch:
-            vocabulary = np.sort(np.fromiter(spelled, np.uint64, len(spelled)))
-            names = [spelled[h] for h in vocabulary.tolist()]
+            vocabulary, first, places = np.unique(np.concatenate(hashes), return_index=True,
+                                                  return_inverse=True)
+            names = joined(pa.concat_arrays(spelled).take(pa.array(first))).encode().split(b" ")
             part_of = np.cumsum(np.fromiter(map(len, names), np.int64, len(names)) + 1) // _SLICE
             cuts = [0, *(np.flatnonzero(np.diff(part_of)) + 1).tolist(), len(names)]
             scores = [spelling.scores(names[a:b]) for a, b in zip(cuts, cuts[1:])]
-            all_words = np.concatenate(words)
+            places = places.astype(np.uint32)[np.concatenate(words)]
             group = pa.RecordBatch.from_pydict({
                 name: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
                 for name, values in (
                     ("ids", pa.concat_arrays([p.column(0) for p in parts])),
                     ("held_out", pa.concat_arrays([p.column(2) for p in parts])),
                     ("tokens", pa.array(np.concatenate(sizes), pa.int64())))} | {
-                "places": [packed(np.searchsorted(vocabulary, all_words).astype(np.uint32))],
+                "places": [packed(places)],
                 "vocabulary": [packed(vocabulary)],
                 "spelling": [packed(np.concatenate(scores).astype(np.float32))]})
             # A repeated task writes another file; those that its rows name count.
@@ -492,24 +514,24 @@ def deal_grams(rows: DataFrame, spelling: Spelling, order: int, shards: int) ->
                   pa.ipc.new_stream(out, group.schema) as writer):
                 writer.write_batch(group)
             return dealt_group(f"{TaskContext.get().partitionId()}-{done}", file, group,
-                               all_words, order, shards)
+                               vocabulary[places], order, shards)
 
         for batch in batches:
-            for part, texts in slices(batch, budget=_SLICE):
-                hashes, bounds = hasher(texts)
-                hashes = (hashes >> np.uint64(64 - _BITS)) | _ODD
-                known, first = np.unique(hashes, return_index=True)
-                names = split_words(texts)
-                for h, i in zip(known.tolist(), first.tolist()):
-                    if h not in spelled:
-                        spelled[h] = names[i]
+            for part, _ in slices(batch, budget=_SLICE):
+                found, bounds = split_words(part.column("text"))
+                found = found.dictionary_encode()
+                before = sum(map(len, hashes))
+                hashed, _ = hasher([joined(found.dictionary)])
+                hashes.append((hashed >> np.uint64(64 - _BITS)) | _ODD)
+                spelled.append(found.dictionary)
                 parts.append(part)
-                words.append(np.insert(hashes, bounds[1:], _END))
+                words.append(np.insert(np.array(found.indices) + before, bounds[1:], 0))
                 sizes.append(np.diff(bounds) + 1)
                 held += len(words[-1])
                 if held >= GROUP_WORDS:
                     yield dealt()
-                    parts, words, sizes, spelled = [], [], [], {int(_END): b""}
+                    parts, words, sizes = [], [], []
+                    hashes, spelled = hashes[:1], spelled[:1]
                     done, held = done + 1, 0
         if parts:
             yield dealt()

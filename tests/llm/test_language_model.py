@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from encore.llm import language_model as lm
+from encore.llm.texts import WordHasher
 from tests.llm.rows import TEXTS, documents
 
 STORY = [(100 + i, f"The {a} {b} walks to the {c}, and the {c} is {d}.") for i, (a, b, c, d) in enumerate(
@@ -150,3 +151,18 @@ def test_counts_of_any_size_are_summed_by_gram(order):
     found, total = lm.summed(grams, counts, order)
     assert np.array_equal(found, known)
     assert np.array_equal(total, sums)
+
+
+def test_words_are_split_as_they_are_hashed():
+    texts = ["", " \t", "One two\x0bONE ", "\n", "É\x00é\xa0x  y", "".join(map(chr, range(300)))]
+    words, bounds = lm.split_words(pa.array(texts))
+    hashes, begins = WordHasher()(texts)
+    assert bounds.tolist() == begins.tolist()
+    assert (WordHasher()([lm.joined(words)])[0] == hashes).all()
+
+
+def test_words_listed_twice_are_spelled_as_often():
+    words = pa.array(["ab", "", "ab"], pa.string())
+    grams, counts = lm.spelling_grams(words, np.array([2, 5, 3]), 2)
+    assert dict(zip(grams.tolist(), counts.tolist())) == {
+        int.from_bytes(g): n for g, n in ((b"\na", 5), (b"ab", 5), (b"b\n", 5), (b"\n\n", 5))}
