songplay_subtotals: count plays before copying them into subsets

Symptom: The subtotals spill to disk, because every play is copied 24 times (8 subsets, 3 kinds of count) and each task holds the distinct copies.
Evidence: Over 19.7 million events with 2.5 GB of memory the stage that copies spilled 408 MB and a task held 268 MB (Spark event log).
Fix: Count each listener's and artist's plays per month, gender and decade first, bring the counts of one listener or artist together, and copy only these counts into the subsets.
Effect: at 1 GB of input CPU 1122 -> 795 s, shuffle 2.51 -> 2.11 GB, spill 0.62 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 46 -> 16 s, peak JVM execution memory of a task 973 -> 657 MB; at 6 GB of input CPU 8112 -> 3397 s, shuffle 22.65 -> 18.54 GB, spill 8.22 -> 0.31 GB, read 6.13 -> 6.13 GB, longest task 114 -> 23 s, peak JVM execution memory of a task 2290 -> 878 MB; with hot keys, at 1 GB of input CPU 994 -> 834 s, shuffle 2.92 -> 2.05 GB, spill 0.09 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 940 -> 657 MB.

@@ -7,6 +7,7 @@ Catalyst can prune columns and push the filters down to the Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -163,18 +164,30 @@ def join_spread(rows: DataFrame, other: DataFrame, key: str, by: str, parts: int
 
 def songplay_subtotals(plays: DataFrame) -> DataFrame:
     """Plays, listeners and artists for every combination of month, gender and release decade,
-    and for every subset of the three; ``by`` names the subset."""
+    and for every subset of the three; ``by`` names the subset.
+
+    A listener's or artist's plays are first counted for each combination, and only these counts
+    are copied into the subsets.  The counts of one listener or artist lie in one partition by
+    then, so they are told apart in each subset without a shuffle of the copies.  The number of
+    partitions is given, since merged by their size before copying they'd be too large after it.
+    """
+    partitions = int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = ["month", "gender", "decade"]
     month = F.struct(F.year("start_time").alias("year"), F.month("start_time").alias("month"))
     decade = F.when(F.col("song_year") > 0, F.col("song_year") - F.col("song_year") % 10)
-    rows = plays.select(month.alias("_month"), F.col("gender").alias("_gender"),
-                        decade.alias("_decade"), "user_id", "artist_name")
-    inside = lambda c, name: F.when(F.grouping(c) == 0, F.lit(name))
-    listener = F.when(F.col("user_id") != "", F.col("user_id"))
-    totals = rows.cube("_month", "_gender", "_decade").agg(
-        F.concat_ws(",", inside("_month", "month"), inside("_gender", "gender"),
-                    inside("_decade", "decade")).alias("by"),
-        F.count(F.lit(1)).alias("plays"), F.countDistinct(listener).alias("listeners"),
-        F.countDistinct("artist_name").alias("artists"))
-    return totals.select("by", F.col("_month.year").alias("year"), F.col("_month.month").alias("month"),
-                         F.col("_gender").alias("gender"), F.col("_decade").alias("decade"),
+    rows = plays.select(month.alias("month"), "gender", decade.alias("decade"),
+                        F.when(F.col("user_id") != "", F.col("user_id")).alias("listener"),
+                        F.col("artist_name").alias("artist"))
+    counted = (rows.unpivot(groups, ["listener", "artist"], "kind", "name")
+               .groupBy("kind", "name", *groups).agg(F.count(F.lit(1)).alias("plays"))
+               .repartition(partitions, "kind", "name"))
+    subsets = [",".join(s) for n in range(len(groups) + 1) for s in combinations(groups, n)]
+    copied = counted.withColumn("by", F.explode(F.array(*[F.lit(s) for s in subsets]))).withColumns(
+        {g: F.when(F.col("by").contains(g), F.col(g)) for g in groups})
+    named = copied.groupBy("kind", "name", "by", *groups).agg(F.sum("plays").alias("plays"))
+    of = lambda kind, column: F.when(F.col("kind") == kind, F.col(column))
+    totals = named.groupBy("by", *groups).agg(
+        F.sum(of("listener", "plays")).alias("plays"), F.count(of("listener", "name")).alias("listeners"),
+        F.count(of("artist", "name")).alias("artists"))
+    return totals.select("by", "month.year", "month.month", "gender", "decade",
                          "plays", "listeners", "artists")

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import glob
+import itertools
+from collections import defaultdict
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from encore import loading, schemas
-from encore.operators import activity, checks, layout, star
+from encore.operators import activity, checks, layout, relational, star
 from encore.plans import star as star_jobs
 from encore.plans import warehouse as jobs
 from encore.sources.tables import Warehouse, read_table
@@ -155,6 +158,28 @@ def test_subtotals_add_up(spark, small):
         tuple(r) for r in by_gender.collect()}
 
 
+def test_subtotals_copy_counts_and_not_plays(spark):
+    day = datetime(2020, 5, 6)
+    plays = [(day, "u", "F", 1994, "A")] * 3 + [
+        (day, "u", None, 1994, "a"), (day, "", "F", 0, "A"), (None, None, None, None, None),
+        (datetime(2020, 6, 1), "v", "F", 2001, "A"), (datetime(2019, 5, 6), "u", "F", 1999, None)]
+    found = relational.songplay_subtotals(spark.createDataFrame(
+        plays, "start_time timestamp_ntz, user_id string, gender string, song_year int, artist_name string"))
+    expected = defaultdict(list)
+    for start, user, gender, year, artist in plays:
+        month = (start.year, start.month) if start else (None, None)
+        decade = year - year % 10 if year else None
+        for m, g, d in itertools.product([False, True], repeat=3):
+            by = ",".join(itertools.compress(["month", "gender", "decade"], [m, g, d]))
+            expected[by, *(month if m else (None, None)), gender if g else None,
+                     decade if d else None].append((user, artist))
+    assert_same_rows(rows_of(found), [
+        (*group, len(rows), len({u for u, _ in rows if u}), len({a for _, a in rows if a is not None}))
+        for group, rows in expected.items()])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert [line.count("], [") for line in plan.splitlines() if "Expand" in line] == [2]
+
+
 def test_one_dominant_listener_counts_as_any_other(spark):
     rows = [("77", t, "NextSong") for t in range(1000)] + [("77", 600, "Cancellation Confirmation"),
                                                            ("1", 5, "NextSong"), ("1", 9, "Cancellation Confirmation")]
