@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -190,3 +191,16 @@ def test_warehouse_reopens_in_a_later_job(spark, fixture_warehouse):
     loading.reset_warehouse(again)
     fresh = Warehouse.open(spark, fixture_warehouse.root)
     assert fresh.generation == again.generation and fresh.read("stg_events").count() == 0
+
+
+def test_rows_are_numbered_with_one_shuffle(spark, monkeypatch):
+    rows = [(None, 1), ("a", None), ("a", 2), ("a", 2), ("a", 2), ("", 0), (None, None), (None, None)]
+    df = spark.createDataFrame(rows * 3, "name string, n int")
+    collapsed = rows_of(keys.with_dense_id(df, "id", buckets=4, chunk=2))
+    monkeypatch.setattr(keys, "materialize", lambda stored: stored)
+    numbered = keys.with_dense_id(df, "id", buckets=4)
+    assert_same_rows(rows_of(numbered), collapsed)
+    assert sorted(r["id"] for r in numbered.collect()) == list(range(1, 25))
+    assert keys.with_dense_id(df.limit(0), "id").isEmpty()
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\((\w+)#", plan)) == {"_bucket"}
