current_song_totals: match plays with songs once for all changes

Symptom: current_song_totals reads the stored daily plays four times and matches them with the songs each time, once for each set of changes.
Evidence: Over 4.3 million log rows the profiler counted 26.1 million rows read, 10 sort-merge joins and 34 exchanges.
Fix: Match the plays once, store the four sets of changes apart, and read each set from its own folder. The first set counts all its changes without first looking up which songs and days it names.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1748 -> 1655 s, shuffle 6.87 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.97 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 738 -> 673 MB; at 6 GB of input CPU 8066 -> 7399 s, shuffle 49.43 -> 42.44 GB, spill 0.28 -> 0.22 GB, read 28.99 -> 19.23 GB, longest task 93 -> 89 s, peak JVM execution memory of a task 1511 -> 1545 MB; with hot keys, at 1 GB of input CPU 1728 -> 1616 s, shuffle 6.57 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.87 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 705 -> 640 MB.

@@ -8,7 +8,7 @@ that it names, from their changes; the log isn't read again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import time as tf
@@ -48,13 +48,23 @@ def daily_plays(log: DataFrame, new_log: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("n") > 1, 1 - F.col("n")).otherwise(0)).alias("repeated"))
 
 
-def changes(plays: DataFrame, n: Column, names: DataFrame) -> DataFrame:
-    """(song_id, day, user_id, n): what ``n`` of each row of ``daily_plays`` (less than 0:
-    withdrawn) add to the songs called ``names``."""
-    counted = plays.select(*[column for column, _ in MATCH_KEYS], "day", "user_id",
-                           n.alias("n")).where(F.col("n") != 0)
-    return (counted.join(names, match_condition(counted, names))
-            .groupBy("song_id", "day", "user_id").agg(F.sum("n").alias("n")).where(F.col("n") != 0))
+def changes(plays: DataFrame, names: DataFrame, late_names: DataFrame) -> DataFrame:
+    """(song_id, day, user_id, number, n): what the rows of ``daily_plays`` add to the songs they
+    match (less than 0: withdraw), in four sets of changes.
+
+    Set 0 has the ``old`` plays of the songs called ``names``, 1 those that ``arrived``, 2 the plays
+    of the songs called ``late_names``, and 3 takes back the ``repeated`` ones of all songs.  Plays
+    are matched once for all sets.
+    """
+    songs = names.withColumn("late", F.lit(False)).unionByName(late_names.withColumn("late", F.lit(True)))
+    late = F.col("late")
+    keys = ["song_id", "day", "user_id"]
+    counted = plays.join(songs, match_condition(plays, songs)).groupBy(*keys).agg(
+        F.sum(F.when(~late, F.col("old"))).alias("0"),
+        F.sum(F.when(~late, F.col("arrived"))).alias("1"),
+        F.sum(F.when(late, F.col("old") + F.col("arrived"))).alias("2"),
+        F.sum("repeated").alias("3"))
+    return counted.unpivot(keys, ["0", "1", "2", "3"], "number", "n").where(F.col("n") != 0)
 
 
 def apply_changes(warehouse: Warehouse, number: int, changed: DataFrame) -> None:
@@ -67,12 +77,12 @@ def apply_changes(warehouse: Warehouse, number: int, changed: DataFrame) -> None
     spark, path = warehouse.spark, f"{warehouse.root}/{CHANGES}"
     sinks.write_batch(changed, path, number)
     stored = sinks.numbered_batches(spark, path)
-    touched = stored.where(F.col(sinks.BATCH_COL) == number).select("song_id", "day").distinct()
-    held = (stored.join(touched, ["song_id", "day"], "left_semi")
-            .groupBy("song_id", "day", "user_id").agg(F.sum("n").alias("n")).where(F.col("n") > 0))
+    kept = None
+    if warehouse.exists(TOTALS):
+        touched = stored.where(F.col(sinks.BATCH_COL) == number).select("song_id", "day").distinct()
+        stored = stored.join(touched, ["song_id", "day"], "left_semi")
+        kept = warehouse.read(TOTALS).join(touched, ["song_id", "day"], "left_anti")
+    held = stored.groupBy("song_id", "day", "user_id").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
     totals = held.groupBy("song_id", "day").agg(
         F.sum("n").alias("plays"), F.count("user_id").alias("listeners"))
-    if warehouse.exists(TOTALS):
-        totals = totals.unionByName(
-            warehouse.read(TOTALS).join(touched, ["song_id", "day"], "left_anti"))
-    warehouse.replace(totals, TOTALS)
+    warehouse.replace(totals if kept is None else totals.unionByName(kept), TOTALS)

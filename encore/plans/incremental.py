@@ -180,12 +180,13 @@ def refresh_song_totals(warehouse: Warehouse, log: DataFrame, catalog: DataFrame
     plays = warehouse.spark.read.parquet(stored)
     names = song_totals.song_names(catalog)
     late_names = materialize(song_totals.song_names(new_songs).subtract(names))
-    for number, changed in enumerate([
-            song_totals.changes(plays, F.col("old"), names),
-            song_totals.changes(plays, F.col("arrived"), names),
-            song_totals.changes(plays, F.col("old") + F.col("arrived"), late_names),
-            song_totals.changes(plays, F.col("repeated"), names.unionByName(late_names))]):
-        song_totals.apply_changes(warehouse, number, changed)
+    changed = song_totals.changes(plays, names, late_names)
+    sets = scratch_folder(warehouse.spark, "song-changes")
+    changed.write.partitionBy("number").parquet(sets)
+    changed = warehouse.spark.read.schema(changed.schema).parquet(sets)
+    for number in range(4):
+        song_totals.apply_changes(
+            warehouse, number, changed.where(F.col("number") == str(number)).drop("number"))
 
 
 def current_song_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,3 +69,23 @@ def test_daily_plays_tell_rows_apart_by_every_column(spark):
                                                schemas.STG_EVENTS)
     found = song_totals.daily_plays(frame(log), frame(new)).select("user_id", "old", "arrived", "repeated")
     assert_same_rows(rows_of(found), [("u", 5, 2, -2), (None, 2, 0, 0)])
+
+
+def test_plays_are_matched_once_for_all_sets_of_changes(spark):
+    plays = spark.createDataFrame(
+        [("A", "S", 1.0, "u", 3, 1, -1), ("A", "S", 1.0, None, 0, 2, 0), ("B", "T", 2.0, "u", 2, 0, -1),
+         (None, "S", 1.0, "u", 5, 5, 0), ("C", "X", 3.0, "v", 1, 1, 0)],
+        "artist string, song string, length double, user_id string, old bigint, arrived bigint, "
+        "repeated bigint").withColumn("day", F.lit("2020-01-02").cast("date"))
+    names = spark.createDataFrame(
+        [("s1", "A", "S", 1.0), ("s2", "A", "S", 1.0), ("s3", None, "S", 1.0), ("s1", "B", "T", 2.0)],
+        "song_id string, artist_name string, title string, duration double")
+    late = names.where("artist_name = 'B'")
+    found = song_totals.changes(plays, names.subtract(late), late)
+    assert_same_rows(rows_of(found.select("number", "song_id", "user_id", "n")), [
+        ("0", "s1", "u", 3), ("0", "s2", "u", 3), ("1", "s1", "u", 1), ("1", "s2", "u", 1),
+        ("1", "s1", None, 2), ("1", "s2", None, 2), ("2", "s1", "u", 2),
+        ("3", "s1", "u", -2), ("3", "s2", "u", -1)])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 1
+    assert song_totals.changes(plays.limit(0), names, late).isEmpty()
